@@ -1,2 +1,12 @@
 """Domain jobs.  Each public job takes ``(spark, data_dir)`` plus keyword
 options and returns a DataFrame; jobs that write also take an output folder."""
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL, stored beside the jobs as ``<name>.sql``, stating what job ``name`` returns
+    over the raw tables registered as views under their own names."""
+    return (_HERE / f"{name}.sql").read_text()
