@@ -137,3 +137,22 @@ def bucketed_row_number(df: DataFrame, key: str, bucket: Column, order: Sequence
     return running_total(df.withColumn("_one", F.lit(1)), key, bucket, order, "_one", out) \
         .withColumn(out, F.col(out).cast("int")).drop("_one")
 
+
+
+def previous_in_key(df: DataFrame, key: str, bucket: Column, order: Sequence[str], value: str,
+                    out: str) -> DataFrame:
+    """Per-key LAG of ``value`` in ``order`` (column names, a total order within the key).
+
+    The lag runs per (key, bucket); the first row of a bucket takes the last
+    value of the key's latest earlier bucket.  ``bucket`` must not decrease
+    along ``order``; ``key`` must not be NULL."""
+    order = list(order)
+    b = df.withColumn("_bucket", F.coalesce(bucket.cast("string"), F.lit("")))
+    w = Window.partitionBy(key, "_bucket").orderBy(*order)
+    local = b.withColumns({"_lag": F.lag(value).over(w), "_first": F.row_number().over(w) == 1})
+    last = b.groupBy(key, "_bucket").agg(F.max(F.struct(*order, F.col(value).alias("_v"))).alias("_last"))
+    wb = Window.partitionBy(key).orderBy("_bucket")
+    carry = last.select(key, "_bucket", F.lag("_last").over(wb).getField("_v").alias("_carry"))
+    joined = local.join(carry, [key, "_bucket"], "left")
+    return (joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
+            .drop("_bucket", "_lag", "_first", "_carry"))

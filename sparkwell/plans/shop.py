@@ -18,8 +18,8 @@ from ..context import new_output_dir
 from ..functions.dates import parse_iso_date
 from ..functions.numbers import parse_decimal, truncate_to_int
 from ..functions.rules import three_tiers
-from ..functions.text import clean_name, strip_ws
-from ..operators.relational import count_where, keep_first, semi_join
+from ..functions.text import clean_currency, clean_name, strip_ws
+from ..operators.relational import count_where, keep_first, mark_exists, semi_join
 from ..sources.tables import POSITION, read_positioned, read_table, write_csv, write_table
 
 CUSTOMERS, PRODUCTS, ORDERS, ITEMS = "shop_customers", "shop_products", "shop_orders", "shop_order_items"
@@ -257,3 +257,84 @@ def export_complete_rows(spark: SparkSession, data_dir: str, required=("customer
     kept = read_table(spark, data_dir, CUSTOMERS).na.drop(how="any", subset=list(required))
     write_csv(kept, f"{out}/csv")
     return kept
+
+
+# --- guarded changes to the cleaned tables ----------------------------------------
+
+def validated_append(target: DataFrame, batch: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append a batch of orders, rejecting unknown customers and repeated order ids.
+
+    Returns ``(new_orders, results)``; results hold one row per distinct batch
+    row with ``accepted`` and ``reason`` ('unknown_customer' first, then
+    'duplicate_order_id' for an id already in the target or on another
+    distinct batch row)."""
+    b = batch.dropDuplicates()
+    b = mark_exists(b, customers, "customer_id", "_known")
+    b = mark_exists(b, target, "order_id", "_in_target")
+    repeats = b.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
+    b = b.join(repeats, "order_id")
+    reason = (F.when(F.col("customer_id").isNull() | ~F.col("_known"), F.lit("unknown_customer"))
+              .when(F.col("_in_target") | (F.col("_rows") > 1), F.lit("duplicate_order_id")))
+    results = b.select("order_id", "customer_id", reason.isNull().alias("accepted"), reason.alias("reason"))
+    accepted = b.where(reason.isNull()).withColumn("order_date", parse_iso_date(F.col("order_date")))
+    return target.unionByName(accepted.select(*target.columns)), results
+
+
+def apply_order_batch(products: DataFrame, orders: DataFrame, items: DataFrame, customers: DataFrame,
+                      new_orders: DataFrame, new_items: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Add orders and items and take the units from ``products.stock_qty``, all or nothing.
+
+    Returns ``(products, orders, items, violations)``.  When any rule is
+    broken (unknown customer, repeated order or item id, unknown order or
+    product, quantity or price not above 0, stock below 0) the three tables
+    come back unchanged and ``violations`` lists every broken rule."""
+    v_orders = validated_append(orders, new_orders, customers)[1].where(~F.col("accepted")).select(
+        F.lit("order").alias("entity"), F.col("order_id").cast("string").alias("entity_id"),
+        F.col("reason").alias("rule"))
+    batch_order_ids = new_orders.select("order_id").distinct()
+    items_known = mark_exists(mark_exists(new_items, batch_order_ids, "order_id", "_order_ok"),
+                              products, "product_id", "_product_ok")
+    items_known = mark_exists(items_known, items, "order_item_id", "_dup_item")
+    item_rules = {
+        "unknown_order": ~F.col("_order_ok"), "unknown_product": ~F.col("_product_ok"),
+        "duplicate_item_id": F.col("_dup_item"),
+        "quantity_not_positive": F.coalesce(F.col("quantity") <= 0, F.lit(True)),
+        "unit_price_not_positive": F.coalesce(F.col("unit_price") <= 0, F.lit(True)),
+    }
+    v_items = None
+    for rule, cond in item_rules.items():
+        part = items_known.where(cond).select(F.lit("item").alias("entity"),
+                                              F.col("order_item_id").cast("string").alias("entity_id"),
+                                              F.lit(rule).alias("rule"))
+        v_items = part if v_items is None else v_items.unionByName(part)
+    demand = new_items.groupBy("product_id").agg(F.sum("quantity").alias("_units"))
+    stock = products.join(demand, "product_id", "left").withColumn(
+        "_left", F.col("stock_qty") - F.coalesce(F.col("_units"), F.lit(0)))
+    v_stock = stock.where(F.col("_left") < 0).select(
+        F.lit("product").alias("entity"), F.col("product_id").cast("string").alias("entity_id"),
+        F.lit("stock_below_zero").alias("rule"))
+    violations = v_orders.unionByName(v_items).unionByName(v_stock)
+    if violations.limit(1).count() > 0:
+        return products, orders, items, violations
+    new_products = stock.withColumn("stock_qty", F.col("_left").cast(products.schema["stock_qty"].dataType)) \
+        .select(*products.columns)
+    added = new_orders.dropDuplicates().withColumn("order_date", parse_iso_date(F.col("order_date")))
+    return (new_products, orders.unionByName(added.select(*orders.columns)),
+            items.unionByName(new_items.select(*items.columns)), violations)
+
+
+# Defaults for missing listing fields: discount 0, texts 'Not Available', videos 'No Video'.
+LISTING_DEFAULTS = {"discount": 0, "what_customers_said": "Not Available", "seller_name": "Not Available",
+                    "seller_information": "Not Available", "variations": "Not Available", "videos": "No Video"}
+
+
+def clean_listings(listings: DataFrame, defaults: dict | None = None, price_col: str = "final_price",
+                   count_col: str = "ratings_count") -> DataFrame:
+    """Fill missing fields, parse the price text (quotes, rupee sign and commas
+    removed; junk becomes NULL), drop repeated rows and add
+    ``total_amount = price x ratings count`` rounded to 2 places."""
+    fill = {k: v for k, v in (defaults or LISTING_DEFAULTS).items() if k in listings.columns}
+    df = listings.na.fill(fill) if fill else listings
+    df = df.withColumn(price_col, clean_currency(F.col(price_col).cast("string")))
+    df = df.dropDuplicates()
+    return df.withColumn("total_amount", F.round(F.col(price_col) * F.col(count_col), 2))
