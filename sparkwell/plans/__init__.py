@@ -7,6 +7,11 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """DuckDB SQL, stored beside the jobs as ``<name>.sql``, stating what job ``name`` returns
-    over the raw tables registered as views under their own names."""
-    return (_HERE / f"{name}.sql").read_text()
+    """DuckDB SQL, stored beside the jobs as ``<name>.sql`` (hospital jobs in
+    ``hospital/``), stating what job ``name`` returns over the raw tables
+    registered as views under their own names."""
+    for folder in (_HERE, _HERE / "hospital"):
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(name)
