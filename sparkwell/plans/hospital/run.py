@@ -11,6 +11,7 @@ Gold reads only the rows that passed.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from ...context import RunContext, new_output_dir
 from ...sources.tables import append_table, write_table
 from . import bronze as bronze_layer
 from . import gold, silver
-from .feeds import FEEDS, SLA_CUTOFF
+from .feeds import FEEDS, SLA_CUTOFF, feed
 
 AUDIT_SCHEMA = (
     "audit_id string, batch_id string, source_name string, layer string, pipeline_start_time timestamp, "
@@ -85,25 +86,44 @@ def _silver_step(spark: SparkSession, name: str, build, root: str, quarantine: b
                      error_message=f"{type(err).__name__}: {err}"[:bronze_layer.MESSAGE_LIMIT])
 
 
+GOLD = ("gold", "gold_kpis")
+GOLD_INPUTS = ("appointments", "billing_claims", "medications")
+# What each step reads: Silver appointments check patients against Silver
+# patients; Silver billing takes departments from Bronze appointments.
+STEP_INPUTS = {
+    **{("bronze", f.name): () for f in FEEDS},
+    ("silver", "patient_master"): (("bronze", "patient_master"),),
+    ("silver", "appointments"): (("bronze", "appointments"), ("silver", "patient_master")),
+    ("silver", "billing_claims"): (("bronze", "billing_claims"), ("bronze", "appointments")),
+    ("silver", "lab_results"): (("bronze", "lab_results"),),
+    ("silver", "medications"): (("bronze", "medications"),),
+    GOLD: tuple(("silver", n) for n in GOLD_INPUTS),
+}
+ALL_STEPS = tuple(STEP_INPUTS)
+
+
 def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | None = None,
-              quarantine: bool = False, salt: str | None = None) -> DataFrame:
-    """Run every layer and return the run's audit rows."""
+              quarantine: bool = False, salt: str | None = None, targets=ALL_STEPS) -> DataFrame:
+    """Run the requested steps and everything they read; return the run's audit rows.
+
+    Steps are Spark jobs started from one thread each as soon as their inputs
+    are written, so independent feeds land and validate at the same time.  A
+    step whose input failed is skipped and logged as FAILED."""
     run = run or RunContext()
-    facts = bronze_layer.bronze_ingest(spark, data_dir, root, run)
-    ok = {d["source_name"] for d in facts if d["status"] != "FAILED"}
-    bronze_rows = {d["source_name"]: d["rows_read"] for d in facts}
+    wanted: list = []
+
+    def need(step) -> None:
+        for dep in STEP_INPUTS[step]:
+            need(dep)
+        if step not in wanted:
+            wanted.append(step)
+
+    for t in targets:
+        need(t)
 
     def bronze(name: str) -> DataFrame:
         return spark.read.parquet(f"{root}/bronze/{name}")
 
-    def silver_path(name: str) -> str:
-        return f"{root}/silver/{name}"
-
-    needs = {"patient_master": ["patient_master"],
-             "appointments": ["appointments", "patient_master"],
-             "billing_claims": ["billing_claims", "appointments"],
-             "lab_results": ["lab_results"],
-             "medications": ["medications"]}
     builders = {
         "patient_master": lambda: silver.silver_patients(bronze("patient_master"), run, salt),
         "appointments": lambda: silver.silver_appointments(
@@ -112,37 +132,47 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | N
         "lab_results": lambda: silver.silver_labs(bronze("lab_results"), run),
         "medications": lambda: silver.silver_medications(bronze("medications"), run),
     }
-    silver_ok = set()
-    for name in (f.name for f in FEEDS):
-        if not all(n in ok for n in needs[name]) or (name == "appointments" and "patient_master" not in silver_ok):
-            facts.append(_fact(name, "silver", _now(), f"silver_{name}", "FAILED",
-                               error_message="skipped: an input step failed"))
-            continue
-        fact = _silver_step(spark, name, lambda n=name: (builders[n](), bronze_rows[n]), root, quarantine)
-        facts.append(fact)
-        if fact["status"] != "FAILED":
-            silver_ok.add(name)
 
+    def execute(step, inputs: list[dict]) -> dict:
+        layer, name = step
+        if any(d["status"] == "FAILED" for d in inputs):
+            return _fact(name, layer, _now(), f"{layer}_{name}", "FAILED",
+                         error_message="skipped: an input step failed")
+        if layer == "bronze":
+            return bronze_layer.ingest_feed(spark, feed(name), data_dir, root, run)
+        if layer == "silver":
+            rows_read = inputs[0]["rows_written"]
+            return _silver_step(spark, name, lambda: (builders[name](), rows_read), root, quarantine)
+        return _gold_step(spark, root, run, inputs)
+
+    with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+        futures: dict = {}
+        for step in wanted:  # inputs come before the steps that read them
+            deps = [futures[d] for d in STEP_INPUTS[step]]
+            futures[step] = pool.submit(lambda s=step, ds=deps: execute(s, [d.result() for d in ds]))
+        facts = [futures[s].result() for s in wanted]
+    order = {s: i for i, s in enumerate(ALL_STEPS)}
+    facts.sort(key=lambda d: order[(d["layer"], d["source_name"])])
+    append_table(audit_rows(spark, facts, run), f"{root}/audit/audit_log")
+    return spark.read.parquet(f"{root}/audit/audit_log").where(F.col("batch_id") == run.batch_id)
+
+
+def _gold_step(spark: SparkSession, root: str, run: RunContext, inputs: list[dict]) -> dict:
     started = _now()
-    gold_inputs = ("appointments", "billing_claims", "medications")
-    if all(n in silver_ok for n in gold_inputs):
-        appts, bills, meds = (spark.read.parquet(silver_path(n)) for n in gold_inputs)
-        sources = ",".join(f"silver.{n}" for n in gold_inputs)
-        write_table(gold.gold_lineage(gold.kpi_summary(appts, bills, meds), run, sources),
-                    f"{root}/gold/kpi_summary")
+    try:
+        appts, bills, meds = (spark.read.parquet(f"{root}/silver/{n}") for n in GOLD_INPUTS)
+        sources = ",".join(f"silver.{n}" for n in GOLD_INPUTS)
+        kpis = write_table(gold.gold_lineage(gold.kpi_summary(appts, bills, meds), run, sources),
+                           f"{root}/gold/kpi_summary")
         write_table(gold.gold_lineage(gold.no_show_by_department(appts), run, "silver.appointments"),
                     f"{root}/gold/no_show_by_department")
         write_table(gold.gold_lineage(gold.stay_by_department(appts), run, "silver.appointments"),
                     f"{root}/gold/stay_by_department")
-        read = sum(d["rows_written"] for d in facts if d["layer"] == "silver" and d["source_name"] in gold_inputs)
-        facts.append(_fact("gold_kpis", "gold", started, "gold_kpis", rows_read=read,
-                           rows_written=spark.read.parquet(f"{root}/gold/kpi_summary").count(), rows_rejected=0))
-    else:
-        facts.append(_fact("gold_kpis", "gold", started, "gold_kpis", "FAILED",
-                           error_message="skipped: an input step failed"))
-    audit = audit_rows(spark, facts, run)
-    append_table(audit, f"{root}/audit/audit_log")
-    return spark.read.parquet(f"{root}/audit/audit_log").where(F.col("batch_id") == run.batch_id)
+        return _fact("gold_kpis", "gold", started, "gold_kpis", rows_read=sum(d["rows_written"] for d in inputs),
+                     rows_written=spark.read.parquet(kpis).count(), rows_rejected=0)
+    except Exception as err:  # the audit row records the failure
+        return _fact("gold_kpis", "gold", started, "gold_kpis", "FAILED",
+                     error_message=f"{type(err).__name__}: {err}"[:bronze_layer.MESSAGE_LIMIT])
 
 
 def _patients_path(root: str, quarantine: bool) -> str:
@@ -166,33 +196,32 @@ def bronze_ingest_job(spark: SparkSession, data_dir: str, root: str | None = Non
     """Land the five feeds in Bronze, append their audit rows, report each feed's status."""
     out = _fresh(spark, root)
     run = RunContext()
-    facts = bronze_layer.bronze_ingest(spark, data_dir, out, run)
-    append_table(audit_rows(spark, facts, run), f"{out}/audit/audit_log")
-    return bronze_layer.bronze_status(spark, facts)
+    audit = daily_run(spark, data_dir, out, run, targets=[("bronze", f.name) for f in FEEDS])
+    status = {r.source_name: r.status for r in audit.select("source_name", "status").collect()}
+    result = None
+    for f in FEEDS:
+        if status[f.name] == "FAILED":
+            part = spark.createDataFrame([(f.name, None, None, "FAILED")],
+                                         "source_name string, rows_read long, duplicate_rows long, status string")
+        else:
+            part = spark.read.parquet(f"{out}/bronze/{f.name}").agg(
+                F.lit(f.name).alias("source_name"), F.count(F.lit(1)).alias("rows_read"),
+                F.count_if("_is_duplicate").alias("duplicate_rows"), F.lit(status[f.name]).alias("status"))
+        result = part if result is None else result.unionByName(part)
+    return result
 
 
 def _silver_job(name: str):
     def job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
         out = _fresh(spark, root)
-        run = RunContext()
-        daily_run(spark, data_dir, out, run) if name != "patient_master" else _patients_only(spark, data_dir, out, run)
+        daily_run(spark, data_dir, out, targets=[("silver", name)])
         keep = name == "patient_master"
         return silver.without_lineage(spark.read.parquet(f"{out}/silver/{name}"), keep_version=keep)
     job.__name__ = f"silver_{name}_job"
-    job.__doc__ = f"Run Bronze and Silver and return the Silver {name} table."
+    job.__doc__ = f"Run Bronze and Silver for {name} (and what it reads) and return the Silver table."
     return job
 
 
-def _patients_only(spark: SparkSession, data_dir: str, out: str, run: RunContext) -> None:
-    from .feeds import feed
-    facts = [bronze_layer.ingest_feed(spark, feed("patient_master"), data_dir, out, run)]
-    rows = facts[0]["rows_read"]
-    facts.append(_silver_step(spark, "patient_master",
-                              lambda: (silver.silver_patients(spark.read.parquet(f"{out}/bronze/patient_master"), run),
-                                       rows), out, False))
-    append_table(audit_rows(spark, facts, run), f"{out}/audit/audit_log")
-
-
 silver_patients_job = _silver_job("patient_master")
 silver_appointments_job = _silver_job("appointments")
 silver_billing_job = _silver_job("billing_claims")
@@ -203,11 +232,11 @@ silver_medications_job = _silver_job("medications")
 def _gold_job(table: str):
     def job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
         out = _fresh(spark, root)
-        daily_run(spark, data_dir, out)
+        daily_run(spark, data_dir, out, targets=[GOLD])
         df = spark.read.parquet(f"{out}/gold/{table}")
         return df.select(*[c for c in df.columns if c not in gold.GOLD_LINEAGE])
     job.__name__ = f"{table}_job"
-    job.__doc__ = f"Run the pipeline and return the Gold {table} table."
+    job.__doc__ = f"Run the pipeline up to Gold and return the Gold {table} table."
     return job
 
 
