@@ -13,5 +13,17 @@ def reference_sql(name: str) -> str:
     for folder in (_HERE, _HERE / "hospital"):
         path = folder / f"{name}.sql"
         if path.exists():
-            return path.read_text()
+            return _with_parts(name, path.read_text())
     raise FileNotFoundError(name)
+
+
+# Queries whose SQL reads common table expressions kept in another file.
+_PARTS = {"hospital_daily_run": "silver_counts", "quarantine_split": "silver_counts",
+          "scd2_current": "scd2_history", "scd2_as_of": "scd2_history"}
+
+
+def _with_parts(name: str, body: str) -> str:
+    part = _PARTS.get(name)
+    if part is None:
+        return body
+    return reference_sql(part) + "\n" + body
