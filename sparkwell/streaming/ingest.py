@@ -9,10 +9,10 @@ same folder, so no row is ever loaded twice.  Late rows are plain rows; no
 watermark drops them.
 
 ``no_show_counts_stream`` keeps appointments and no-shows per department
-current: each micro-batch's rows are merged into a table of the latest
-version per appointment (by ``extracted_at``), written as a new snapshot, and
-the department counts are recomputed from it.  Nothing is held in driver
-memory and late rows replace earlier versions however late they are.
+current: a stateful operator keyed by appointment keeps each appointment's
+latest version (by ``extracted_at``) in the state store and emits only the
+change a new version makes; each micro-batch adds those changes to the small
+department table.  Late rows replace earlier versions however late they are.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from ..operators.relational import keep_latest
 from ..sources.tables import write_table
 
 APPOINTMENT_COLUMNS = ("appointment_id", "patient_id", "doctor_id", "doctor_name", "department", "appointment_date",
@@ -70,24 +70,78 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
 
 
 def department_counts(latest: DataFrame) -> DataFrame:
+    """Appointments and no-shows per department (batch form, over latest versions)."""
     return latest.groupBy("department").agg(
         F.count(F.lit(1)).alias("total_appts"),
         F.count_if(F.coalesce(F.col("status") == "No-Show", F.lit(False))).alias("no_shows"))
 
 
+STATE_SCHEMA = "extracted_at timestamp, department string, status string"
+DELTA_SCHEMA = "department string, d_total long, d_no_shows long"
+
+
+def _latest_version_deltas(key, frames, state: GroupState):
+    """Per appointment: keep its latest version in state and emit the change it
+    makes to the department counts (-1 for the replaced version, +1 for the new).
+
+    Versions compare by (extracted_at, department, status), so exact copies and
+    replays change nothing and a late row only wins if it is newer."""
+    import pandas as pd
+
+    old = state.get if state.exists else None
+    best = old
+    for pdf in frames:
+        for ts, dept, status in zip(pdf["extracted_at"], pdf["department"], pdf["status"]):
+            cand = (pd.Timestamp(ts).to_pydatetime(), dept, status)
+            if best is None or _version_key(cand) > _version_key(best):
+                best = cand
+    if best is None or (old is not None and _version_key(best) == _version_key(old)):
+        return
+    state.update(best)
+    rows = []
+    if old is not None:
+        rows.append((old[1], -1, -int(old[2] == "No-Show")))
+    rows.append((best[1], 1, int(best[2] == "No-Show")))
+    yield pd.DataFrame(rows, columns=["department", "d_total", "d_no_shows"])
+
+
+def _version_key(v):
+    ts, dept, status = v
+    return (ts, dept is not None, dept or "", status is not None, status or "")
+
+
 def no_show_counts_stream(spark: SparkSession, landing: str, state: str, checkpoint: str, schema: StructType,
                           max_files_per_batch: int | None = None) -> None:
-    """Process all new files, keeping ``state/latest/v=<batch>`` and
-    ``state/counts/v=<batch>`` current; restartable from ``checkpoint``."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.select("appointment_id", "department", "status", "extracted_at")
-        prev = _latest_snapshot(spark, state, before=batch_id)
-        rows = incoming if prev is None else spark.read.parquet(prev).unionByName(incoming)
-        latest = keep_latest(rows.dropDuplicates(), ["appointment_id"], ["extracted_at"])
-        path = write_table(latest, f"{state}/latest/v={batch_id:012d}")
-        write_table(department_counts(spark.read.parquet(path)), f"{state}/counts/v={batch_id:012d}")
+    """Process all new files, keeping ``state/counts/v=<batch>`` current; restartable from ``checkpoint``.
+
+    The latest version of every appointment lives in the stream's state store
+    (one entry per appointment, no timeout, so rows may arrive any time
+    later).  Each micro-batch only adds the departments' +/- changes to the
+    previous counts, a table of one row per department."""
+    deltas = (_stream(spark, landing, schema, max_files_per_batch)
+              .select("appointment_id", "extracted_at", "department", "status")
+              .groupBy("appointment_id")
+              .applyInPandasWithState(_latest_version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append",
+                                      GroupStateTimeout.NoTimeout))
 
-    query = (_stream(spark, landing, schema, max_files_per_batch).writeStream
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        change = batch.groupBy("department").agg(F.sum("d_total").alias("d_total"),
+                                                 F.sum("d_no_shows").alias("d_no_shows"))
+        prev = _latest_snapshot(spark, state, before=batch_id, kind="counts")
+        if prev is None:
+            base = spark.createDataFrame([], "department string, total_appts long, no_shows long")
+        else:
+            base = spark.read.parquet(prev)
+        joined = base.join(change, base["department"].eqNullSafe(change["department"]), "full")
+        counts = joined.select(
+            F.coalesce(base["department"], change["department"]).alias("department"),
+            (F.coalesce(base["total_appts"], F.lit(0)) + F.coalesce(change["d_total"], F.lit(0)))
+            .cast("long").alias("total_appts"),
+            (F.coalesce(base["no_shows"], F.lit(0)) + F.coalesce(change["d_no_shows"], F.lit(0)))
+            .cast("long").alias("no_shows"))
+        write_table(counts.where(F.col("total_appts") > 0), f"{state}/counts/v={batch_id:012d}")
+
+    query = (deltas.writeStream
              .foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -106,9 +160,9 @@ def _versions(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f"{folder}/{n}" for n in names if n.startswith("v="))
 
 
-def _latest_snapshot(spark: SparkSession, state: str, before: int) -> str | None:
+def _latest_snapshot(spark: SparkSession, state: str, before: int, kind: str = "latest") -> str | None:
     """Newest complete snapshot of an earlier micro-batch (a replayed batch never reads its own output)."""
-    v = [p for p in _versions(spark, f"{state}/latest")
+    v = [p for p in _versions(spark, f"{state}/{kind}")
          if int(p.rsplit("v=", 1)[1]) < before and _complete(spark, p)]
     return v[-1] if v else None
 
