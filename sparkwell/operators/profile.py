@@ -32,42 +32,53 @@ def profile_duplicates(df: DataFrame, table_name: str) -> DataFrame:
     ).withColumn("surplus_rows", F.col("total_rows") - F.col("distinct_rows"))
 
 
+def grouped_exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``group`` (non-NULL values, linear
+    interpolation between closest ranks): one row per group, ``q0, q1, ...``.
+
+    All groups are numbered by one distributed sort on (group, value); only
+    the rows at the two ranks around each requested quantile are joined back,
+    so no group is gathered in one task however large it is."""
+    vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    numbered = global_row_number(vals, [F.col("g").asc_nulls_first(), F.col("v").asc()], out="rn")
+    per_g = numbered.groupBy("g").agg(F.min("rn").alias("first"), F.count(F.lit(1)).alias("n"))
+    asked = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
+    pos = (F.col("n") - 1) * F.col("a.p")
+    targets = per_g.select("g", "first", "n", F.explode(asked).alias("a")).select(
+        "g", F.col("a.qi").alias("qi"), (F.col("first") + F.floor(pos)).alias("lo"),
+        (F.col("first") + F.ceil(pos)).alias("hi"), (pos - F.floor(pos)).alias("frac"))
+    wanted = targets.withColumn("rn", F.explode(F.array_distinct(F.array("lo", "hi"))))
+    picks = numbered.select("rn", "v").join(wanted, "rn")
+    per_q = picks.groupBy("g", "qi", "frac").agg(
+        F.max(F.when(F.col("rn") == F.col("lo"), F.col("v"))).alias("vlo"),
+        F.max(F.when(F.col("rn") == F.col("hi"), F.col("v"))).alias("vhi"))
+    q = F.col("vlo") + (F.col("vhi") - F.col("vlo")) * F.col("frac")
+    return per_q.groupBy("g").agg(*[F.max(F.when(F.col("qi") == i, q)).alias(f"q{i}")
+                                    for i in range(len(probs))]).withColumnRenamed("g", group)
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles of a column's non-NULL values with linear interpolation
-    between closest ranks, as one row ``q0, q1, ...``.
-
-    Values are numbered in order by a distributed sort; only the two rows
-    around each requested rank are kept, so nothing gathers in one task."""
-    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    numbered = global_row_number(vals, [F.col("v").asc()], out="rn")
-    n = vals.agg(F.count(F.lit(1)).alias("n"))
-    wanted = None
-    for i, p in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        row = n.select(F.lit(i).alias("qi"), F.floor(pos).cast("long").alias("lo"),
-                       F.ceil(pos).cast("long").alias("hi"), (pos - F.floor(pos)).alias("frac"))
-        wanted = row if wanted is None else wanted.unionByName(row)
-    # At most 2 x len(probs) rows: a proven size bound.
-    picks = numbered.join(
-        F.broadcast(wanted),
-        (numbered["rn"] == wanted["lo"] + 1) | (numbered["rn"] == wanted["hi"] + 1))
-    per_q = picks.groupBy("qi", "lo", "hi", "frac").agg(
-        F.max(F.when(F.col("rn") == F.col("lo") + 1, F.col("v"))).alias("vlo"),
-        F.max(F.when(F.col("rn") == F.col("hi") + 1, F.col("v"))).alias("vhi"))
-    value = F.col("vlo") + (F.col("vhi") - F.col("vlo")) * F.col("frac")
-    return per_q.agg(*[F.max(F.when(F.col("qi") == i, value)).alias(f"q{i}") for i in range(len(probs))])
+    """Exact quantiles of one column as one row ``q0, q1, ...``."""
+    one = df.select(F.lit(0).alias("_one"), F.col(col))
+    return grouped_exact_quantiles(one, "_one", col, probs).drop("_one")
+
+
+def to_long(df: DataFrame, cols: Sequence[str], name: str = "column_name", value: str = "value") -> DataFrame:
+    """One row per (row, column) with the value as a double."""
+    pairs = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value)) for c in cols])
+    return df.select(F.explode(pairs).alias("_p")).select(f"_p.{name}", f"_p.{value}")
 
 
 def profile_describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per column: count, mean, sample deviation, min, exact quartiles, max (doubles)."""
-    out = None
-    for c in cols:
-        v = F.col(c).cast("double")
-        stats = df.agg(F.count(c).alias("count"), (F.sum(F.col(c)).cast("double") / F.count(c)).alias("mean"),
-                       F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"), F.max(v).alias("max"))
-        qs = exact_quantiles(df, c, (0.25, 0.5, 0.75))
-        row = stats.crossJoin(qs).select(
-            F.lit(c).alias("column_name"), "count", "mean", "stddev", "min",
-            F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
-        out = row if out is None else out.unionByName(row)
-    return out
+    """Per column: count, mean, sample deviation, min, exact quartiles, max (doubles).
+
+    The columns are stacked into one long table, so one aggregation and one
+    distributed sort describe all of them."""
+    long = to_long(df, cols)
+    stats = long.groupBy("column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    qs = grouped_exact_quantiles(long, "column_name", "value", (0.25, 0.5, 0.75))
+    return stats.join(qs, "column_name", "left").select(
+        "column_name", "count", "mean", "stddev", "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
+        F.col("q2").alias("q75"), "max")

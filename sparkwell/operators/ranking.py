@@ -32,8 +32,9 @@ def _parts(df: DataFrame) -> int:
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_number",
-                      num_partitions: int | None = None) -> DataFrame:
-    """Number all rows 1..n in ``order`` (which must be a total order)."""
+                      num_partitions: int | None = None, total: str | None = None) -> DataFrame:
+    """Number all rows 1..n in ``order`` (which must be a total order); with
+    ``total`` also add n, the number of rows, as that column."""
     order = list(order)
     n = num_partitions or _parts(df)
     pid = F.spark_partition_id()
@@ -48,10 +49,13 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_nu
     offsets = counts.select(
         "_part",
         F.coalesce(F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(out, (F.col("_offset") + F.col("_idx") + 1).cast("long"))
-            .drop("_part", "_idx", "_offset"))
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_cnt").over(Window.partitionBy(F.lit(1))).alias("_n"))
+    out_df = (ranged.join(F.broadcast(offsets), "_part")
+              .withColumn(out, (F.col("_offset") + F.col("_idx") + 1).cast("long")))
+    if total:
+        out_df = out_df.withColumn(total, F.col("_n"))
+    return out_df.drop("_part", "_idx", "_offset", "_n")
 
 
 def _value_ranks(df: DataFrame, value: str, descending: bool) -> DataFrame:
@@ -100,17 +104,14 @@ def running_sum_global(df: DataFrame, order: Sequence[Column], value: str, out:
 
 def global_ntile(df: DataFrame, order: Sequence[Column], k: int, out: str = "ntile") -> DataFrame:
     """SQL NTILE(k) over the whole table in ``order`` (make it total with a tie-break)."""
-    numbered = global_row_number(df, order, out="_rn")
-    total = numbered.agg(F.count(F.lit(1)).alias("_total"))
+    numbered = global_row_number(df, order, out="_rn", total="_total")
     q = F.floor(F.col("_total") / k)
     r = F.col("_total") % k
     big = r * (q + 1)
     i = F.col("_rn")
     tile = F.when(i <= big, F.floor((i - 1) / (q + 1)) + 1).otherwise(
         r + F.floor((i - 1 - big) / q) + 1)
-    # One-row table: a proven size bound.
-    return (numbered.crossJoin(F.broadcast(total))
-            .withColumn(out, tile.cast("int")).drop("_rn", "_total"))
+    return numbered.withColumn(out, tile.cast("int")).drop("_rn", "_total")
 
 
 def running_total(df: DataFrame, key: str, bucket: Column, order: Sequence[Column], value: str,

@@ -5,10 +5,11 @@ The log may hold exact copies of a row; every report counts an audit id once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import half_up_mean, pct
+from ..operators.ranking import bucketed_row_number
 from ..sources.tables import read_table
 
 AUDIT_LOG = "audit_log"
@@ -44,14 +45,16 @@ def audit_dq_trend(log: DataFrame) -> DataFrame:
 
 
 def table_history(log: DataFrame) -> DataFrame:
-    """Numbered loads per table (source, layer), oldest first.
-
-    The window is partitioned by table; a table's history is its load count,
-    a few rows per day."""
-    w = Window.partitionBy("source_name", "layer").orderBy("created_at", "audit_id")
-    return distinct_log(log).select(
-        "source_name", "layer", F.row_number().over(w).cast("int").alias("version"), "audit_id",
-        "created_at", F.col("notebook_name").alias("operation"), "rows_written", "status")
+    """Numbered loads per table (source, layer), oldest first (ties by audit id).
+
+    Loads are numbered per table and month and offset by the table's earlier
+    months, so a table with most of the log's rows is still spread out."""
+    d = distinct_log(log).withColumn("_table", F.concat_ws("\u0001", F.coalesce("source_name", F.lit("")),
+                                                           F.coalesce("layer", F.lit(""))))
+    numbered = bucketed_row_number(d, "_table", F.date_format("created_at", "yyyy-MM"),
+                                   [F.col("created_at").asc_nulls_first(), F.col("audit_id")], "version")
+    return numbered.select("source_name", "layer", "version", "audit_id", "created_at",
+                           F.col("notebook_name").alias("operation"), "rows_written", "status")
 
 
 def audit_sla_check(log: DataFrame, cutoff: str = "06:00:00") -> DataFrame:

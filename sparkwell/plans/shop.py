@@ -9,6 +9,7 @@ parents before children so a dropped parent takes its children with it;
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +103,11 @@ def write_clean_star(spark: SparkSession, raw: Star, out_dir: str, as_of: dt.dat
     def put(df: DataFrame, name: str) -> DataFrame:
         return spark.read.parquet(write_table(df, f"{out_dir}/{name}"))
 
-    customers = put(clean_customers(raw.customers), "customers")
-    products = put(clean_products(raw.products), "products")
+    # Customers and products do not depend on each other: write them at the same time.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        c = pool.submit(put, clean_customers(raw.customers), "customers")
+        p = pool.submit(put, clean_products(raw.products), "products")
+        customers, products = c.result(), p.result()
     orders = put(clean_orders(raw.orders, customers, as_of), "orders")
     items = put(clean_order_items(raw.items, orders, products), "order_items")
     return Star(customers, products, orders, items)
