@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from .ranking import global_row_number
 
 
+def profile_shape(df: DataFrame) -> DataFrame:
+    """Column names and types in order, each row carrying the table's row count."""
+    spark = df.sparkSession
+    cols = spark.createDataFrame([(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
+                                 "position int, column_name string, data_type string")
+    return cols.crossJoin(df.agg(F.count(F.lit(1)).alias("row_count")))
+
+
 def profile_nulls(df: DataFrame, total_name: str = "*total*") -> DataFrame:
     """NULLs per column (empty text is not NULL), plus a total row; one scan."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])

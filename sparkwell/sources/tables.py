@@ -92,3 +92,31 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     df.write.format(fmt).mode("append").save(path)
     return path
 
+
+
+def write_partitioned(df: DataFrame, path: str, by: list[str], dynamic: bool = False, fmt: str = "parquet") -> str:
+    """Overwrite a table laid out by ``by``.  By default every partition is
+    replaced; with ``dynamic`` only the partitions present in ``df`` are."""
+    writer = df.write.format(fmt).mode("overwrite").partitionBy(*by)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.save(path)
+    return path
+
+
+def create_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None,
+                 fmt: str = "parquet") -> DataFrame:
+    """Register an external table over ``path`` in the session catalog (replacing a
+    registration of the same name) and return it."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if schema is None:
+        return spark.catalog.createTable(name, path=path, source=fmt)
+    return spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
+
+
+def query_views(spark: SparkSession, sql: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
+    """Name DataFrames as temporary views and run SQL over them with bound
+    parameters (``:name`` markers, e.g. ``LIMIT :n``)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args) if args else spark.sql(sql)
