@@ -6,11 +6,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
-    """DuckDB SQL, stored beside the jobs as ``<name>.sql`` (hospital jobs in
-    ``hospital/``), stating what job ``name`` returns over the raw tables
-    registered as views under their own names."""
-    for folder in (_HERE, _HERE / "hospital"):
+def expected_sql(name: str) -> str:
+    """DuckDB SQL, stored as ``<name>.sql`` beside the module of job ``name``
+    (``plans``, ``plans/hospital`` or ``sources``), stating what the job
+    returns over the raw tables registered as views under their own names."""
+    for folder in (_HERE, _HERE / "hospital", _HERE.parent / "sources"):
         path = folder / f"{name}.sql"
         if path.exists():
             return _with_parts(name, path.read_text())
@@ -26,4 +26,4 @@ def _with_parts(name: str, body: str) -> str:
     part = _PARTS.get(name)
     if part is None:
         return body
-    return reference_sql(part) + "\n" + body
+    return expected_sql(part) + "\n" + body

@@ -312,18 +312,18 @@ def commerce_report_job(spark: SparkSession, data_dir: str, name: str = "revenue
     return commerce_report(cleaned_star(spark, data_dir), name, limit)
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- expected results as SQL --------------------------------------------------------------
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating what report ``name`` returns, over the raw shop tables.
 
     The cleaned star comes from ``clean_star_tables.sql``; each report's own
     SQL file sits beside this module and is named after the report."""
-    from . import reference_sql as _sql
+    from . import expected_sql as _sql
     return _sql("clean_star_tables") + "\n" + _sql(name)
 
 
-REFERENCE_SQL_REPORTS = (
+SQL_CHECKED_REPORTS = (
     "revenue_by_customer", "revenue_by_category", "revenue_by_month", "top_products_by_quantity",
     "top_products_by_revenue", "aov_by_segment", "customer_ltv_rank", "monthly_revenue_trend",
     "monthly_growth", "customer_running_spend", "cohort_sizes", "cohort_retention", "churn_status",

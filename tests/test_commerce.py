@@ -11,7 +11,7 @@ def star(spark, sf001):
     return cleaned_star(spark, sf001)
 
 
-@pytest.mark.parametrize("name", commerce.REFERENCE_SQL_REPORTS)
-def test_report_matches_reference_sql(spark, sf001, star, name):
+@pytest.mark.parametrize("name", commerce.SQL_CHECKED_REPORTS)
+def test_report_matches_expected_sql(spark, sf001, star, name):
     df = getattr(commerce, name)(star)
-    assert_matches(df, commerce.reference_sql(name), sf001)
+    assert_matches(df, commerce.expected_sql(name), sf001)

@@ -4,15 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwell.operators.changes import BatchRejected, scd1_upsert, scd2_init, scd2_merge
-from sparkwell.plans import dimension, reference_sql
+from sparkwell.plans import dimension, expected_sql
 
 from .compare import assert_matches, rows_equal
 
 
 @pytest.mark.parametrize("name", ["scd1_upsert", "scd2_merge", "merge_summary"])
-def test_dimension_matches_reference_sql(spark, sf001, name):
+def test_dimension_matches_expected_sql(spark, sf001, name):
     df = getattr(dimension, f"{name}_job")(spark, sf001)
-    assert_matches(df, reference_sql(name), sf001)
+    assert_matches(df, expected_sql(name), sf001)
 
 
 def test_replay_equals_batch_by_batch(spark, sf0001, out_dir):

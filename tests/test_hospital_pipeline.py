@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwell.context import RunContext
-from sparkwell.plans import reference_sql
+from sparkwell.plans import expected_sql
 from sparkwell.plans.hospital import gold, run, silver
 
 from .compare import assert_matches, duck
@@ -22,13 +22,13 @@ def _table(spark, root, layer, name):
 
 
 @pytest.mark.parametrize("name,sql", [("lab_results", "silver_labs"), ("medications", "silver_medications")])
-def test_silver_tables_match_reference_sql(spark, sf001, lake, name, sql):
-    assert_matches(_table(spark, lake[0], "silver", name), reference_sql(sql), sf001)
+def test_silver_tables_match_expected_sql(spark, sf001, lake, name, sql):
+    assert_matches(_table(spark, lake[0], "silver", name), expected_sql(sql), sf001)
 
 
 @pytest.mark.parametrize("name", ["kpi_summary", "no_show_by_department", "stay_by_department"])
-def test_gold_tables_match_reference_sql(spark, sf001, lake, name):
-    sql = reference_sql("gold_kpi_summary" if name == "kpi_summary" else name)
+def test_gold_tables_match_expected_sql(spark, sf001, lake, name):
+    sql = expected_sql("gold_kpi_summary" if name == "kpi_summary" else name)
     assert_matches(_table(spark, lake[0], "gold", name), sql, sf001)
 
 

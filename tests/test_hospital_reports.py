@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sparkwell.plans import reference_sql
+from sparkwell.plans import expected_sql
 from sparkwell.plans.hospital import reports
 
 from .compare import assert_matches
@@ -10,13 +10,13 @@ REPORTS = ["patient_360", "readmissions_30d", "lab_flag_mismatch_by_test", "prof
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_hospital_report_matches_reference_sql(spark, sf001, name):
-    assert_matches(getattr(reports, f"{name}_job")(spark, sf001), reference_sql(name), sf001)
+def test_hospital_report_matches_expected_sql(spark, sf001, name):
+    assert_matches(getattr(reports, f"{name}_job")(spark, sf001), expected_sql(name), sf001)
 
 
 @pytest.mark.parametrize("name", ["patient_360", "readmissions_30d"])
 def test_hospital_report_on_odd_rows(spark, odd_dir, name):
-    assert_matches(getattr(reports, f"{name}_job")(spark, odd_dir), reference_sql(name), odd_dir)
+    assert_matches(getattr(reports, f"{name}_job")(spark, odd_dir), expected_sql(name), odd_dir)
 
 
 def test_approximate_distinct_patients_within_five_percent(spark, sf001):

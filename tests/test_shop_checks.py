@@ -1,6 +1,6 @@
 import pytest
 
-from sparkwell.plans import commerce, reference_sql, shop
+from sparkwell.plans import commerce, expected_sql, shop
 from sparkwell.plans.hospital import reports
 
 from .compare import assert_matches
@@ -17,18 +17,18 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_shop_check_matches_reference_sql(spark, sf001, name):
-    assert_matches(JOBS[name](spark, sf001), reference_sql(name), sf001)
+def test_shop_check_matches_expected_sql(spark, sf001, name):
+    assert_matches(JOBS[name](spark, sf001), expected_sql(name), sf001)
 
 
 @pytest.mark.parametrize("name", ["check_orphans", "check_constraints", "price_tiers"])
 def test_shop_check_on_odd_rows(spark, odd_dir, name):
-    assert_matches(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
+    assert_matches(JOBS[name](spark, odd_dir), expected_sql(name), odd_dir)
 
 
 def test_clean_star_counts_and_no_orphans(spark, sf001, out_dir):
     counts = shop.clean_star_report(spark, sf001, out_dir=out_dir)
-    assert_matches(counts, commerce.reference_sql("clean_star"), sf001)
+    assert_matches(counts, commerce.expected_sql("clean_star"), sf001)
     c, p, o, i = (spark.read.parquet(f"{out_dir}/{t}") for t in ("customers", "products", "orders", "order_items"))
     assert o.join(c, "customer_id", "left_anti").count() == 0
     assert i.join(o, "order_id", "left_anti").count() == 0

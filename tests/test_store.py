@@ -1,6 +1,6 @@
 import pytest
 
-from sparkwell.plans import reference_sql, store
+from sparkwell.plans import expected_sql, store
 
 from .compare import assert_matches
 
@@ -15,12 +15,12 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_ledger_report_matches_reference_sql(spark, sf001, name):
+def test_ledger_report_matches_expected_sql(spark, sf001, name):
     df = getattr(store, f"{name}_job")(spark, sf001)
-    assert_matches(df, reference_sql(name), sf001)
+    assert_matches(df, expected_sql(name), sf001)
 
 
 @pytest.mark.parametrize("name", ["customer_line_numbers", "customer_sales_rank", "rows_at_group_max"])
 def test_ledger_report_on_odd_rows(spark, name, odd_dir):
     df = getattr(store, f"{name}_job")(spark, odd_dir)
-    assert_matches(df, reference_sql(name), odd_dir)
+    assert_matches(df, expected_sql(name), odd_dir)
