@@ -39,13 +39,21 @@ def discharges_with_previous(appts: DataFrame) -> DataFrame:
     return prev.unionByName(unknown.select(*prev.columns))
 
 
-def kpi_summary(appts: DataFrame, bills: DataFrame, meds: DataFrame) -> DataFrame:
-    """Eight rows of ``kpi_name, kpi_value, unit, target_threshold, threshold_status``."""
+def kpi_summary(appts: DataFrame, bills: DataFrame, meds: DataFrame, stay_per: str = "patient") -> DataFrame:
+    """Eight rows of ``kpi_name, kpi_value, unit, target_threshold, threshold_status``.
+
+    Average length of stay divides all stay days by the distinct patients
+    with a stay (``stay_per="patient"``), or by the number of stays
+    (``stay_per="stay"``, as the department table does).  Readmissions count
+    every inpatient discharge, no-shows and invalid stays included."""
+    if stay_per not in ("patient", "stay"):
+        raise ValueError("stay_per must be 'patient' or 'stay'")
     a = appts.agg(
         F.count(F.lit(1)).alias("appts"),
         F.count_if(F.coalesce(F.col("is_no_show"), F.lit(False))).alias("no_shows"),
         F.sum("length_of_stay_days").alias("stay_days"),
-        F.count_distinct(F.when(F.col("length_of_stay_days").isNotNull(), F.col("patient_id"))).alias("stay_patients"),
+        (F.count_distinct(F.when(F.col("length_of_stay_days").isNotNull(), F.col("patient_id")))
+         if stay_per == "patient" else F.count("length_of_stay_days")).alias("stay_patients"),
         F.sum("patient_satisfaction_score").alias("sat_sum"),
         F.count("patient_satisfaction_score").alias("sat_n"),
         # Distinct patients, NULL counting as one patient.

@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 from sparkwell.context import RunContext
 from sparkwell.plans.hospital import run
 
@@ -35,3 +37,24 @@ def test_rerun_overwrites_the_run_tables(spark, sf0001, tmp_path):
     assert spark.read.parquet(f"{root}/silver/lab_results").count() == n
     assert spark.read.parquet(f"{root}/bronze/lab_results").count() == n
     assert spark.read.parquet(f"{root}/audit/audit_log").count() == 4
+
+
+def test_length_of_stay_per_patient_or_per_stay(spark):
+    from sparkwell.plans.hospital import gold
+    # Made-up rows: one patient with stays of 2 and 4 days, one with 6.
+    appts = spark.createDataFrame(
+        [("A", "P1", 2, "Inpatient", None, None), ("B", "P1", 4, "Inpatient", None, None),
+         ("C", "P2", 6, "Inpatient", None, None), ("D", "P3", None, "Outpatient", None, None)],
+        "appointment_id string, patient_id string, length_of_stay_days int, visit_type string, "
+        "discharge_date date, patient_satisfaction_score int").withColumn("is_no_show", F.lit(False))
+    bills = spark.createDataFrame([], "charge_amount decimal(12,2), is_billing_accurate boolean, "
+                                      "is_claim_approved boolean")
+    meds = spark.createDataFrame([], "valid_quantity boolean, quantity_dispensed_clean int, inventory_on_hand int, "
+                                     "total_cost decimal(23,2)")
+    per = {s: {r.kpi_name: r for r in gold.kpi_summary(appts, bills, meds, stay_per=s).collect()}
+           for s in ("patient", "stay")}
+    assert per["patient"]["average_length_of_stay"].kpi_value == 6.0
+    assert per["stay"]["average_length_of_stay"].kpi_value == 4.0
+    assert per["patient"]["billing_accuracy_rate"].kpi_value is None
+    assert per["patient"]["billing_accuracy_rate"].threshold_status == "AMBER"
+    assert per["patient"]["medication_inventory_turnover"].threshold_status == "AMBER"
