@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..context import new_output_dir
+from ..operators.columns import fill_blanks
 from ..operators.changes import BatchRejected, scd1_upsert, scd2_as_of, scd2_init, scd2_merge
 from ..operators.relational import keep_latest
 from ..sources.tables import read_table, write_table
@@ -34,9 +35,7 @@ AS_OF_DAY = dt.date(2023, 2, 15)
 
 def clean_batches(updates: DataFrame) -> DataFrame:
     """Every batch cleaned: defaults for blank fields, exact copies once."""
-    filled = updates.withColumns({
-        c: F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(v)).otherwise(F.col(c))
-        for c, v in BLANK_DEFAULTS.items()})
+    filled = fill_blanks(updates, BLANK_DEFAULTS)
     return filled.select(*COLUMNS, "batch_no", "batch_date").dropDuplicates()
 
 

@@ -107,3 +107,22 @@ def test_masking_hashes_and_salt(spark):
 def test_checkpoint_folder_comes_from_the_session(spark):
     from sparkwell.context import shared_root
     assert os.path.isabs(shared_root(spark).replace("file:", ""))
+
+
+def test_column_names_types_and_blanks(spark):
+    import pytest
+    from sparkwell.operators.columns import cast_columns, fill_blanks, normalize_column_names
+    df = spark.createDataFrame([("1", "x", "")], "`Order ID` string, ` Sub-Category ` string, city string")
+    assert normalize_column_names(df).columns == ["order_id", "sub_category", "city"]
+    with pytest.raises(ValueError):
+        normalize_column_names(spark.createDataFrame([(1, 2)], "`a b` int, `a-b` int"))
+    typed = cast_columns(spark.createDataFrame([("3", "x")], "a string, b string"), {"a": "int", "b": "int"})
+    assert tuple(typed.collect()[0]) == (3, None)
+    assert fill_blanks(df, {"city": "Unknown"}).collect()[0].city == "Unknown"
+
+
+def test_update_where(spark):
+    from sparkwell.operators.changes import update_where
+    df = spark.createDataFrame([(1, 10), (2, 5)], "id int, stock int")
+    out = update_where(df, F.col("id") == 1, {"stock": F.col("stock") - 3})
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 7), (2, 5)]
