@@ -41,16 +41,6 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
                         for c in df.columns])
 
 
-def drop_exact_copies(df: DataFrame, order: str | None = POSITION) -> DataFrame:
-    """Drop rows that repeat an earlier row exactly; the first stored copy stays.
-
-    Without a position column every copy is identical, so any one is kept.
-    """
-    if order is None or order not in df.columns:
-        return df.dropDuplicates()
-    return keep_first(df, [c for c in df.columns if c != order], order)
-
-
 def mark_exists(df: DataFrame, parent: DataFrame, on: str, out: str,
                 parent_key: str | None = None) -> DataFrame:
     """Add boolean ``out``: the row's key is among the parent's keys.

@@ -205,8 +205,10 @@ def dimension_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and surplus copies of the first full load before and after cleaning."""
     raw = _updates(spark, data_dir).where(F.col("batch_no") == 0)
     clean = clean_dimension(_updates(spark, data_dir))
-    before = raw.agg(F.count(F.lit(1)).alias("rows_before"),
-                     (F.count(F.lit(1)) - F.count_distinct(*raw.columns)).alias("copies_before"))
+    # Distinct rows counted after dropDuplicates: NULLs compare equal there.
+    distinct = raw.dropDuplicates().agg(F.count(F.lit(1)).alias("_distinct"))
+    before = raw.agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(distinct).select(
+        "rows_before", (F.col("rows_before") - F.col("_distinct")).alias("copies_before"))
     after = clean.agg(F.count(F.lit(1)).alias("rows_after"), F.lit(0).cast("long").alias("copies_after"))
     return before.crossJoin(after)
 

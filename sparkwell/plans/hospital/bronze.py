@@ -13,13 +13,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...context import RunContext
 from ...functions.hashing import record_hash
 from ...sources.tables import table_path, write_table
-from .feeds import FEEDS, SOURCE_SYSTEM, Feed
+from .feeds import SOURCE_SYSTEM, Feed
 
 BRONZE_SYSTEM_COLUMNS = ("_record_hash", "_raw_row_number", "_is_duplicate", "_ingestion_timestamp",
                          "_source_file_name", "_batch_id", "_layer", "_ingestion_date", "_pipeline_version",
@@ -98,17 +100,5 @@ def ingest_feed(spark: SparkSession, f: Feed, data_dir: str, root: str, run: Run
             "notebook": "bronze_ingest", "dq_score": None, "quarantined": None}
 
 
-def _now():
-    import datetime as dt
+def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
-def bronze_ingest(spark: SparkSession, data_dir: str, root: str, run: RunContext,
-                  feeds=FEEDS) -> list[dict]:
-    """Land every active feed; returns one audit fact dict per feed."""
-    return [ingest_feed(spark, f, data_dir, root, run) for f in feeds if f.active]
-
-
-def bronze_status(spark: SparkSession, facts: list[dict]) -> DataFrame:
-    rows = [(d["source_name"], d["rows_read"], d["duplicate_rows"], d["status"]) for d in facts]
-    return spark.createDataFrame(rows, "source_name string, rows_read long, duplicate_rows long, status string")

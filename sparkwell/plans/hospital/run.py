@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ...context import RunContext, new_output_dir
-from ...sources.tables import append_table, write_table
+from ...sources.tables import append_table, read_layer, write_table
 from . import bronze as bronze_layer
 from . import gold, silver
 from .feeds import FEEDS, SLA_CUTOFF, feed
@@ -122,7 +122,7 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | N
         need(t)
 
     def bronze(name: str) -> DataFrame:
-        return spark.read.parquet(f"{root}/bronze/{name}")
+        return read_layer(spark, root, "bronze", name)
 
     builders = {
         "patient_master": lambda: silver.silver_patients(bronze("patient_master"), run, salt),
@@ -160,7 +160,7 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | N
 def _gold_step(spark: SparkSession, root: str, run: RunContext, inputs: list[dict]) -> dict:
     started = _now()
     try:
-        appts, bills, meds = (spark.read.parquet(f"{root}/silver/{n}") for n in GOLD_INPUTS)
+        appts, bills, meds = (read_layer(spark, root, "silver", n) for n in GOLD_INPUTS)
         sources = ",".join(f"silver.{n}" for n in GOLD_INPUTS)
         kpis = write_table(gold.gold_lineage(gold.kpi_summary(appts, bills, meds), run, sources),
                            f"{root}/gold/kpi_summary")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..context import new_output_dir
 from ..functions.dates import parse_iso_date
-from ..functions.numbers import parse_decimal, truncate_to_int
+from ..functions.numbers import parse_decimal, parse_number, truncate_to_int
 from ..functions.rules import three_tiers
 from ..functions.text import clean_currency, clean_name, strip_ws
 from ..operators.relational import count_where, keep_first, mark_exists, semi_join
@@ -76,8 +76,8 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) ->
     """First row per id; positive quantity and unit price; quantity truncated
     toward zero (0.5 becomes 0 and stays); both parents must exist."""
     df = keep_first(raw, ["order_item_id"])
-    q = F.col("quantity")
-    df = df.where(q.isNotNull() & ~F.isnan(q) & (q > 0)
+    q = parse_number(F.col("quantity"))
+    df = df.where(q.isNotNull() & (q > 0)
                   & F.col("unit_price").isNotNull() & (F.col("unit_price") > 0))
     df = df.withColumn("quantity", truncate_to_int(q)).drop(POSITION)
     df = semi_join(df, orders, "order_id")

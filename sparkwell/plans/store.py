@@ -227,11 +227,17 @@ def normalize_star_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or new_output_dir(spark, "normalize_star")
     tables = normalize_star(ledger(spark, data_dir))
     result = None
+    stored = {}
     for name, df in tables.items():
         written = spark.read.parquet(write_table(df, f"{out}/{name}"))
+        stored[name] = written
         row = written.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
                           F.count_distinct(STAR_KEYS[name]).alias("distinct_keys"))
         result = row if result is None else result.unionByName(row)
+    # Joining back: each dimension is first reduced to one row per key, so a
+    # customer with several addresses does not multiply the orders.
+    orders = stored["orders"].join(one_row_per_key(stored["customers"], "customer_id"), "customer_id", "left")
+    write_table(orders, f"{out}/orders_with_customers")
     return result
 
 

@@ -66,3 +66,8 @@ def test_scd_rules_on_small_rows(spark):
     dup = batch.unionByName(spark.createDataFrame([("C", "Cy", "VIP", "US", "Z", "S", "03", "South")], SCHEMA))
     with pytest.raises(BatchRejected):
         scd1_upsert(base, dup, ["customer_id"])
+
+
+def test_first_load_report(spark, sf001):
+    r = dimension.dimension_load_report(spark, sf001).collect()[0]
+    assert r.rows_after == 525 and r.rows_before == r.rows_after + r.copies_before and r.copies_after == 0

@@ -24,3 +24,10 @@ def test_ledger_report_matches_expected_sql(spark, sf001, name):
 def test_ledger_report_on_odd_rows(spark, name, odd_dir):
     df = getattr(store, f"{name}_job")(spark, odd_dir)
     assert_matches(df, expected_sql(name), odd_dir)
+
+
+def test_normalize_star_joins_back_without_multiplying(spark, sf001, out_dir):
+    report = {r.table_name: r for r in store.normalize_star_report(spark, sf001, out_dir).collect()}
+    joined = spark.read.parquet(f"{out_dir}/orders_with_customers")
+    assert joined.count() == report["orders"].row_count
+    assert report["customers"].row_count >= report["customers"].distinct_keys
