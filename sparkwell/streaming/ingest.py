@@ -9,10 +9,11 @@ same folder, so no row is ever loaded twice.  Late rows are plain rows; no
 watermark drops them.
 
 ``no_show_counts_stream`` keeps appointments and no-shows per department
-current: a stateful operator keyed by appointment keeps each appointment's
-latest version (by ``extracted_at``) in the state store and emits only the
-change a new version makes; each micro-batch adds those changes to the small
-department table.  Late rows replace earlier versions however late they are.
+current: a streaming aggregation keyed by appointment keeps each
+appointment's versions in the state store; each micro-batch turns the
+appointments it touched into +/- changes per department (previous newest
+version out, new newest version in) and adds them to the small department
+table.  Late rows replace earlier versions however late they are.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from ..sources.tables import write_table
@@ -76,57 +76,56 @@ def department_counts(latest: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("status") == "No-Show", F.lit(False))).alias("no_shows"))
 
 
-STATE_SCHEMA = "extracted_at timestamp, department string, status string"
-DELTA_SCHEMA = "department string, d_total long, d_no_shows long"
+def _latest(versions: Column) -> Column:
+    """Newest version of an array of (extracted_at, department, status, arrived) structs;
+    ties on ``extracted_at`` fall to department, then status (NULL lowest)."""
+    return F.array_max(F.transform(versions, lambda v: F.struct(
+        v["extracted_at"].alias("extracted_at"), v["department"].alias("department"), v["status"].alias("status"))))
 
 
-def _latest_version_deltas(key, frames, state: GroupState):
-    """Per appointment: keep its latest version in state and emit the change it
-    makes to the department counts (-1 for the replaced version, +1 for the new).
+def _no_show(version: Column) -> Column:
+    return F.coalesce(version["status"] == "No-Show", F.lit(False)).cast("long")
 
-    Versions compare by (extracted_at, department, status), so exact copies and
-    replays change nothing and a late row only wins if it is newer."""
-    import pandas as pd
 
-    old = state.get if state.exists else None
-    best = old
-    for pdf in frames:
-        for ts, dept, status in zip(pdf["extracted_at"], pdf["department"], pdf["status"]):
-            cand = (pd.Timestamp(ts).to_pydatetime(), dept, status)
-            if best is None or _version_key(cand) > _version_key(best):
-                best = cand
-    if best is None or (old is not None and _version_key(best) == _version_key(old)):
-        return
-    state.update(best)
-    rows = []
-    if old is not None:
-        rows.append((old[1], -1, -int(old[2] == "No-Show")))
-    rows.append((best[1], 1, int(best[2] == "No-Show")))
-    yield pd.DataFrame(rows, columns=["department", "d_total", "d_no_shows"])
-
-
-def _version_key(v):
-    ts, dept, status = v
-    return (ts, dept is not None, dept or "", status is not None, status or "")
+def department_deltas(updated: DataFrame) -> DataFrame:
+    """From appointments updated in a micro-batch (all their versions, each
+    stamped with the micro-batch that brought it), the +/- changes to the
+    department counts: the newest version arriving before this micro-batch is
+    replaced by the newest version overall."""
+    now = F.array_max(F.transform("versions", lambda v: v["arrived"]))
+    before = F.filter("versions", lambda v: v["arrived"] < now)
+    d = updated.select(_latest(F.col("versions")).alias("new"),
+                       F.when(F.size(before) > 0, _latest(before)).alias("old"))
+    d = d.where(~F.col("old").eqNullSafe(F.col("new")))
+    minus = d.where(F.col("old").isNotNull()).select(
+        F.col("old.department").alias("department"), F.lit(-1).cast("long").alias("d_total"),
+        (-_no_show(F.col("old"))).alias("d_no_shows"))
+    plus = d.select(F.col("new.department").alias("department"), F.lit(1).cast("long").alias("d_total"),
+                    _no_show(F.col("new")).alias("d_no_shows"))
+    return minus.unionByName(plus).groupBy("department").agg(
+        F.sum("d_total").alias("d_total"), F.sum("d_no_shows").alias("d_no_shows"))
 
 
 def no_show_counts_stream(spark: SparkSession, landing: str, state: str, checkpoint: str, schema: StructType,
                           max_files_per_batch: int | None = None) -> None:
     """Process all new files, keeping ``state/counts/v=<batch>`` current; restartable from ``checkpoint``.
 
-    The latest version of every appointment lives in the stream's state store
-    (one entry per appointment, no timeout, so rows may arrive any time
-    later).  Each micro-batch only adds the departments' +/- changes to the
-    previous counts, a table of one row per department."""
-    deltas = (_stream(spark, landing, schema, max_files_per_batch)
-              .select("appointment_id", "extracted_at", "department", "status")
-              .groupBy("appointment_id")
-              .applyInPandasWithState(_latest_version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
+    A streaming aggregation keyed by appointment keeps each appointment's
+    versions in the state store (no watermark, so rows may arrive any time
+    later).  In update mode each micro-batch sees only the appointments it
+    touched and adds their departments' +/- changes to the previous counts,
+    a table of one row per department.  Versions are told apart by the
+    micro-batch timestamp that brought them; micro-batches start at distinct
+    milliseconds (each runs several jobs)."""
+    versions = (_stream(spark, landing, schema, max_files_per_batch)
+                .select("appointment_id", F.struct(
+                    "extracted_at", "department", "status",
+                    F.current_timestamp().alias("arrived")).alias("v"))
+                .groupBy("appointment_id")
+                .agg(F.collect_set("v").alias("versions")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("department").agg(F.sum("d_total").alias("d_total"),
-                                                 F.sum("d_no_shows").alias("d_no_shows"))
+        change = department_deltas(batch)
         prev = _latest_snapshot(spark, state, before=batch_id, kind="counts")
         if prev is None:
             base = spark.createDataFrame([], "department string, total_appts long, no_shows long")
@@ -141,7 +140,8 @@ def no_show_counts_stream(spark: SparkSession, landing: str, state: str, checkpo
             .cast("long").alias("no_shows"))
         write_table(counts.where(F.col("total_appts") > 0), f"{state}/counts/v={batch_id:012d}")
 
-    query = (deltas.writeStream
+    query = (versions.writeStream
+             .outputMode("update")
              .foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
