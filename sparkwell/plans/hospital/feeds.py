@@ -58,7 +58,7 @@ def source_registry(spark: SparkSession, data_dir: str, root: str = "", feeds=FE
     rows = [(f.source_id, f.name, table_path(data_dir, f.name), "parquet", f"bronze.{f.name}",
              f.primary_key, "Y" if f.active else "N", "FULL", None, f.schema_version, f.owner,
              f.classification, f.min_rows, MAX_NULL_PCT, None, 3,
-             f"{root}/quarantine/{f.name}" if root else None, "_ingestion_date", "06:00 AM UTC",
+             f"{root}/silver/{f.name}/_dq_passed=false" if root else None, "_ingestion_date", "06:00 AM UTC",
              ",".join(f.depends_on) or None) for f in feeds]
     return spark.createDataFrame(rows, REGISTRY_SCHEMA)
 

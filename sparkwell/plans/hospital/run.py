@@ -4,8 +4,9 @@ Tables live under ``<root>/<layer>/<name>``; a rerun overwrites them (each
 step reads only the layer below, never the path it writes).  Every step
 appends one audit row to ``<root>/audit/audit_log``, all with the run's batch
 id.  A step whose input failed is not run and is logged as FAILED.  With
-``quarantine=True`` failed Silver rows go to ``<root>/quarantine/<feed>`` and
-Gold reads only the rows that passed.
+``quarantine=True`` each Silver table is written partitioned by its flag:
+passed rows in ``silver/<feed>/_dq_passed=true``, quarantined rows in
+``silver/<feed>/_dq_passed=false``, and Gold reads only the passed folder.
 """
 
 from __future__ import annotations
@@ -67,15 +68,9 @@ def _silver_step(spark: SparkSession, name: str, build, root: str, quarantine: b
         observed = df.observe(seen, F.count(F.lit(1)).alias("rows"),
                               F.count_if(~F.col("_dq_passed")).alias("rejected"),
                               F.avg("_dq_score").alias("score"))
-        if quarantine:
-            write_table(observed, f"{root}/silver_all/{name}", partition_by=["_dq_passed"])
-            # Partition values come back as text; restore the flag and the column order.
-            stored = (spark.read.parquet(f"{root}/silver_all/{name}")
-                      .withColumn("_dq_passed", F.col("_dq_passed").cast("boolean")).select(*df.columns))
-            write_table(stored.where(F.col("_dq_passed")), f"{root}/silver/{name}")
-            write_table(stored.where(~F.col("_dq_passed")), f"{root}/quarantine/{name}")
-        else:
-            write_table(observed, f"{root}/silver/{name}")
+        # With quarantine the flag partitions the table: passed rows land in
+        # _dq_passed=true, failed rows in _dq_passed=false, in one write.
+        write_table(observed, f"{root}/silver/{name}", partition_by=["_dq_passed"] if quarantine else None)
         m = seen.get
         rows, rejected = int(m["rows"]), int(m["rejected"])
         return _fact(name, "silver", started, f"silver_{name}", rows_read=rows_read, rows_written=rows,
@@ -126,8 +121,9 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | N
 
     builders = {
         "patient_master": lambda: silver.silver_patients(bronze("patient_master"), run, salt),
+        # Patients on file are all Silver patients, quarantined ones included.
         "appointments": lambda: silver.silver_appointments(
-            bronze("appointments"), spark.read.parquet(_patients_path(root, quarantine)), run),
+            bronze("appointments"), read_layer(spark, root, "silver", "patient_master"), run),
         "billing_claims": lambda: silver.silver_billing(bronze("billing_claims"), bronze("appointments"), run),
         "lab_results": lambda: silver.silver_labs(bronze("lab_results"), run),
         "medications": lambda: silver.silver_medications(bronze("medications"), run),
@@ -143,7 +139,7 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | N
         if layer == "silver":
             rows_read = inputs[0]["rows_written"]
             return _silver_step(spark, name, lambda: (builders[name](), rows_read), root, quarantine)
-        return _gold_step(spark, root, run, inputs)
+        return _gold_step(spark, root, run, inputs, quarantine)
 
     with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
         futures: dict = {}
@@ -157,10 +153,26 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | N
     return spark.read.parquet(f"{root}/audit/audit_log").where(F.col("batch_id") == run.batch_id)
 
 
-def _gold_step(spark: SparkSession, root: str, run: RunContext, inputs: list[dict]) -> dict:
+def read_silver(spark: SparkSession, root: str, name: str, passed_only: bool = False) -> DataFrame:
+    """A Silver table; ``passed_only`` keeps the rows that passed (partition pruning
+    when the table was written with quarantine)."""
+    df = read_layer(spark, root, "silver", name)
+    if passed_only:
+        # Partition values are read back as text.
+        df = df.withColumn("_dq_passed", F.col("_dq_passed").cast("boolean")).where(F.col("_dq_passed"))
+    return df
+
+
+def quarantined(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows of a feed held back by quarantine."""
+    df = read_layer(spark, root, "silver", name)
+    return df.withColumn("_dq_passed", F.col("_dq_passed").cast("boolean")).where(~F.col("_dq_passed"))
+
+
+def _gold_step(spark: SparkSession, root: str, run: RunContext, inputs: list[dict], quarantine: bool) -> dict:
     started = _now()
     try:
-        appts, bills, meds = (read_layer(spark, root, "silver", n) for n in GOLD_INPUTS)
+        appts, bills, meds = (read_silver(spark, root, n, quarantine) for n in GOLD_INPUTS)
         sources = ",".join(f"silver.{n}" for n in GOLD_INPUTS)
         kpis = write_table(gold.gold_lineage(gold.kpi_summary(appts, bills, meds), run, sources),
                            f"{root}/gold/kpi_summary")
@@ -175,11 +187,6 @@ def _gold_step(spark: SparkSession, root: str, run: RunContext, inputs: list[dic
                      error_message=f"{type(err).__name__}: {err}"[:bronze_layer.MESSAGE_LIMIT])
 
 
-def _patients_path(root: str, quarantine: bool) -> str:
-    # Patients on file are all Silver patients, quarantined ones included.
-    return f"{root}/silver_all/patient_master" if quarantine else f"{root}/silver/patient_master"
-
-
 # --- jobs over a data folder ----------------------------------------------------------
 
 def _fresh(spark: SparkSession, root: str | None) -> str:
@@ -251,8 +258,9 @@ def quarantine_split_job(spark: SparkSession, data_dir: str, root: str | None =
     daily_run(spark, data_dir, out, quarantine=True)
     result = None
     for f in FEEDS:
-        passed = spark.read.parquet(f"{out}/silver/{f.name}").agg(F.count(F.lit(1)).alias("passed_rows"))
-        held = spark.read.parquet(f"{out}/quarantine/{f.name}").agg(F.count(F.lit(1)).alias("quarantined_rows"))
-        row = passed.crossJoin(held).select(F.lit(f.name).alias("source_name"), "passed_rows", "quarantined_rows")
+        flag = F.col("_dq_passed").cast("boolean")
+        row = read_layer(spark, out, "silver", f.name).agg(
+            F.lit(f.name).alias("source_name"), F.count_if(flag).alias("passed_rows"),
+            F.count_if(~flag).alias("quarantined_rows"))
         result = row if result is None else result.unionByName(row)
     return result

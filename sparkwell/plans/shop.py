@@ -317,7 +317,8 @@ def apply_order_batch(products: DataFrame, orders: DataFrame, items: DataFrame,
     v_stock = stock.where(F.col("_left") < 0).select(
         F.lit("product").alias("entity"), F.col("product_id").cast("string").alias("entity_id"),
         F.lit("stock_below_zero").alias("rule"))
-    violations = v_orders.unionByName(v_items).unionByName(v_stock)
+    # Reliable checkpoint: the violations are decided once, then returned as found.
+    violations = v_orders.unionByName(v_items).unionByName(v_stock).checkpoint(eager=True)
     if violations.limit(1).count() > 0:
         return products, orders, items, violations
     new_products = stock.withColumn("stock_qty", F.col("_left").cast(products.schema["stock_qty"].dataType)) \
