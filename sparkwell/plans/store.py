@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..context import new_output_dir
 from ..functions.dates import month_key, parse_mdy_date, year_range
-from ..functions.numbers import half_up_mean, half_up_ratio, round_half_up
+from ..functions.numbers import half_up_mean, round_half_up
 from ..functions.rules import three_tiers
 from ..operators.profile import profile_describe
 from ..operators.ranking import bucketed_row_number, global_rank
