@@ -13,7 +13,7 @@ by a hot key puts that key's rows in one task.  These operators avoid both:
 * ``global_ntile`` cuts the row numbers into k tiles, the first ``n mod k``
   tiles one row longer, as SQL's NTILE does.
 * ``running_total`` / ``bucketed_row_number`` split each key's rows into
-  buckets that follow the sort order (e.g. months), run the window per
+  buckets that follow the sort order (e.g. days), run the window per
   (key, bucket), and add the totals of the key's earlier buckets.
 """
 

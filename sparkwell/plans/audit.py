@@ -47,11 +47,11 @@ def audit_dq_trend(log: DataFrame) -> DataFrame:
 def table_history(log: DataFrame) -> DataFrame:
     """Numbered loads per table (source, layer), oldest first (ties by audit id).
 
-    Loads are numbered per table and month and offset by the table's earlier
-    months, so a table with most of the log's rows is still spread out."""
+    Loads are numbered per table and day and offset by the table's earlier
+    days, so a table with most of the log's rows is still spread out."""
     d = distinct_log(log).withColumn("_table", F.concat_ws("\u0001", F.coalesce("source_name", F.lit("")),
                                                            F.coalesce("layer", F.lit(""))))
-    numbered = bucketed_row_number(d, "_table", F.date_format("created_at", "yyyy-MM"),
+    numbered = bucketed_row_number(d, "_table", F.to_date("created_at"),
                                    [F.col("created_at").asc_nulls_first(), F.col("audit_id")], "version")
     return numbered.select("source_name", "layer", "version", "audit_id", "created_at",
                            F.col("notebook_name").alias("operation"), "rows_written", "status")

@@ -141,10 +141,10 @@ def monthly_growth(star: Star) -> DataFrame:
 def customer_running_spend(star: Star) -> DataFrame:
     """Each counted order with the customer's running spend (by date, then order id).
 
-    The running sum is split by month of the order so a customer with a huge
-    share of orders is spread over many tasks."""
+    The running sum is split by order day so a customer with a huge share of
+    orders is spread over many tasks."""
     ov = order_values(star)
-    out = running_total(ov, "customer_id", month_key(F.col("order_date")),
+    out = running_total(ov, "customer_id", F.col("order_date"),
                         [F.col("order_date"), F.col("order_id")], "order_value", "running")
     return out.select("customer_id", "order_id", "order_date",
                       round_half_up("order_value").alias("order_value"),

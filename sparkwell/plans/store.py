@@ -81,12 +81,12 @@ def bottom_k_with_ties(lines: DataFrame, k: int = 3) -> DataFrame:
 def customer_line_numbers(lines: DataFrame) -> DataFrame:
     """Number each customer's lines by parsed date, then order id, then row id.
 
-    The numbering runs per (customer, month) and adds the counts of the
-    customer's earlier months, so a customer with a huge share of the lines is
+    The numbering runs per (customer, day) and adds the counts of the
+    customer's earlier days, so a customer with a huge share of the lines is
     spread over many tasks."""
     d = lines.select("customer_id", "row_id", parse_mdy_date(F.col("order_date")).alias("order_date"),
                      "order_id")
-    numbered = bucketed_row_number(d, "customer_id", month_key(F.col("order_date")),
+    numbered = bucketed_row_number(d, "customer_id", F.col("order_date"),
                                    [F.col("order_date").asc_nulls_first(), F.col("order_id"),
                                     F.col("row_id")], "line_number")
     return numbered.select("customer_id", "row_id", "order_date", "order_id", "line_number")
