@@ -235,9 +235,10 @@ def merge_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_summary(_updates(spark, data_dir))
 
 
-def apply_batches_job(spark: SparkSession, data_dir: str, kind: str = "scd1",
-                      root: str | None = None) -> DataFrame:
-    """Incremental application of all batches with a snapshot folder per batch."""
+def apply_customer_batches(spark: SparkSession, data_dir: str, kind: str = "scd1",
+                           root: str | None = None) -> DataFrame:
+    """Apply the weekly batches one at a time, a snapshot folder per batch;
+    the final snapshot equals the one-plan replay."""
     return apply_batches(spark, _updates(spark, data_dir), root or new_output_dir(spark, f"{kind}_snapshots"),
                          kind)
 

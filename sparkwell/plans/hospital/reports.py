@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...functions.numbers import pct
-from ...operators.profile import profile_duplicates, profile_nulls
+from ...operators.profile import grouped_exact_quantiles, profile_duplicates, profile_nulls, profile_shape
 from ...operators.relational import keep_latest
 from ...sources.files import RAW_TABLES, file_inventory
 from ...sources.tables import read_table
@@ -131,3 +131,23 @@ def active_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active feeds of the registry, with the landing files found for each."""
     files = file_inventory(spark, data_dir, FEED_NAMES)
     return active_sources(source_registry(spark, data_dir), files)
+
+
+def exact_charge_quartiles(claims: DataFrame) -> DataFrame:
+    """Exact quartiles (linear interpolation) of non-NULL charges per department,
+    from one distributed sort; the exact counterpart of the sketch-based report."""
+    qs = grouped_exact_quantiles(claims, "department", "charge_amount", (0.25, 0.5, 0.75))
+    return qs.select("department", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
+
+
+def exact_charge_quartiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exact_charge_quartiles(read_table(spark, data_dir, "billing_claims"))
+
+
+def profile_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types and row count of every raw table."""
+    out = None
+    for name in RAW_TABLES:
+        part = profile_shape(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
