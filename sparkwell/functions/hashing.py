@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
 
 
 def as_text(df: DataFrame, name: str) -> Column:
-    """A column as text: dates ``yyyy-MM-dd``, decimals as stored, NULL as empty."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, DateType):
-        txt = F.date_format(c, "yyyy-MM-dd")
-    elif isinstance(dtype, TimestampType):
-        txt = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    else:
-        txt = c.cast("string")
-    return F.coalesce(txt, F.lit(""))
+    """A column as text: dates ``yyyy-MM-dd``, timestamps in the session time zone,
+    decimals as stored, NULL as empty.  A plain cast is the fast path and
+    already prints dates as ``yyyy-MM-dd``."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def record_hash(df: DataFrame, cols: list[str] | None = None) -> Column:
