@@ -126,3 +126,11 @@ def test_update_where(spark):
     df = spark.createDataFrame([(1, 10), (2, 5)], "id int, stock int")
     out = update_where(df, F.col("id") == 1, {"stock": F.col("stock") - 3})
     assert sorted(tuple(r) for r in out.collect()) == [(1, 7), (2, 5)]
+
+
+def test_command_line_runs_a_job(spark, sf0001, out_dir):
+    from sparkwell.__main__ import main
+    from sparkwell.jobs import catalogue
+    assert "revenue_by_customer" in catalogue() and not any(n.startswith("_") for n in catalogue())
+    assert main(["revenue_by_month", sf0001, "--out", f"{out_dir}/months"]) == 0
+    assert spark.read.parquet(f"{out_dir}/months").count() > 0
