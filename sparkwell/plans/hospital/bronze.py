@@ -2,8 +2,9 @@
 
 * ``_record_hash``: SHA-256 of all source columns as text joined by ``||``.
 * ``_raw_row_number``: 1-based stored position (files in name order, rows in
-  file order): the row's index inside its file plus the rows of all earlier
-  files.  The per-file counts table has one row per file.
+  file order): the row's index inside its block plus the rows of all earlier
+  blocks, a block being a Parquet file or a CSV file split.  The per-block
+  counts table has one row per block.
 * ``_is_duplicate``: the row's hash occurs more than once; every copy is flagged.
   Counts per hash are an aggregation joined back on the hash, so a group of
   copies holding a third of the feed is reduced map-side and its join is
@@ -31,21 +32,36 @@ MAX_BROADCAST_FILES = 100_000
 MESSAGE_LIMIT = 500
 
 
-def scan_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Raw feed with each row's file and index inside the file."""
-    return (spark.read.parquet(path)
-            .withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("_row", F.col("_metadata.row_index")))
+def scan_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Raw feed with each row's file (``_file``), a block of the file (``_block``)
+    and the row's index inside that block (``_row``).
+
+    Parquet gives the row index inside the file, so the block is the whole
+    file.  CSV has no row index: blocks are the file splits (``file_block_start``)
+    and rows are counted in scan order inside each split; CSV columns stay text."""
+    if fmt == "parquet":
+        return (spark.read.parquet(path)
+                .withColumns({"_file": F.col("_metadata.file_path"), "_block": F.lit(0).cast("long"),
+                              "_row": F.col("_metadata.row_index")}))
+    if fmt != "csv":
+        raise ValueError(f"unsupported feed format {fmt!r}")
+    raw = (spark.read.option("header", True).option("inferSchema", False).csv(path)
+           .withColumns({"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
+                         "_mid": F.monotonically_increasing_id()}))
+    # One row per file split: left to adaptive execution to broadcast or shuffle.
+    first = raw.groupBy("_file", "_block").agg(F.min("_mid").alias("_first"))
+    return raw.join(first, ["_file", "_block"]).withColumn(
+        "_row", F.col("_mid") - F.col("_first")).drop("_mid", "_first")
 
 
 def source_row_numbers(df: DataFrame, n_files: int) -> DataFrame:
-    """Add ``_raw_row_number`` from ``_file`` and ``_row`` (see module notes)."""
-    counts = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_file", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    """Add ``_raw_row_number`` from ``_file``, ``_block`` and ``_row`` (see module notes)."""
+    counts = df.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_file", "_block", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     if n_files <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
-    return (df.join(offsets, "_file")
+    return (df.join(offsets, ["_file", "_block"])
             .withColumn("_raw_row_number", (F.col("_offset") + F.col("_row") + 1).cast("long"))
             .drop("_offset"))
 
@@ -75,13 +91,15 @@ def load_status(rows_read: int | None, minimum: int | None) -> str:
     return "SUCCESS" if rows_read >= (minimum or 0) else "PARTIAL"
 
 
-def ingest_feed(spark: SparkSession, f: Feed, data_dir: str, root: str, run: RunContext) -> dict:
-    """Land one feed; never raises.  Returns its audit facts."""
+def ingest_feed(spark: SparkSession, f: Feed, data_dir: str, root: str, run: RunContext,
+                fmt: str = "parquet") -> dict:
+    """Land one feed (``<data_dir>/<feed>.parquet``, or ``<data_dir>/<feed>.csv``
+    with ``fmt="csv"``); never raises.  Returns its audit facts."""
     started = _now()
     target = f"{root}/bronze/{f.name}"
     try:
-        path = table_path(data_dir, f.name)
-        raw = scan_feed(spark, path)
+        path = table_path(data_dir, f.name) if fmt == "parquet" else f"{data_dir.rstrip('/')}/{f.name}.csv"
+        raw = scan_feed(spark, path, fmt)
         source_cols = [c for c in raw.columns if not c.startswith("_")]
         n_files = len(raw.inputFiles())
         bronze = bronze_frame(raw, source_cols, run, n_files)

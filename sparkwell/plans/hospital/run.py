@@ -98,9 +98,13 @@ ALL_STEPS = tuple(STEP_INPUTS)
 
 
 def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | None = None,
-              quarantine: bool = False, salt: str | None = None, targets=ALL_STEPS) -> DataFrame:
+              quarantine: bool = False, salt: str | None = None, targets=ALL_STEPS,
+              fmt: str = "parquet") -> DataFrame:
     """Run the requested steps and everything they read; return the run's audit rows.
 
+    Feeds are read from ``<data_dir>/<feed>.parquet`` (or ``.csv`` with
+    ``fmt="csv"``); ``salt`` hardens the patient pseudonyms.
+
     Steps are Spark jobs started from one thread each as soon as their inputs
     are written, so independent feeds land and validate at the same time.  A
     step whose input failed is skipped and logged as FAILED."""
@@ -135,7 +139,7 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | N
             return _fact(name, layer, _now(), f"{layer}_{name}", "FAILED",
                          error_message="skipped: an input step failed")
         if layer == "bronze":
-            return bronze_layer.ingest_feed(spark, feed(name), data_dir, root, run)
+            return bronze_layer.ingest_feed(spark, feed(name), data_dir, root, run, fmt)
         if layer == "silver":
             rows_read = inputs[0]["rows_written"]
             return _silver_step(spark, name, lambda: (builders[name](), rows_read), root, quarantine)

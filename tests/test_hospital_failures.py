@@ -75,3 +75,26 @@ def test_quarantine_keeps_failed_rows_apart_and_out_of_gold(spark, sf0001, tmp_p
     bills = run.read_silver(spark, root, "billing_claims", passed_only=True)
     accurate = bills.where(F.col("is_billing_accurate")).count()
     assert gold_rows["billing_accuracy_rate"] == round(100 * accurate / bills.count() + 1e-9, 2)
+
+
+def test_csv_feed_rows_are_numbered_in_file_order(spark, sf0001, tmp_path):
+    import csv
+    import glob
+
+    from sparkwell.plans.hospital.bronze import ingest_feed
+    from sparkwell.plans.hospital.feeds import feed
+
+    data = tmp_path / "landing"
+    labs = spark.read.parquet(os.path.join(sf0001, "lab_results.parquet"))
+    labs.repartition(3).write.option("header", True).csv(str(data / "lab_results.csv"))
+    fact = ingest_feed(spark, feed("lab_results"), str(data), str(tmp_path / "lake"), RunContext(), fmt="csv")
+    assert fact["status"] == "SUCCESS" and fact["rows_read"] == labs.count()
+    bronze = spark.read.parquet(str(tmp_path / "lake" / "bronze" / "lab_results"))
+    got = [r.lab_id for r in bronze.orderBy("_raw_row_number").select("lab_id").collect()]
+    want = []
+    for path in sorted(glob.glob(str(data / "lab_results.csv" / "part-*.csv"))):
+        with open(path, newline="") as fh:
+            want.extend(row["lab_id"] for row in csv.DictReader(fh))
+    assert got == want
+    nums = [r[0] for r in bronze.select("_raw_row_number").collect()]
+    assert sorted(nums) == list(range(1, len(want) + 1))
