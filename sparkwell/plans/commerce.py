@@ -224,6 +224,9 @@ def rfm_scores(star: Star, tiles: int = 4, scoring: str = "best_high") -> DataFr
     base = _customer_rfm_base(star).crossJoin(F.broadcast(_anchor(star))).select(
         "customer_id", F.datediff("anchor", "last_date").alias("recency_days"), "frequency",
         F.round("revenue", 2).alias("monetary"))
+    # Three sorts read this table; checkpoint it once (to the shared folder) so
+    # the cleaning and joins above run once, not once per sort and sample.
+    base = base.checkpoint(eager=True)
     asc = scoring == "best_high"
     fo = F.col("frequency").asc() if asc else F.col("frequency").desc()
     mo = F.col("monetary").asc() if asc else F.col("monetary").desc()
