@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ...context import RunContext
 from ...functions.hashing import record_hash
-from ...sources.tables import table_path, write_table
+from ...sources.tables import table_path, write_partitioned
 from .feeds import SOURCE_SYSTEM, Feed
 
 BRONZE_SYSTEM_COLUMNS = ("_record_hash", "_raw_row_number", "_is_duplicate", "_ingestion_timestamp",
@@ -106,7 +106,8 @@ def ingest_feed(spark: SparkSession, f: Feed, data_dir: str, root: str, run: Run
         seen = Observation(f"bronze_{f.name}")
         observed = bronze.observe(seen, F.count(F.lit(1)).alias("rows"),
                                   F.count_if("_is_duplicate").alias("dups"))
-        write_table(observed, target, partition_by=["_ingestion_date"])
+        # Replace only this run's day: earlier loads stay as history.
+        write_partitioned(observed, target, ["_ingestion_date"], dynamic=True)
         metrics = seen.get
         rows, dups = int(metrics["rows"]), int(metrics["dups"])
         status, error = load_status(rows, f.min_rows), None

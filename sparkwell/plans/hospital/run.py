@@ -121,7 +121,9 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | N
         need(t)
 
     def bronze(name: str) -> DataFrame:
-        return read_layer(spark, root, "bronze", name)
+        # Only this run's load: the partition of its ingestion date.
+        return read_layer(spark, root, "bronze", name).where(
+            F.col("_ingestion_date") == F.lit(run.started_at.date()))
 
     builders = {
         "patient_master": lambda: silver.silver_patients(bronze("patient_master"), run, salt),
@@ -215,7 +217,8 @@ def bronze_ingest_job(spark: SparkSession, data_dir: str, root: str | None = Non
             part = spark.createDataFrame([(f.name, None, None, "FAILED")],
                                          "source_name string, rows_read long, duplicate_rows long, status string")
         else:
-            part = spark.read.parquet(f"{out}/bronze/{f.name}").agg(
+            part = read_layer(spark, out, "bronze", f.name).where(
+                F.col("_ingestion_date") == F.lit(run.started_at.date())).agg(
                 F.lit(f.name).alias("source_name"), F.count(F.lit(1)).alias("rows_read"),
                 F.count_if("_is_duplicate").alias("duplicate_rows"), F.lit(status[f.name]).alias("status"))
         result = part if result is None else result.unionByName(part)

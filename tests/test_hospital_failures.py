@@ -98,3 +98,19 @@ def test_csv_feed_rows_are_numbered_in_file_order(spark, sf0001, tmp_path):
     assert got == want
     nums = [r[0] for r in bronze.select("_raw_row_number").collect()]
     assert sorted(nums) == list(range(1, len(want) + 1))
+
+
+def test_bronze_keeps_earlier_days(spark, sf0001, tmp_path):
+    import datetime as dt
+    root = str(tmp_path / "lake")
+    day1 = RunContext(started_at=dt.datetime(2024, 1, 1, 5, 0))
+    day2 = RunContext(started_at=dt.datetime(2024, 1, 2, 5, 0))
+    target = [("silver", "medications")]
+    run.daily_run(spark, sf0001, root, day1, targets=target)
+    run.daily_run(spark, sf0001, root, day2, targets=target)
+    run.daily_run(spark, sf0001, root, day2, targets=target)
+    n = spark.read.parquet(os.path.join(sf0001, "medications.parquet")).count()
+    bronze = spark.read.parquet(f"{root}/bronze/medications")
+    per_day = {str(r[0]): r[1] for r in bronze.groupBy("_ingestion_date").count().collect()}
+    assert per_day == {"2024-01-01": n, "2024-01-02": n}
+    assert spark.read.parquet(f"{root}/silver/medications").count() == n
