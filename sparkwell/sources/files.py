@@ -26,6 +26,28 @@ def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> Da
         F.col("path"), F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
 
 
+def csv_column_counts(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """``path, columns`` for every CSV file under ``path``: the fields of its first line.
+
+    A text scan keeps only the first split of each file and its first line
+    (the smallest scan-order id in that split), so each file's header is read
+    where the file is."""
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(path)
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("_id"),
+                     "value"))
+    first = lines.groupBy("path").agg(F.min(F.struct("_id", "value")).alias("_first"))
+    return first.select("path", F.size(F.split(F.col("_first.value"), sep, -1)).alias("columns"))
+
+
+def csv_inventory(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Each CSV file under ``path``: name, size, column count from its header and modification time."""
+    files = list_files(spark, path, "*.csv")
+    counts = csv_column_counts(spark, path, sep)
+    return files.join(counts, "path", "left").select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"), "path", "size_bytes", "columns", "modified_at")
+
+
 def file_inventory(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
     """Each stored file of the named tables: name, size, column count and modification time.
 

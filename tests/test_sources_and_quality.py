@@ -134,3 +134,13 @@ def test_command_line_runs_a_job(spark, sf0001, out_dir):
     assert "revenue_by_customer" in catalogue() and not any(n.startswith("_") for n in catalogue())
     assert main(["revenue_by_month", sf0001, "--out", f"{out_dir}/months"]) == 0
     assert spark.read.parquet(f"{out_dir}/months").count() > 0
+
+
+def test_csv_inventory_counts_header_fields(spark, out_dir):
+    os.makedirs(f"{out_dir}/landing")
+    with open(f"{out_dir}/landing/a.csv", "w") as fh:
+        fh.write("id,name,city\n1,Ann,X\n2,Bob,Y\n")
+    with open(f"{out_dir}/landing/b.csv", "w") as fh:
+        fh.write("id,amount\n7,1.5\n")
+    rows = {r.file_name: r for r in files.csv_inventory(spark, f"{out_dir}/landing").collect()}
+    assert {k: (v.columns, v.size_bytes) for k, v in rows.items()} == {"a.csv": (3, 29), "b.csv": (2, 16)}
