@@ -40,10 +40,11 @@ def same_values(cols: Sequence[str], left: str = "l", right: str = "r") -> Colum
     return cond
 
 
-def scd1_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Next SCD 1 snapshot.  Raises ``BatchRejected`` when a key is on two different batch rows."""
+def scd1_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], validate: bool = True) -> DataFrame:
+    """Next SCD 1 snapshot.  Raises ``BatchRejected`` when a key is on two
+    different batch rows (``validate=False`` when the caller checked already)."""
     batch = batch.dropDuplicates()
-    if _has_rows(conflicting_keys(batch, keys)):
+    if validate and _has_rows(conflicting_keys(batch, keys)):
         raise BatchRejected("batch holds one key on two different rows")
     kept = target.join(batch.select(*keys), list(keys), "left_anti")
     return kept.unionByName(batch.select(*target.columns))
@@ -57,7 +58,7 @@ def scd2_init(df: DataFrame, as_of: dt.date, version: bool = True) -> DataFrame:
 
 
 def scd2_merge(history: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: Sequence[str],
-               as_of: dt.date, detect_changes: bool = True) -> DataFrame:
+               as_of: dt.date, detect_changes: bool = True, validate: bool = True) -> DataFrame:
     """Next SCD 2 history for a batch dated ``as_of``.
 
     A key whose tracked values differ from its current version (NULL equals
@@ -67,11 +68,12 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: Sequence[str], tracke
     holding one key on two different rows."""
     keys, tracked = list(keys), list(tracked)
     batch = batch.dropDuplicates()
-    latest = history.agg(F.max("effective_date")).collect()[0][0]
-    if latest is not None and as_of <= latest:
-        raise BatchRejected(f"batch dated {as_of} is not after the latest version {latest}")
-    if _has_rows(conflicting_keys(batch, keys)):
-        raise BatchRejected("batch holds one key on two different rows")
+    if validate:
+        latest = history.agg(F.max("effective_date")).collect()[0][0]
+        if latest is not None and as_of <= latest:
+            raise BatchRejected(f"batch dated {as_of} is not after the latest version {latest}")
+        if _has_rows(conflicting_keys(batch, keys)):
+            raise BatchRejected("batch holds one key on two different rows")
     current = history.where("is_current")
     joined = batch.alias("r").join(current.alias("l"), keys, "left")
     is_new = F.col("l.version").isNull()

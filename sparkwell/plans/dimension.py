@@ -7,8 +7,9 @@ previous accepted row, the whole replay is also expressible at once: clean
 all batches, decide which batches are accepted, and compare each key's rows
 across batches with a window partitioned by key (at most one row per batch
 per key, so no key can grow a hot partition).  ``apply_batches`` runs the
-incremental path and writes every snapshot to a new folder; the replay
-functions give the same result in a single plan.
+incremental path, writes every snapshot to a new folder and resumes after a
+stop; the SCD 1 and SCD 2 jobs use it.  The replay functions give the same
+result in a single plan and back the current, as-of and summary views.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..context import new_output_dir
 from ..operators.columns import fill_blanks
-from ..operators.changes import BatchRejected, scd1_upsert, scd2_as_of, scd2_init, scd2_merge
+from ..operators.changes import scd1_upsert, scd2_as_of, scd2_init, scd2_merge
 from ..operators.relational import keep_latest
 from ..sources.tables import read_table, write_table
 
@@ -126,49 +127,50 @@ def merge_summary(updates: DataFrame) -> DataFrame:
 
 # --- incremental path ----------------------------------------------------------------
 
-def _batch_numbers(cleaned: DataFrame) -> list[int]:
-    """Batch numbers in order (one small row per batch)."""
-    return [r[0] for r in cleaned.select("batch_no").distinct().orderBy("batch_no").collect()]
-
-
 def apply_batches(spark: SparkSession, updates: DataFrame, root: str, kind: str = "scd1") -> DataFrame:
     """Apply batches one at a time, writing each snapshot to ``root/snapshot=<n>``.
 
-    Progress is kept in ``root/_state/<n>.json`` files; a restart resumes after
-    the last applied batch.  Rejected batches are recorded and skipped.
-    Returns the last snapshot."""
+    Which batches apply (and each batch's date) is decided once, up front,
+    from a table of one row per batch; each applied batch is then one merge
+    and one write.  Progress is kept in ``root/_state`` files; a restart
+    resumes after the last batch handled.  Rejected batches are recorded and
+    skipped.  Returns the last snapshot."""
     cleaned = clean_batches(updates)
+    plan = batch_status(cleaned, check_dates=kind == "scd2").orderBy("batch_no").collect()
     done = _read_state(spark, root)
+    last_no = done[-1]["batch_no"] if done else None
     last_path = done[-1]["path"] if done else None
-    applied = {d["batch_no"] for d in done}
-    for n in _batch_numbers(cleaned):
-        if n in applied or (done and n <= done[-1]["batch_no"]):
+    for b in plan:
+        if last_no is not None and b.batch_no <= last_no:
             continue
-        rows = cleaned.where(F.col("batch_no") == n)
-        batch_date = rows.agg(F.max("batch_date")).collect()[0][0]
-        batch = rows.select(*COLUMNS)
-        snapshot = spark.read.parquet(last_path) if last_path else None
-        try:
-            if kind == "scd1":
-                nxt = _checked_first(batch) if snapshot is None else scd1_upsert(snapshot, batch, [KEY])
-            else:
-                nxt = (scd2_init(_checked_first(batch), batch_date) if snapshot is None
-                       else scd2_merge(snapshot, batch, [KEY], ATTRS, batch_date))
-                nxt = nxt.select(*COLUMNS, "version", "effective_date", "end_date", "is_current")
-        except BatchRejected as err:
-            _write_state(spark, root, {"batch_no": n, "path": last_path, "rejected": str(err)})
-            done.append({"batch_no": n, "path": last_path})
+        if not b.applied:
+            reason = (f"{b.duplicate_keys} keys on two different rows" if b.duplicate_keys
+                      else "not later than an applied batch")
+            _write_state(spark, root, {"batch_no": b.batch_no, "path": last_path, "rejected": reason})
+            last_no = b.batch_no
             continue
-        path = write_table(nxt, f"{root}/snapshot={n}")
-        _write_state(spark, root, {"batch_no": n, "path": path})
-        done.append({"batch_no": n, "path": path})
-        last_path = path
+        batch = cleaned.where(F.col("batch_no") == b.batch_no).select(*COLUMNS)
+        snapshot = spark.read.parquet(last_path) if last_path else None
+        if kind == "scd1":
+            nxt = batch if snapshot is None else scd1_upsert(snapshot, batch, [KEY], validate=False)
+        else:
+            nxt = (scd2_init(batch, b.batch_date) if snapshot is None
+                   else scd2_merge(snapshot, batch, [KEY], ATTRS, b.batch_date, validate=False))
+            nxt = nxt.select(*COLUMNS, "version", "effective_date", "end_date", "is_current")
+        last_path = write_table(nxt, f"{root}/snapshot={b.batch_no}")
+        _write_state(spark, root, {"batch_no": b.batch_no, "path": last_path})
+        last_no = b.batch_no
     return spark.read.parquet(last_path)
 
 
-def _checked_first(batch: DataFrame) -> DataFrame:
-    """The first batch, rejected like any other when a key is on two different rows."""
-    return scd1_upsert(batch.limit(0), batch, [KEY])
+def batch_log(spark: SparkSession, root: str) -> DataFrame:
+    """What ``apply_batches`` did: per batch, whether it applied, why not, and
+    the rows of the snapshot after it."""
+    rows = []
+    for d in _read_state(spark, root):
+        size = spark.read.parquet(d["path"]).count() if d.get("path") else 0
+        rows.append((int(d["batch_no"]), "rejected" not in d, d.get("rejected"), size))
+    return spark.createDataFrame(rows, "batch_no int, applied boolean, reason string, rows_after long")
 
 
 def _state_dir(root: str) -> str:
@@ -213,12 +215,16 @@ def dimension_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.crossJoin(after)
 
 
-def scd1_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd1_replay(_updates(spark, data_dir))
+def scd1_upsert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the weekly batches in order, a new snapshot folder per batch, and
+    return the last snapshot (equal to ``scd1_replay``)."""
+    return apply_batches(spark, _updates(spark, data_dir), root or new_output_dir(spark, "scd1_snapshots"), "scd1")
 
 
-def scd2_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd2_replay(_updates(spark, data_dir))
+def scd2_merge_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the weekly batches in order to the history, a new folder per batch,
+    and return the last history (equal to ``scd2_replay``)."""
+    return apply_batches(spark, _updates(spark, data_dir), root or new_output_dir(spark, "scd2_snapshots"), "scd2")
 
 
 def scd2_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,8 +243,8 @@ def merge_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_customer_batches(spark: SparkSession, data_dir: str, kind: str = "scd1",
                            root: str | None = None) -> DataFrame:
-    """Apply the weekly batches one at a time, a snapshot folder per batch;
-    the final snapshot equals the one-plan replay."""
-    return apply_batches(spark, _updates(spark, data_dir), root or new_output_dir(spark, f"{kind}_snapshots"),
-                         kind)
-
+    """Apply the weekly batches one at a time (a snapshot folder per batch) and
+    return the load log: per batch, applied or not, why not, and rows after."""
+    out = root or new_output_dir(spark, f"{kind}_snapshots")
+    apply_batches(spark, _updates(spark, data_dir), out, kind)
+    return batch_log(spark, out)
