@@ -15,7 +15,6 @@ result in a single plan and back the current, as-of and summary views.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from ..context import new_output_dir
 from ..operators.columns import fill_blanks
 from ..operators.changes import scd1_upsert, scd2_as_of, scd2_init, scd2_merge
 from ..operators.relational import keep_latest
+from ..sources.files import is_complete, subfolders
 from ..sources.tables import read_table, write_table
 
 UPDATES = "customer_updates"
@@ -132,21 +132,25 @@ def apply_batches(spark: SparkSession, updates: DataFrame, root: str, kind: str
 
     Which batches apply (and each batch's date) is decided once, up front,
     from a table of one row per batch; each applied batch is then one merge
-    and one write.  Progress is kept in ``root/_state`` files; a restart
-    resumes after the last batch handled.  Rejected batches are recorded and
-    skipped.  Returns the last snapshot."""
-    cleaned = clean_batches(updates)
+    and one write.  The finished snapshot folders are the progress record
+    (a rejected batch leaves a ``rejected=<n>`` folder with the reason), so a
+    restart resumes after the last batch handled.  Returns the last snapshot."""
+    # Clean every batch once, stored by batch number: each step below reads
+    # only its own batch's folder.
+    cleaned = spark.read.parquet(write_table(clean_batches(updates), f"{root}/_batches", partition_by=["batch_no"]))
     plan = batch_status(cleaned, check_dates=kind == "scd2").orderBy("batch_no").collect()
-    done = _read_state(spark, root)
-    last_no = done[-1]["batch_no"] if done else None
-    last_path = done[-1]["path"] if done else None
+    done = _progress(spark, root)
+    last_no = done[-1][0] if done else None
+    snapshots = [path for _, kind, path in done if kind == "snapshot"]
+    last_path = snapshots[-1] if snapshots else None
     for b in plan:
         if last_no is not None and b.batch_no <= last_no:
             continue
         if not b.applied:
             reason = (f"{b.duplicate_keys} keys on two different rows" if b.duplicate_keys
                       else "not later than an applied batch")
-            _write_state(spark, root, {"batch_no": b.batch_no, "path": last_path, "rejected": reason})
+            spark.createDataFrame([(reason,)], "value string").coalesce(1).write.mode("overwrite").text(
+                f"{root}/rejected={b.batch_no:06d}")
             last_no = b.batch_no
             continue
         batch = cleaned.where(F.col("batch_no") == b.batch_no).select(*COLUMNS)
@@ -157,8 +161,7 @@ def apply_batches(spark: SparkSession, updates: DataFrame, root: str, kind: str
             nxt = (scd2_init(batch, b.batch_date) if snapshot is None
                    else scd2_merge(snapshot, batch, [KEY], ATTRS, b.batch_date, validate=False))
             nxt = nxt.select(*COLUMNS, "version", "effective_date", "end_date", "is_current")
-        last_path = write_table(nxt, f"{root}/snapshot={b.batch_no}")
-        _write_state(spark, root, {"batch_no": b.batch_no, "path": last_path})
+        last_path = write_table(nxt, f"{root}/snapshot={b.batch_no:06d}")
         last_no = b.batch_no
     return spark.read.parquet(last_path)
 
@@ -167,31 +170,28 @@ def batch_log(spark: SparkSession, root: str) -> DataFrame:
     """What ``apply_batches`` did: per batch, whether it applied, why not, and
     the rows of the snapshot after it."""
     rows = []
-    for d in _read_state(spark, root):
-        size = spark.read.parquet(d["path"]).count() if d.get("path") else 0
-        rows.append((int(d["batch_no"]), "rejected" not in d, d.get("rejected"), size))
+    last_path = None
+    for n, kind, path in _progress(spark, root):
+        if kind == "snapshot":
+            last_path = path
+            rows.append((n, True, None, spark.read.parquet(path).count()))
+        else:
+            reason = spark.read.text(path).first()[0]
+            rows.append((n, False, reason, spark.read.parquet(last_path).count() if last_path else 0))
     return spark.createDataFrame(rows, "batch_no int, applied boolean, reason string, rows_after long")
 
 
-def _state_dir(root: str) -> str:
-    return f"{root}/_state"
-
-
-def _read_state(spark: SparkSession, root: str) -> list[dict]:
-    try:
-        rows = spark.read.text(_state_dir(root)).collect()
-    except Exception:
-        return []
-    states = [json.loads(r[0]) for r in rows]
-    return sorted(states, key=lambda d: d["batch_no"])
-
-
-def _write_state(spark: SparkSession, root: str, state: dict) -> None:
-    df = spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1)
-    df.write.mode("append").text(_state_dir(root))
-
+def _progress(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
+    """Handled batches in order: (batch number, 'snapshot' or 'rejected', folder).
+    A snapshot counts only once its write finished."""
+    out = []
+    for name in subfolders(spark, root):
+        kind, _, n = name.partition("=")
+        path = f"{root}/{name}"
+        if kind in ("snapshot", "rejected") and n.isdigit() and is_complete(spark, path):
+            out.append((int(n), kind, path))
+    return sorted(out)
 
-# --- jobs over a data folder ----------------------------------------------------------
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, UPDATES)

@@ -98,3 +98,25 @@ def copy_dataset_job(spark: SparkSession, data_dir: str, name: str = "retail_lin
     """Copy one raw table to a new folder and report the counts."""
     dst = f"{out_dir or new_output_dir(spark, 'copy')}/{name}"
     return copy_dataset(spark, table_path(data_dir, name), dst, table_name=name)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the folders directly under ``path`` starting with ``prefix``, sorted
+    (none when ``path`` does not exist).  A metadata listing, no data read."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    p, fs = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return fs.exists(p)

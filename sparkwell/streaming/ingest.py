@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..sources.files import is_complete, subfolders
 from ..sources.tables import write_table
 
 APPOINTMENT_COLUMNS = ("appointment_id", "patient_id", "doctor_id", "doctor_name", "department", "appointment_date",
@@ -150,33 +151,19 @@ def no_show_counts_stream(spark: SparkSession, landing: str, state: str, checkpo
 
 
 def _versions(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    return sorted(f"{folder}/{n}" for n in names if n.startswith("v="))
+    return [f"{folder}/{n}" for n in subfolders(spark, folder, "v=")]
 
 
 def _latest_snapshot(spark: SparkSession, state: str, before: int, kind: str = "latest") -> str | None:
     """Newest complete snapshot of an earlier micro-batch (a replayed batch never reads its own output)."""
     v = [p for p in _versions(spark, f"{state}/{kind}")
-         if int(p.rsplit("v=", 1)[1]) < before and _complete(spark, p)]
+         if int(p.rsplit("v=", 1)[1]) < before and is_complete(spark, p)]
     return v[-1] if v else None
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(conf).exists(p)
-
-
 def current_counts(spark: SparkSession, state: str) -> DataFrame:
     """Department counts after the last processed micro-batch."""
-    v = [p for p in _versions(spark, f"{state}/counts") if _complete(spark, p)]
+    v = [p for p in _versions(spark, f"{state}/counts") if is_complete(spark, p)]
     if not v:
         raise FileNotFoundError(f"no counts under {state}")
     return spark.read.parquet(v[-1])

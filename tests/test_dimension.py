@@ -71,3 +71,26 @@ def test_scd_rules_on_small_rows(spark):
 def test_first_load_report(spark, sf001):
     r = dimension.dimension_load_report(spark, sf001).collect()[0]
     assert r.rows_after == 525 and r.rows_before == r.rows_after + r.copies_before and r.copies_after == 0
+
+
+def test_batch_runner_rejects_conflicting_batch_and_resumes(spark, out_dir):
+    # Made-up customer batches for the test: batch 1 holds key B on two different rows.
+    schema = SCHEMA + ", batch_no int, batch_date date"
+    d0, d1, d2 = dt.date(2023, 1, 2), dt.date(2023, 1, 9), dt.date(2023, 1, 16)
+    rows = [("A", "Ann", "Consumer", "US", "X", "S", "01", "E", 0, d0),
+            ("B", "Bob", None, "US", "", "S", "", "W", 0, d0),
+            ("B", "Bob", "VIP", "US", "Y", "S", "02", "W", 1, d1),
+            ("B", "Bob", "Corporate", "US", "Y", "S", "02", "W", 1, d1),
+            ("C", "Cy", "Consumer", "US", "Z", "S", "03", "S", 2, d2),
+            ("C", "Cy", "Consumer", "US", "Z", "S", "03", "S", 2, d2)]
+    updates = spark.createDataFrame(rows, schema)
+    root = f"{out_dir}/batches"
+    dimension.apply_batches(spark, updates.where("batch_no <= 1"), root, "scd1")
+    final = dimension.apply_batches(spark, updates, root, "scd1")
+    got = {r.customer_id: (r.segment, r.city, r.postal_code) for r in final.collect()}
+    assert got == {"A": ("Consumer", "X", "01"), "B": ("Consumer", "Unknown", "00000"), "C": ("Consumer", "Z", "03")}
+    log = {r.batch_no: r for r in dimension.batch_log(spark, root).collect()}
+    assert [log[n].applied for n in (0, 1, 2)] == [True, False, True]
+    assert log[1].reason == "1 keys on two different rows" and log[2].rows_after == 3
+    ok, msg = rows_equal(final.collect(), dimension.scd1_replay(updates).collect())
+    assert ok, msg
