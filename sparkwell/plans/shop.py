@@ -27,6 +27,8 @@ CUSTOMERS, PRODUCTS, ORDERS, ITEMS = "shop_customers", "shop_products", "shop_or
 SHOP_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ITEMS)
 SHOP_AS_OF = dt.date(2025, 1, 1)
 ORDER_STATUSES = ("completed", "shipped", "pending", "cancelled", "returned")
+# The raw shop feeds guarantee that products, orders and items sharing an id are copies.
+SHOP_COPIES_SHARE_IDS = True
 
 
 @dataclass(frozen=True)
@@ -55,27 +57,38 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return df.withColumn("segment", F.coalesce(F.col("segment"), F.lit("Regular"))).drop(POSITION)
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def _first_per_id(raw: DataFrame, key: str, copies_share_ids: bool) -> DataFrame:
+    """First stored row per id.  When the feed guarantees that rows sharing an
+    id are exact copies, any copy is the first, and a hash aggregation (no
+    ordering, no position column) replaces the ordered one."""
+    if copies_share_ids:
+        return raw.drop(POSITION).dropDuplicates([key])
+    return keep_first(raw, [key])
+
+
+def clean_products(raw: DataFrame, copies_share_ids: bool = False) -> DataFrame:
     """First row per id; trimmed, capitalised category; keep prices that are numbers above 0."""
-    df = keep_first(raw, ["product_id"])
+    df = _first_per_id(raw, "product_id", copies_share_ids)
     df = df.withColumn("category", clean_name(F.col("category")))
     df = df.withColumn("price", parse_decimal(strip_ws(F.col("price")), 12, 2))
     return df.where(F.col("price") > 0).drop(POSITION)
 
 
-def clean_orders(raw: DataFrame, customers: DataFrame, as_of: dt.date = SHOP_AS_OF) -> DataFrame:
+def clean_orders(raw: DataFrame, customers: DataFrame, as_of: dt.date = SHOP_AS_OF,
+                 copies_share_ids: bool = False) -> DataFrame:
     """First row per id; real ``yyyy-MM-dd`` dates up to ``as_of``; a known, non-NULL customer."""
-    df = keep_first(raw, ["order_id"])
+    df = _first_per_id(raw, "order_id", copies_share_ids)
     df = df.withColumn("order_date", parse_iso_date(F.col("order_date")))
     df = df.where(F.col("order_date").isNotNull() & (F.col("order_date") <= F.lit(as_of))
                   & F.col("customer_id").isNotNull())
     return semi_join(df.drop(POSITION), customers, "customer_id")
 
 
-def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame,
+                      copies_share_ids: bool = False) -> DataFrame:
     """First row per id; positive quantity and unit price; quantity truncated
     toward zero (0.5 becomes 0 and stays); both parents must exist."""
-    df = keep_first(raw, ["order_item_id"])
+    df = _first_per_id(raw, "order_item_id", copies_share_ids)
     q = parse_number(F.col("quantity"))
     df = df.where(q.isNotNull() & (q > 0)
                   & F.col("unit_price").isNotNull() & (F.col("unit_price") > 0))
@@ -84,20 +97,25 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame) ->
     return semi_join(df, products, "product_id")
 
 
-def clean_star(raw: Star, as_of: dt.date = SHOP_AS_OF) -> Star:
-    """The cleaned star as lazy plans (parents feed the children's key checks)."""
+def clean_star(raw: Star, as_of: dt.date = SHOP_AS_OF, copies_share_ids: bool = False) -> Star:
+    """The cleaned star as lazy plans (parents feed the children's key checks).
+
+    ``copies_share_ids`` states that in products, orders and items rows
+    sharing an id are exact copies (customers may re-send an id with other
+    values, so they always keep the first stored row)."""
     customers = clean_customers(raw.customers)
-    products = clean_products(raw.products)
-    orders = clean_orders(raw.orders, customers, as_of)
-    items = clean_order_items(raw.items, orders, products)
+    products = clean_products(raw.products, copies_share_ids)
+    orders = clean_orders(raw.orders, customers, as_of, copies_share_ids)
+    items = clean_order_items(raw.items, orders, products, copies_share_ids)
     return Star(customers, products, orders, items)
 
 
 def cleaned_star(spark: SparkSession, data_dir: str, as_of: dt.date = SHOP_AS_OF) -> Star:
-    return clean_star(raw_star(spark, data_dir), as_of)
+    return clean_star(raw_star(spark, data_dir), as_of, SHOP_COPIES_SHARE_IDS)
 
 
-def write_clean_star(spark: SparkSession, raw: Star, out_dir: str, as_of: dt.date = SHOP_AS_OF) -> Star:
+def write_clean_star(spark: SparkSession, raw: Star, out_dir: str, as_of: dt.date = SHOP_AS_OF,
+                     copies_share_ids: bool = SHOP_COPIES_SHARE_IDS) -> Star:
     """Clean and write parents first, then clean children against the written
     parents: each table is computed once and the lineage is cut per table."""
     def put(df: DataFrame, name: str) -> DataFrame:
@@ -106,10 +124,10 @@ def write_clean_star(spark: SparkSession, raw: Star, out_dir: str, as_of: dt.dat
     # Customers and products do not depend on each other: write them at the same time.
     with ThreadPoolExecutor(max_workers=2) as pool:
         c = pool.submit(put, clean_customers(raw.customers), "customers")
-        p = pool.submit(put, clean_products(raw.products), "products")
+        p = pool.submit(put, clean_products(raw.products, copies_share_ids), "products")
         customers, products = c.result(), p.result()
-    orders = put(clean_orders(raw.orders, customers, as_of), "orders")
-    items = put(clean_order_items(raw.items, orders, products), "order_items")
+    orders = put(clean_orders(raw.orders, customers, as_of, copies_share_ids), "orders")
+    items = put(clean_order_items(raw.items, orders, products, copies_share_ids), "order_items")
     return Star(customers, products, orders, items)
 
 

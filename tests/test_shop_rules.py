@@ -93,3 +93,14 @@ def test_named_report_dispatch(star):
         commerce.commerce_report(star, "nope")
     with pytest.raises(ValueError):
         commerce.commerce_report(star, "revenue", limit=0)
+
+
+def test_first_stored_row_wins_when_ids_are_not_copies(spark, tmp_path):
+    # Made-up products: id 10 sent twice with different prices.
+    path = str(tmp_path / "shop_products.parquet")
+    spark.createDataFrame([(10, "Lamp", "books", "5.00"), (10, "Lamp", "books", "7.00")],
+                          "product_id long, product_name string, category string, price string") \
+        .coalesce(1).write.parquet(path)
+    from sparkwell.sources.tables import with_position
+    raw = with_position(spark.read.parquet(path))
+    assert [str(r.price) for r in shop.clean_products(raw, copies_share_ids=False).collect()] == ["5.00"]
