@@ -43,5 +43,7 @@ def out_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """Small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(data_root(), "..", "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
