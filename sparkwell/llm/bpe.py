@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwell.llm.texts import text_function
+from sparkwell.llm.texts import array_function, text_function
 from sparkwell.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,7 +30,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 NO_PAIR = np.int64(2**62)
 TREE_CELLS = 2**19
-REMEMBERED_PARTS = 500_000
+REMEMBERED_PARTS = 300_000
 
 
 class Vocabulary:
@@ -48,20 +48,25 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.size = size
+        self.known: dict[str, bytes] = {}
+
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of tokens that joins to a token, as one number, and that token's rank."""
+        ranks, size = self.ranks, self.size
         pairs = sorted(
             (ranks[token[:cut]] * size + ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         )
-        self.pairs = np.array([p for p, _ in pairs] + [NO_PAIR], np.int64)
-        self.pair_ranks = np.array([r for _, r in pairs] + [NO_PAIR], np.int64)
-        self.known: dict[str, bytes] = {}
+        return np.array([p for p, _ in pairs] + [NO_PAIR]), np.array([r for _, r in pairs] + [NO_PAIR])
 
     def pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs, ranks = self.pairs
         pair = left * self.size + right
-        at = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[at] == pair, self.pair_ranks[at], NO_PAIR)
+        at = np.searchsorted(pairs, pair)
+        return np.where(pairs[at] == pair, ranks[at], NO_PAIR)
 
     def encode(self, texts: list[str]) -> pa.Array:
         """Token ids of each text."""
@@ -198,12 +203,7 @@ def encoder(ranks: Broadcast):
 
 def decoder(ranks: Broadcast):
     """Column function: array<int> of token ids to the bytes they stand for; no ids give no bytes."""
-
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        return vocabulary(ranks.value).decode(ids)
-
-    return decode
+    return array_function(lambda: vocabulary(ranks.value).decode, "binary", pa.binary())
 
 
 def with_token_digests(docs: DataFrame, ranks: Broadcast, text: str = "text") -> DataFrame:

@@ -7,26 +7,32 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-TEXTS_AT_ONCE = 256
+ROWS_AT_ONCE = 256
 
 
-def text_function(setup: Callable[[], Callable[[list[str]], pa.Array]], returns: str, arrow_type: pa.DataType):
-    """A column function of a string column; NULL counts as the empty text.
+def array_function(setup: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, arrow_type: pa.DataType):
+    """A column function that turns at most ``ROWS_AT_ONCE`` values at a time.
 
-    ``setup`` runs once per task and returns a function from a list of texts
-    to an Arrow array of ``arrow_type``, which ``returns`` names in Spark's
-    words.  Only ``TEXTS_AT_ONCE`` texts are held as Python strings at a time;
-    the frame's other columns never leave the JVM.
+    ``setup`` runs once per task and returns a function from an Arrow array to
+    one of the same length and of ``arrow_type``, which ``returns`` names in
+    Spark's words.  The frame's other columns never leave the JVM.
     """
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = setup()
         for batch in batches:
-            parts = [pa.array([], arrow_type)]
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = [text or "" for text in batch.slice(start, TEXTS_AT_ONCE).to_pylist()]
-                parts.append(convert(texts).cast(arrow_type))
-            yield pa.concat_arrays(parts)
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                yield convert(batch.slice(start, ROWS_AT_ONCE)).cast(arrow_type)
 
     return apply
+
+
+def text_function(setup: Callable[[], Callable[[list[str]], pa.Array]], returns: str, arrow_type: pa.DataType):
+    """The same for a function from a list of texts; NULL counts as the empty text."""
+
+    def on_arrays() -> Callable[[pa.Array], pa.Array]:
+        convert = setup()
+        return lambda texts: convert([text or "" for text in texts.to_pylist()])
+
+    return array_function(on_arrays, returns, arrow_type)
