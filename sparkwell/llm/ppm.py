@@ -38,6 +38,7 @@ TEXTS_AT_ONCE = 128
 SYMBOLS = 256
 #: Grams held by a block's counter before it adds up equal ones.
 MOST_GRAMS = 2_000_000
+PACKED_ROWS = 500_000
 
 
 def grams(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -183,8 +184,54 @@ def log_probabilities(gram: np.ndarray, count: np.ndarray, short: ShortContexts)
     return score
 
 
+PACKED = "block int, packed binary"
+
+
+def pack_blocks(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Each table's rows of a block as one compressed value, so that less is moved."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for table in tables:
+        order = [(name, "ascending") for name in ("block", "gram") if name in table.column_names]
+        table = table.sort_by(order)
+        blocks = table["block"].to_numpy()
+        borders = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for start, end in zip(borders, borders[1:]):
+            sink = pa.BufferOutputStream()
+            part = table.slice(start, end - start).drop_columns("block").combine_chunks()
+            with pa.ipc.new_stream(sink, part.schema, options=options) as out:
+                out.write_table(part)
+            columns = [pa.array([blocks[start]], pa.int32()), pa.array([sink.getvalue().to_pybytes()])]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "packed"])
+
+
+def _each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return pack_blocks(pa.Table.from_batches([batch]) for batch in batches if len(batch))
+
+
+def _some_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack many batches together: their rows come in no order of blocks."""
+
+    def gathered():
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) > PACKED_ROWS:
+                yield pa.Table.from_batches(held)
+                held = []
+        if sum(map(len, held)):
+            yield pa.Table.from_batches(held)
+
+    return pack_blocks(gathered())
+
+
+def _unpack(packed: pa.Table) -> Iterator[pa.Table]:
+    for value in packed["packed"]:
+        yield pa.ipc.open_stream(value.as_buffer()).read_all()
+
+
 def score_block(docs: pa.Table, known: pa.Table) -> pa.Table:
     """Scores of a block's texts from the figures of its grams and words; a last row counts words first seen here."""
+    known = pa.concat_tables(_unpack(known))
     is_gram = pc.is_valid(known["gram"])
     trie, lexicon = known.filter(is_gram), known.filter(pc.invert(is_gram))
     code, value = trie["gram"].to_numpy(), trie["value"].to_numpy()
@@ -192,7 +239,7 @@ def score_block(docs: pa.Table, known: pa.Table) -> pa.Table:
     code, value = code[order], value[order].astype(np.float64)
     counts = dict(zip(lexicon["word"].to_pylist(), lexicon["count"].to_pylist()))
     rows: dict[str, list] = {name: [] for name in SCORES.names}
-    for part, raw in _chunks(docs):
+    for part, raw in (chunk for table in _unpack(docs) for chunk in _chunks(table)):
         codes, starts = grams(raw)
         rows["score"] += np.add.reduceat(value[np.searchsorted(code, codes)], starts).tolist()
         rows["doc_id"] += part["doc_id"].to_pylist()
@@ -272,8 +319,9 @@ def ppm_scores(docs: DataFrame, learn: Column, block: Column) -> DataFrame:
                        F.lit(None).cast("bigint").alias("count"), F.lit(None).cast("boolean").alias("new"))
 
     types = "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, log_counts double, score double, new_words bigint"
-    known = lexicon.unionByName(trie).groupBy("block")
-    scored = dealt.groupBy("block").cogroup(known).applyInArrow(score_block, types).checkpoint()
+    known = lexicon.unionByName(trie).mapInArrow(_some_batches, PACKED)
+    texts = dealt.mapInArrow(_each_batch, PACKED)
+    scored = texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score_block, types).checkpoint()
     vocabulary = scored.agg(F.sum("new_words")).first()[0] or 0
     unit = F.log10(F.lit(float(train_tokens + vocabulary + 1)))
     return scored.where("n_tokens is not null").select(
