@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwell.llm.texts import text_function
+from sparkwell.llm.texts import restore, shrink, text_function
 from sparkwell.sources.tables import read_table
 
 K = 9
@@ -137,12 +137,16 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, whose second half is the next document's start."""
     make = fingerprint_function()
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next_row(docs.withColumn("print", make("text")), "doc_id", ["text", "print"])
+    packed = docs.select("doc_id", make("text").alias("print"), shrink()("text").alias("packed"))
+    paired = with_next_row(packed, "doc_id", ["packed", "print"]).select(
+        "doc_id", "print", F.col("following.print").alias("next_print"),
+        restore()("packed").alias("text"), restore()("following.packed").alias("next_text"),
+    )
     half = F.floor(F.length("text") / 2).cast("int")
     kept = F.substring("text", F.lit(1), F.length("text") - half)
     edited = paired.select(
-        "doc_id", F.length("text").cast("bigint").alias("n_chars"), "print", F.col("following.print").alias("next_print"),
-        F.concat(kept, F.substring("following.text", F.lit(1), half)).alias("edited"),
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"), "print", "next_print",
+        F.concat(kept, F.substring("next_text", F.lit(1), half)).alias("edited"),
     ).withColumn("edited_print", make("edited"))
 
     def digits(entries: str) -> Column:

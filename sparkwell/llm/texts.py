@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import functions as F
 
 ROWS_AT_ONCE = 256
@@ -36,3 +37,23 @@ def text_function(setup: Callable[[], Callable[[list[str]], pa.Array]], returns:
         return lambda texts: convert([text or "" for text in texts.to_pylist()])
 
     return array_function(on_arrays, returns, arrow_type)
+
+
+def shrink():
+    """Column function: text to compressed bytes, for texts that are about to be shuffled."""
+
+    def setup():
+        compress = zstandard.ZstdCompressor(level=3).compress
+        return lambda texts: pa.array([compress(text.encode()) for text in texts], pa.binary())
+
+    return text_function(setup, "binary", pa.binary())
+
+
+def restore():
+    """Column function: what ``shrink`` made back to text; NULL stays."""
+
+    def setup():
+        inflate = zstandard.ZstdDecompressor().decompress
+        return lambda packed: pa.array([raw if raw is None else inflate(raw).decode() for raw in packed.to_pylist()], pa.string())
+
+    return array_function(setup, "string", pa.string())
