@@ -2,9 +2,9 @@
 
 A streaming parser turns a page into lines, one per block element, each with
 its text and the number of tags around it.  Article text has many characters
-per tag; menus and link lists have few.  The ratios are smoothed along the page
-with a Gaussian and cut at a threshold, and every region of neighbouring lines
-that reaches it is kept whole, short paragraphs included.  Elements that are
+per tag; menus and link lists have few.  The ratios are smoothed along each region
+of neighbouring lines with a Gaussian and cut at a threshold; a region that
+reaches it is kept whole, short paragraphs included.  Elements that are
 never article text (menus, forms, scripts, adverts, comments) split regions and
 are left out; where a page marks its article, regions outside it are too.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +108,7 @@ class _Lines(HTMLParser):
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
-    """Gaussian smoothing along the page; beyond its ends the ratio is zero."""
+    """Gaussian smoothing along a region; beyond its ends the ratio is zero."""
     reach = max(1, round(3 * sigma))
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
     return np.convolve(np.pad(ratios, reach), weights / weights.sum(), mode="valid")
@@ -125,9 +126,11 @@ def main_text(html: str) -> str:
     if any(article for *_, article in lines):
         keep = {region for _, _, region, article in lines if article}
     else:
-        ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _, _ in lines]))
-        threshold = min(ratios.std(), ratios.max())
-        keep = {region for (_, _, region, _), ratio in zip(lines, ratios) if ratio >= threshold}
+        regions = {region: list(own) for region, own in groupby(lines, key=lambda line: line[2])}
+        ratios = {region: smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in own])) for region, own in regions.items()}
+        every = np.concatenate(list(ratios.values()))
+        threshold = min(every.std(), every.max())
+        keep = {region for region, own in ratios.items() if own.max() >= threshold}
     return "\n\n".join(text for text, _, region, _ in lines if region in keep)
 
 
