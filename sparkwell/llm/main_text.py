@@ -68,8 +68,7 @@ class _Lines(HTMLParser):
             self.end_line()
         elif tag == "br":
             self.text.append(" ")
-        while tag in ENDS_BEFORE.get(self.open[-1][0], ()):
-            self.open.pop()
+        self._end_open(tag)
         if tag in VOID:
             return
         _, out, article = self.open[-1]
@@ -82,6 +81,17 @@ class _Lines(HTMLParser):
             self.region += 1
         self.open.append((tag, out or drop, inside))
 
+    def _end_open(self, tag) -> None:
+        """Close elements that ``tag`` ends without an end tag, with all that is open in them."""
+        at = len(self.open) - 1
+        while at:
+            name = self.open[at][0]
+            if tag in ENDS_BEFORE.get(name, ()):
+                del self.open[at:]
+            elif name in BLOCKS:
+                break
+            at -= 1
+
     @staticmethod
     def _marked(tag, attrs) -> bool:
         if tag in ("html", "body", "article", "main"):

@@ -208,6 +208,7 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text(page) == "Head & line\n\nOne two\n\nBe.\n\nLast words"
     plain = f"<div><a>One</a><a>Two</a></div><nav>x</nav><div><p>{words(1, 80)}</p><p>Short.</p></div><nav>y</nav><div><a>Z</a></div>"
     assert main_text.main_text(plain) == f"{words(1, 80)}\n\nShort."
+    assert main_text.main_text('<article><p class="notice"><b>Out<p>In</article>') == "In"
     assert main_text.main_text("") == main_text.main_text("<p>") == main_text.main_text("<script>x") == ""
 
 
