@@ -24,6 +24,11 @@ def round_half_up(c: Column | str, places: int = 2) -> Column:
     return F.round(_as_col(c), places).cast("double")
 
 
+def widened(c: Column | str) -> Column:
+    """An integer or DECIMAL with room for 38 digits, so products of sums over large tables don't overflow."""
+    return _as_col(c) + F.lit(0).cast("decimal(38,0)")
+
+
 def half_up_ratio(num: Column | str, den: Column | str, places: int = 2,
                   times: int = 1) -> Column:
     """``times * num / den`` rounded half-up to ``places``, as a double.
@@ -32,8 +37,8 @@ def half_up_ratio(num: Column | str, den: Column | str, places: int = 2,
     sign * ((2*s*times*|num| + |den|) div (2*|den|)) / s.  NULL when the
     denominator is NULL or 0.
     """
-    n = _as_col(num)
-    d = _as_col(den)
+    n = widened(num)
+    d = widened(den)
     scale = (10 ** places) * times
     a = F.abs(n) * F.lit(2 * scale) + F.abs(d)
     b = F.abs(d) * F.lit(2)

@@ -59,8 +59,10 @@ def table_history(log: DataFrame) -> DataFrame:
 
 def audit_sla_check(log: DataFrame, cutoff: str = "06:00:00") -> DataFrame:
     """Did each load end by the daily cutoff (UTC) of the day it started?"""
-    day = F.to_date(F.col("pipeline_start_time"))
-    cutoff_at = F.to_timestamp(F.concat_ws(" ", F.date_format(day, "yyyy-MM-dd"), F.lit(cutoff)))
+    hours, minutes, seconds = map(int, cutoff.split(":"))
+    started = F.unix_seconds("pipeline_start_time")
+    # Seconds since the epoch count UTC days whatever the session's time zone.
+    cutoff_at = F.timestamp_seconds(started - F.pmod(started, F.lit(86400)) + hours * 3600 + minutes * 60 + seconds)
     met = F.coalesce(F.col("pipeline_end_time") <= F.col("cutoff_at"), F.lit(False))
     return (distinct_log(log).select("audit_id", "source_name", "layer", "pipeline_end_time",
                                      cutoff_at.alias("cutoff_at"))

@@ -272,7 +272,7 @@ def _sort_keys(names: list[str]) -> list[Column]:
     return [F.col(n[1:]).desc() if n.startswith("-") else F.col(n).asc() for n in names]
 
 
-def commerce_report(star: Star, name: str, limit: int | None = 20) -> DataFrame:
+def commerce_report(star: Star, name: str, limit: int | None = None) -> DataFrame:
     """One of the ten named reports, sorted, with an optional positive row limit."""
     if name not in REPORTS:
         raise ValueError(f"unknown report {name!r}; choose one of {sorted(REPORTS)}")
@@ -310,7 +310,7 @@ rfm_scores_job = _job(rfm_scores)
 
 
 def commerce_report_job(spark: SparkSession, data_dir: str, name: str = "revenue",
-                        limit: int | None = 20) -> DataFrame:
+                        limit: int | None = None) -> DataFrame:
     """A named shop report over the cleaned star of ``data_dir``."""
     return commerce_report(cleaned_star(spark, data_dir), name, limit)
 

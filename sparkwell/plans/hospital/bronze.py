@@ -27,8 +27,6 @@ from .feeds import SOURCE_SYSTEM, Feed
 BRONZE_SYSTEM_COLUMNS = ("_record_hash", "_raw_row_number", "_is_duplicate", "_ingestion_timestamp",
                          "_source_file_name", "_batch_id", "_layer", "_ingestion_date", "_pipeline_version",
                          "_source_system")
-# Files per feed above which the per-file offsets are joined without broadcasting.
-MAX_BROADCAST_FILES = 100_000
 MESSAGE_LIMIT = 500
 
 
@@ -54,24 +52,23 @@ def scan_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
         "_row", F.col("_mid") - F.col("_first")).drop("_mid", "_first")
 
 
-def source_row_numbers(df: DataFrame, n_files: int) -> DataFrame:
+def source_row_numbers(df: DataFrame) -> DataFrame:
     """Add ``_raw_row_number`` from ``_file``, ``_block`` and ``_row`` (see module notes)."""
     counts = df.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_file", "_block", F.coalesce(F.sum("_n").over(
         Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    if n_files <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     return (df.join(offsets, ["_file", "_block"])
             .withColumn("_raw_row_number", (F.col("_offset") + F.col("_row") + 1).cast("long"))
             .drop("_offset"))
 
 
-def bronze_frame(raw: DataFrame, source_cols: list[str], run: RunContext, n_files: int = 1) -> DataFrame:
+def bronze_frame(raw: DataFrame, source_cols: list[str], run: RunContext) -> DataFrame:
     """Bronze rows for a scanned feed (``scan_feed``)."""
     hashed = raw.withColumn("_record_hash", record_hash(raw, source_cols))
-    numbered = source_row_numbers(hashed, n_files)
-    copies = hashed.groupBy("_record_hash").agg(F.count(F.lit(1)).alias("_copies"))
-    flagged = numbered.join(copies, "_record_hash").withColumn("_is_duplicate", F.col("_copies") > 1)
+    numbered = source_row_numbers(hashed)
+    # Few hashes repeat, so only those are joined back.
+    copies = hashed.groupBy("_record_hash").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    flagged = numbered.join(copies, "_record_hash", "left").withColumn("_is_duplicate", F.col("_copies").isNotNull())
     lineage = {
         "_ingestion_timestamp": F.lit(run.started_at).cast("timestamp"),
         "_source_file_name": F.element_at(F.split(F.col("_file"), "/"), -1),
@@ -101,8 +98,7 @@ def ingest_feed(spark: SparkSession, f: Feed, data_dir: str, root: str, run: Run
         path = table_path(data_dir, f.name) if fmt == "parquet" else f"{data_dir.rstrip('/')}/{f.name}.csv"
         raw = scan_feed(spark, path, fmt)
         source_cols = [c for c in raw.columns if not c.startswith("_")]
-        n_files = len(raw.inputFiles())
-        bronze = bronze_frame(raw, source_cols, run, n_files)
+        bronze = bronze_frame(raw, source_cols, run)
         seen = Observation(f"bronze_{f.name}")
         observed = bronze.observe(seen, F.count(F.lit(1)).alias("rows"),
                                   F.count_if("_is_duplicate").alias("dups"))

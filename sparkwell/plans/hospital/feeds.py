@@ -12,39 +12,26 @@ from ...sources.tables import table_path
 
 @dataclass(frozen=True)
 class Feed:
-    source_id: str
+    """A daily extract: its key, the fewest rows of a complete load, and whether it is loaded."""
+
     name: str
     primary_key: str
     min_rows: int
-    owner: str
-    classification: str
-    schema_version: str
-    depends_on: tuple[str, ...] = ()
     active: bool = True
 
 
-# The five daily extracts: key, minimum row count for a complete load, owner,
-# data class, expected schema version and the feeds each one depends on.
 FEEDS = (
-    Feed("SRC_001", "patient_master", "patient_id", 100, "EHR Team", "PHI", "v1.2"),
-    Feed("SRC_002", "appointments", "appointment_id", 200, "PMS Team", "PHI", "v1.1", ("SRC_001",)),
-    Feed("SRC_003", "billing_claims", "claim_id", 200, "Billing Systems Team", "PII", "v1.0",
-         ("SRC_001", "SRC_002")),
-    Feed("SRC_004", "lab_results", "lab_id", 100, "LIS Team", "PHI", "v1.0", ("SRC_001",)),
-    Feed("SRC_005", "medications", "med_id", 100, "Pharmacy Team", "PHI", "v1.0", ("SRC_001",)),
+    Feed("patient_master", "patient_id", 100),
+    Feed("appointments", "appointment_id", 200),
+    Feed("billing_claims", "claim_id", 200),
+    Feed("lab_results", "lab_id", 100),
+    Feed("medications", "med_id", 100),
 )
 FEED_NAMES = tuple(f.name for f in FEEDS)
 MAX_NULL_PCT = 0.05
 SLA_CUTOFF = "06:00:00"
 SOURCE_SYSTEM = "hospital_ops"
 
-REGISTRY_SCHEMA = (
-    "source_id string, source_name string, file_path string, file_format string, target_table string, "
-    "primary_key string, active_flag string, load_type string, last_load_timestamp timestamp, "
-    "expected_schema_version string, source_system_owner string, data_classification string, "
-    "row_count_threshold int, max_null_pct double, notification_email string, retry_count int, "
-    "quarantine_path string, partition_column string, sla_cutoff_time string, dependency_source_ids string")
-
 
 def feed(name: str) -> Feed:
     for f in FEEDS:
@@ -53,22 +40,17 @@ def feed(name: str) -> Feed:
     raise KeyError(name)
 
 
-def source_registry(spark: SparkSession, data_dir: str, root: str = "", feeds=FEEDS) -> DataFrame:
+def source_registry(spark: SparkSession, data_dir: str, feeds=FEEDS) -> DataFrame:
     """The registry as a table, one row per feed, with its landing path under ``data_dir``."""
-    rows = [(f.source_id, f.name, table_path(data_dir, f.name), "parquet", f"bronze.{f.name}",
-             f.primary_key, "Y" if f.active else "N", "FULL", None, f.schema_version, f.owner,
-             f.classification, f.min_rows, MAX_NULL_PCT, None, 3,
-             f"{root}/silver/{f.name}/_dq_passed=false" if root else None, "_ingestion_date", "06:00 AM UTC",
-             ",".join(f.depends_on) or None) for f in feeds]
-    return spark.createDataFrame(rows, REGISTRY_SCHEMA)
+    rows = [(f.name, table_path(data_dir, f.name), f"bronze.{f.name}", f.primary_key, f.min_rows, f.active) for f in feeds]
+    return spark.createDataFrame(
+        rows, "source_name string, file_path string, target_table string, primary_key string, min_rows int, active boolean")
 
 
 def active_sources(registry: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Active feeds and the Bronze table each loads; with a file listing, whether
     the landing file is there and its size."""
-    act = registry.where(F.col("active_flag") == "Y").select(
-        "source_id", "source_name", "file_path", "file_format", "target_table", "primary_key",
-        "load_type", "row_count_threshold", "sla_cutoff_time", "dependency_source_ids")
+    act = registry.where("active").drop("active")
     if files is None:
         return act
     sizes = files.groupBy("table_path").agg(F.count(F.lit(1)).alias("files"),

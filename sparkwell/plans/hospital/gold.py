@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ...context import RunContext
-from ...functions.numbers import half_up_ratio, pct
+from ...functions.numbers import half_up_ratio, pct, widened
 from ...functions.rules import threshold_status, within_status
 from ...operators.ranking import previous_in_key
 
@@ -82,7 +82,7 @@ def kpi_summary(appts: DataFrame, bills: DataFrame, meds: DataFrame, stay_per: s
         "acc": pct("accurate", "bills"),
         "appr": pct("approved", "bills"),
         # units / (inv_sum / inv_n) = units * inv_n / inv_sum
-        "turn": half_up_ratio(F.col("units") * F.col("inv_n"), "inv_sum"),
+        "turn": half_up_ratio(widened("units") * F.col("inv_n"), "inv_sum"),
         "cost": half_up_ratio(F.col("charges") + F.col("drug_cost"), "patients"),
         "readmit": pct("readmits", "discharges"),
     }

@@ -70,8 +70,9 @@ def clean_products(raw: DataFrame, copies_share_ids: bool = False) -> DataFrame:
     """First row per id; trimmed, capitalised category; keep prices that are numbers above 0."""
     df = _first_per_id(raw, "product_id", copies_share_ids)
     df = df.withColumn("category", clean_name(F.col("category")))
-    df = df.withColumn("price", parse_decimal(strip_ws(F.col("price")), 12, 2))
-    return df.where(F.col("price") > 0).drop(POSITION)
+    # Compare before rounding: a price of 0.004 is above 0.
+    df = df.where(parse_decimal(strip_ws(F.col("price")), 38, 18) > 0)
+    return df.withColumn("price", parse_decimal(strip_ws(F.col("price")), 12, 2)).drop(POSITION)
 
 
 def clean_orders(raw: DataFrame, customers: DataFrame, as_of: dt.date = SHOP_AS_OF,
@@ -245,8 +246,9 @@ def price_tiers(spark: SparkSession, data_dir: str, lo: float = 50, hi: float =
     Premium (unparseable prices included).
     """
     p = read_table(spark, data_dir, PRODUCTS).dropDuplicates()
-    price = parse_decimal(strip_ws(F.col("price")), 12, 2)
-    return p.select("product_id", price.alias("price"), three_tiers(price, lo, hi).alias("tier"))
+    text = strip_ws(F.col("price"))
+    tier = three_tiers(parse_decimal(text, 38, 18), lo, hi)
+    return p.select("product_id", parse_decimal(text, 12, 2).alias("price"), tier.alias("tier"))
 
 
 def completed_orders_lines(spark: SparkSession, data_dir: str, factor: str = "1.18") -> DataFrame:
@@ -346,17 +348,12 @@ def apply_order_batch(products: DataFrame, orders: DataFrame, items: DataFrame,
             items.unionByName(new_items.select(*items.columns)), violations)
 
 
-# Defaults for missing listing fields: discount 0, texts 'Not Available', videos 'No Video'.
-LISTING_DEFAULTS = {"discount": 0, "what_customers_said": "Not Available", "seller_name": "Not Available",
-                    "seller_information": "Not Available", "variations": "Not Available", "videos": "No Video"}
-
-
-def clean_listings(listings: DataFrame, defaults: dict | None = None, price_col: str = "final_price",
+def clean_listings(listings: DataFrame, defaults: dict, price_col: str = "final_price",
                    count_col: str = "ratings_count") -> DataFrame:
-    """Fill missing fields, parse the price text (quotes, rupee sign and commas
+    """Fill missing fields with ``defaults`` (by column), parse the price text (quotes, rupee sign and commas
     removed; junk becomes NULL), drop repeated rows and add
     ``total_amount = price x ratings count`` rounded to 2 places."""
-    fill = {k: v for k, v in (defaults or LISTING_DEFAULTS).items() if k in listings.columns}
+    fill = {k: v for k, v in defaults.items() if k in listings.columns}
     df = listings.na.fill(fill) if fill else listings
     df = df.withColumn(price_col, clean_currency(F.col(price_col).cast("string")))
     df = df.dropDuplicates()

@@ -33,8 +33,12 @@ APPOINTMENT_COLUMNS = ("appointment_id", "patient_id", "doctor_id", "doctor_name
                        "patient_satisfaction_score", "admit_date", "discharge_date", "extracted_at")
 
 
+ANY_AGE = "36500d"
+
+
 def _stream(spark: SparkSession, landing: str, schema: StructType, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.format("parquet").schema(schema)
+    # By default the file source skips files stamped over a week before the newest it has seen.
+    reader = spark.readStream.format("parquet").schema(schema).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(landing)

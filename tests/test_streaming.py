@@ -1,4 +1,6 @@
 import datetime as dt
+import os
+import pathlib
 
 from sparkwell.streaming import ingest
 
@@ -48,3 +50,17 @@ def test_incremental_ingest_loads_each_file_once(spark, out_dir):
     assert sorted(r.appointment_id for r in ingest.read_bronze(spark, bronze).collect()) == ["A1", "A1", "A2"]
     loads = spark.read.parquet(f"{bronze}/_loads").collect()
     assert sum(r.rows_written for r in loads) == 3
+
+
+def test_files_with_old_time_stamps_are_loaded(spark, out_dir):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    landing, bronze, ck = f"{out_dir}/landing", f"{out_dir}/bronze", f"{out_dir}/ck"
+    _land(spark, landing, [_row("A1", "ER", "Completed", 1)])
+    ingest.incremental_ingest(spark, landing, bronze, ck, schema)
+    seen = set(pathlib.Path(landing).glob("*.parquet"))
+    _land(spark, landing, [_row("A2", "ER", "Completed", 2)])
+    for file in set(pathlib.Path(landing).glob("*.parquet")) - seen:
+        old = file.stat().st_mtime - 10 * 86400
+        os.utime(file, (old, old))
+    ingest.incremental_ingest(spark, landing, bronze, ck, schema)
+    assert {r.appointment_id for r in ingest.read_bronze(spark, bronze).collect()} == {"A1", "A2"}

@@ -4,7 +4,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sparkwell.plans import commerce, shop, store
+from sparkwell.functions.numbers import half_up_ratio, widened
+from sparkwell.plans import audit, commerce, shop, store
 from sparkwell.plans.hospital import feeds
 from sparkwell.sources import files
 
@@ -15,23 +16,43 @@ def test_clean_listings_parses_fills_and_dedups(spark):
             ("Lamp", "₹ 499 ", 3, 5.0, "Acme"), ("Junk", "free", 2, None, None)]
     df = spark.createDataFrame(rows, "title string, final_price string, ratings_count long, discount double, "
                                      "seller_name string")
-    out = {r.title: r for r in shop.clean_listings(df).collect()}
+    out = {r.title: r for r in shop.clean_listings(df, {"discount": 0, "seller_name": "unknown"}).collect()}
     assert len(out) == 3
     assert out["Kettle"].final_price == Decimal("1299.00") and float(out["Kettle"].total_amount) == 12990.0
-    assert out["Kettle"].seller_name == "Not Available" and out["Kettle"].discount == 0.0
+    assert out["Kettle"].seller_name == "unknown" and out["Kettle"].discount == 0.0
     assert out["Junk"].final_price is None and out["Junk"].total_amount is None
 
 
 def test_store_revenue_with_and_without_age_filter(spark):
-    # Made-up store transactions for the test.
-    rows = [("S1", 10.0, 10.0, 30), ("S1", 10.0, 10.0, 30), ("S1", None, None, None), ("S1", 5.0, 5.0, 12),
-            ("S2", 7.0, 7.0, 40)]
+    # Made-up store transactions for the test; the price differs from the amount paid.
+    rows = [("S1", 12.0, 10.0, 30), ("S1", 12.0, 10.0, 30), ("S1", 9.0, None, None), ("S1", 6.0, 5.0, 12),
+            ("S2", 8.0, 7.0, 40)]
     tx = spark.createDataFrame(rows, "store_id string, price double, sale_amount double, age int")
-    plain = {r.store_id: r.total_revenue for r in store.store_revenue(tx).collect()}
-    assert plain == {"S1": 15.0, "S2": 7.0}
-    adults = {r.store_id: (r.num_transactions, r.total_revenue, r.avg_sale_amount)
-              for r in store.store_revenue(tx, min_age=18).collect()}
-    assert adults == {"S1": (2, 10.0, 5.0), "S2": (1, 7.0, 7.0)}
+    assert {tuple(r) for r in store.store_revenue(tx).collect()} == {("S1", 15.0), ("S2", 7.0)}
+    assert {tuple(r) for r in store.store_revenue(tx, adults_only=True).collect()} == {("S1", 10.0), ("S2", 7.0)}
+
+
+def test_ratio_of_large_sums_does_not_overflow(spark):
+    row = spark.range(1).select(half_up_ratio(widened(F.lit(3 * 10**15)) * F.lit(10**9), F.lit(Decimal(10**20))))
+    assert row.first()[0] == 30000.0
+
+
+def test_product_prices_are_compared_before_rounding(spark):
+    rows = spark.createDataFrame([(1, "0.004", "Toys", 1), (2, "0", "Toys", 2), (3, "-0.001", "Toys", 3)],
+                                 "product_id long, price string, category string, _pos int")
+    assert [r.product_id for r in shop.clean_products(rows).collect()] == [1]
+
+
+def test_load_cutoff_is_utc_in_any_session_time_zone(spark):
+    log = spark.sql("""SELECT 'a' audit_id, 's' source_name, 'bronze' layer, timestamp_seconds(1704067200) pipeline_start_time,
+                       timestamp_seconds(1704088800) pipeline_end_time""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = audit.audit_sla_check(log).select(F.unix_seconds("cutoff_at"), "met_cutoff").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == (1704067200 + 6 * 3600, True)
 
 
 @pytest.fixture
