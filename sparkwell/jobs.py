@@ -11,8 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audit, commerce, dimension, shop, store
-from .plans.hospital import reports, run
+from .plans import audit, commerce, dimension, shop, shop_run, store
+from .plans.hospital import care, reports, run
 from .sources import files
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,6 +28,8 @@ def catalogue() -> dict[str, Job]:
         "completed_orders_etl": shop.completed_orders_etl,
         "export_complete_rows": shop.export_complete_rows,
         "commerce_report": commerce.commerce_report_job,
+        "shop_daily_run": shop_run.shop_daily_run,
+        "sql_report": shop_run.sql_report,
         "normalize_star": store.normalize_star_report,
         "clean_customer_dimension": dimension.clean_customer_dimension,
         "dimension_load_report": dimension.dimension_load_report,
@@ -41,7 +43,7 @@ def catalogue() -> dict[str, Job]:
         "no_show_by_department": run.no_show_by_department_job,
         "stay_by_department": run.stay_by_department_job,
     }
-    for module in (commerce, store, dimension, audit, reports, run):
+    for module in (commerce, shop, store, dimension, audit, reports, care, run):
         for name in dir(module):
             if name.endswith("_job") and not name.startswith("_") and name[:-4] not in jobs:
                 jobs[name[:-4]] = getattr(module, name)

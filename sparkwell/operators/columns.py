@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
+def normalized_names(columns: Sequence[str]) -> list[str]:
     """Strip, lower-case and turn spaces and hyphens into '_' (``Sub-Category`` ->
     ``sub_category``).  Raises when two columns would get the same name."""
-    names = [re.sub(r"[ \-]+", "_", c.strip().lower()) for c in df.columns]
+    names = [re.sub(r"[ \-]+", "_", c.strip().lower()) for c in columns]
     seen: dict[str, str] = {}
-    for old, new in zip(df.columns, names):
+    for old, new in zip(columns, names):
         if new in seen:
             raise ValueError(f"columns {seen[new]!r} and {old!r} both become {new!r}")
         seen[new] = old
-    return df.toDF(*names)
+    return names
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    return df.toDF(*normalized_names(df.columns))
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str], lenient: bool = True) -> DataFrame:

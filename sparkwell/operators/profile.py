@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ranking import global_row_number
+from .ranking import running_sum_global
 
 
 def profile_shape(df: DataFrame) -> DataFrame:
@@ -44,25 +44,30 @@ def grouped_exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequen
     """Exact quantiles of ``value`` per ``group`` (non-NULL values, linear
     interpolation between closest ranks): one row per group, ``q0, q1, ...``.
 
-    All groups are numbered by one distributed sort on (group, value); only
-    the rows at the two ranks around each requested quantile are joined back,
-    so no group is gathered in one task however large it is."""
+    Rows are counted per value first, so a value that fills most of a group is
+    one row from then on.  Running totals over the distinct values tell which
+    ranks each value holds, and the two around a quantile give the result."""
     vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    numbered = global_row_number(vals, [F.col("g").asc_nulls_first(), F.col("v").asc()], out="rn")
-    per_g = numbered.groupBy("g").agg(F.min("rn").alias("first"), F.count(F.lit(1)).alias("n"))
-    asked = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
-    pos = (F.col("n") - 1) * F.col("a.p")
-    targets = per_g.select("g", "first", "n", F.explode(asked).alias("a")).select(
-        "g", F.col("a.qi").alias("qi"), (F.col("first") + F.floor(pos)).alias("lo"),
-        (F.col("first") + F.ceil(pos)).alias("hi"), (pos - F.floor(pos)).alias("frac"))
-    wanted = targets.withColumn("rn", F.explode(F.array_distinct(F.array("lo", "hi"))))
-    picks = numbered.select("rn", "v").join(wanted, "rn")
-    per_q = picks.groupBy("g", "qi", "frac").agg(
-        F.max(F.when(F.col("rn") == F.col("lo"), F.col("v"))).alias("vlo"),
-        F.max(F.when(F.col("rn") == F.col("hi"), F.col("v"))).alias("vhi"))
-    q = F.col("vlo") + (F.col("vhi") - F.col("vlo")) * F.col("frac")
-    return per_q.groupBy("g").agg(*[F.max(F.when(F.col("qi") == i, q)).alias(f"q{i}")
-                                    for i in range(len(probs))]).withColumnRenamed("g", group)
+    counts = vals.groupBy("g", "v").agg(F.count(F.lit(1)).alias("rows"))
+    totals = running_sum_global(counts, [F.col("g").asc_nulls_first(), F.col("v").asc()], "rows", out="end")
+    groups = totals.groupBy(F.col("g").alias("of")).agg(F.min(F.col("end") - F.col("rows")).alias("first"),
+                                                        F.sum("rows").alias("n"))
+    held = totals.join(groups, totals["g"].eqNullSafe(groups["of"]))
+
+    def value_at(rank: Column) -> Column:
+        """The value of the row with this rank in its group, counted from 0."""
+        rank = F.col("first") + rank
+        return F.max(F.when((rank >= F.col("end") - F.col("rows")) & (rank < F.col("end")), F.col("v")))
+
+    picked = held.groupBy("g", "n").agg(*[
+        value_at(side((F.col("n") - 1) * F.lit(float(p)))).alias(f"{name}{i}")
+        for i, p in enumerate(probs) for name, side in (("low", F.floor), ("high", F.ceil))])
+
+    def between(i: int, p: float) -> Column:
+        at = (F.col("n") - 1) * F.lit(float(p))
+        return F.col(f"low{i}") + (F.col(f"high{i}") - F.col(f"low{i}")) * (at - F.floor(at))
+
+    return picked.select(F.col("g").alias(group), *[between(i, p).alias(f"q{i}") for i, p in enumerate(probs)])
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:

@@ -41,6 +41,14 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
                         for c in df.columns])
 
 
+def latest_values(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
+    """One row per key with each column's value on the row of the greatest ``order``.
+
+    Where several rows share it, a column takes its greatest non-NULL value among them."""
+    return df.groupBy(key).agg(*[F.max(F.struct(F.col(order).alias("at"), F.col(c).alias("value")))["value"].alias(c)
+                                 for c in columns])
+
+
 def mark_exists(df: DataFrame, parent: DataFrame, on: str, out: str,
                 parent_key: str | None = None) -> DataFrame:
     """Add boolean ``out``: the row's key is among the parent's keys.

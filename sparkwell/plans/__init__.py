@@ -19,7 +19,8 @@ def expected_sql(name: str) -> str:
 
 # Queries whose SQL reads common table expressions kept in another file.
 _PARTS = {"hospital_daily_run": "silver_counts", "quarantine_split": "silver_counts",
-          "scd2_current": "scd2_history", "scd2_as_of": "scd2_history"}
+          "scd2_current": "scd2_history", "scd2_as_of": "scd2_history",
+          "sales_with_customer_history": "scd2_history"}
 
 
 def _with_parts(name: str, body: str) -> str:

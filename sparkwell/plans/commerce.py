@@ -240,6 +240,42 @@ def rfm_scores(star: Star, tiles: int = 4, scoring: str = "best_high") -> DataFr
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_total_score"))
 
 
+def sold_lines(star: Star) -> DataFrame:
+    """Lines of counted orders with at least one whole unit, with their order's date."""
+    orders = counted_orders(star).select("order_id", "order_date")
+    return star.items.where(F.col("quantity") >= 1).join(orders, "order_id").select(
+        "order_id", "product_id", "quantity", "order_date")
+
+
+def product_last_sale(star: Star, as_of: dt.date = SHOP_AS_OF) -> DataFrame:
+    """Units sold, last sale and days since then for every product, sold or not."""
+    sales = sold_lines(star).groupBy("product_id").agg(F.sum("quantity").cast("long").alias("units_sold"),
+                                                       F.max("order_date").alias("last_sold"))
+    return star.products.join(sales, "product_id", "left").select(
+        "product_id", "product_name", "category", F.coalesce("units_sold", F.lit(0)).cast("long").alias("units_sold"),
+        "last_sold", F.datediff(F.lit(as_of), "last_sold").alias("days_since_sale"))
+
+
+def frequently_bought_together(star: Star) -> DataFrame:
+    """Pairs of products that share an order, with confidence both ways and lift.
+
+    The work grows with the number of pairs within orders.  The baskets are saved once, as three steps read them."""
+    baskets = sold_lines(star).select("order_id", "product_id").distinct().checkpoint()
+    a, b = (baskets.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together"))
+    holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(holding.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"n_{side}")),
+                           f"product_{side}")
+    orders = baskets.agg(F.count_distinct("order_id").alias("orders"))
+    together = F.col("orders_together")
+    return pairs.crossJoin(orders).select(
+        "product_a", "product_b", "orders_together", (together / F.col("n_a")).alias("confidence_a_to_b"),
+        (together / F.col("n_b")).alias("confidence_b_to_a"),
+        (together.cast("double") * F.col("orders") / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
 REPORTS = {
     "revenue": revenue_by_customer,
     "revenue_by_category": revenue_by_category,
@@ -307,6 +343,11 @@ cohort_retention_job = _job(cohort_retention)
 churn_status_job = _job(churn_status)
 customer_segments_job = _job(customer_segments)
 rfm_scores_job = _job(rfm_scores)
+frequently_bought_together_job = _job(frequently_bought_together)
+
+
+def product_last_sale_job(spark: SparkSession, data_dir: str, as_of: dt.date = SHOP_AS_OF) -> DataFrame:
+    return product_last_sale(cleaned_star(spark, data_dir, as_of), as_of)
 
 
 def commerce_report_job(spark: SparkSession, data_dir: str, name: str = "revenue",
@@ -330,5 +371,5 @@ SQL_CHECKED_REPORTS = (
     "revenue_by_customer", "revenue_by_category", "revenue_by_month", "top_products_by_quantity",
     "top_products_by_revenue", "aov_by_segment", "customer_ltv_rank", "monthly_revenue_trend",
     "monthly_growth", "customer_running_spend", "cohort_sizes", "cohort_retention", "churn_status",
-    "customer_segments", "rfm_scores",
+    "customer_segments", "rfm_scores", "product_last_sale", "frequently_bought_together",
 )

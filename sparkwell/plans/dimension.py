@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..context import new_output_dir
 from ..operators.columns import fill_blanks
 from ..operators.changes import scd1_upsert, scd2_as_of, scd2_init, scd2_merge
+from ..operators.profile import profile_duplicates
 from ..operators.relational import keep_latest
 from ..sources.files import is_complete, subfolders
 from ..sources.tables import read_table, write_table
@@ -40,14 +41,15 @@ def clean_batches(updates: DataFrame) -> DataFrame:
     return filled.select(*COLUMNS, "batch_no", "batch_date").dropDuplicates()
 
 
-def batch_status(cleaned: DataFrame, check_dates: bool = False) -> DataFrame:
+def batch_status(cleaned: DataFrame, check_dates: bool = False, after: dt.date | None = None) -> DataFrame:
     """One row per batch: its date, duplicate keys and whether it is applied.
 
     A batch holding a key on two different cleaned rows is rejected; with
     ``check_dates`` so is a batch dated on or before an earlier applied batch.
     (A batch rejected for its date is never later than the running maximum,
     so the maximum over earlier batches without duplicates is the maximum
-    over earlier applied batches.)  One row per batch: windows here are small."""
+    over earlier applied batches.)  ``after`` is the date of the last batch
+    applied before those given.  One row per batch: windows here are small."""
     per_key = cleaned.groupBy("batch_no", KEY).agg(F.count(F.lit(1)).alias("n"))
     dups = per_key.groupBy("batch_no").agg(
         F.count_if(F.col("n") > 1).cast("long").alias("duplicate_keys"))
@@ -57,6 +59,7 @@ def batch_status(cleaned: DataFrame, check_dates: bool = False) -> DataFrame:
     if check_dates:
         prior = F.max(F.when(ok, F.col("batch_date"))).over(
             Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1))
+        prior = F.greatest(prior, F.lit(after).cast("date"))
         ok = ok & (prior.isNull() | (F.col("batch_date") > prior))
     return b.withColumn("applied", ok)
 
@@ -134,24 +137,28 @@ def apply_batches(spark: SparkSession, updates: DataFrame, root: str, kind: str
     from a table of one row per batch; each applied batch is then one merge
     and one write.  The finished snapshot folders are the progress record
     (a rejected batch leaves a ``rejected=<n>`` folder with the reason), so a
-    restart resumes after the last batch handled.  Returns the last snapshot."""
-    # Clean every batch once, stored by batch number: each step below reads
-    # only its own batch's folder.
-    cleaned = spark.read.parquet(write_table(clean_batches(updates), f"{root}/_batches", partition_by=["batch_no"]))
-    plan = batch_status(cleaned, check_dates=kind == "scd2").orderBy("batch_no").collect()
+    restart resumes after the last batch handled and cleans only later ones.
+    Returns the last snapshot."""
     done = _progress(spark, root)
-    last_no = done[-1][0] if done else None
-    snapshots = [path for _, kind, path in done if kind == "snapshot"]
-    last_path = snapshots[-1] if snapshots else None
+    snapshots = [(no, path) for no, state, path in done if state == "snapshot"]
+    last_applied, last_path = snapshots[-1] if snapshots else (None, None)
+    last_date = None
+    if done:
+        if snapshots and kind == "scd2":
+            # Applied batches have rising dates, so the last one's is the latest.
+            last_date = updates.where(F.col("batch_no") == last_applied).agg(F.max("batch_date")).first()[0]
+        updates = updates.where(F.col("batch_no") > done[-1][0])
+    # Clean each new batch once, stored by batch number: each step below reads
+    # only its own batch's folder.
+    cleaned = spark.read.schema(f"{', '.join(f'{c} string' for c in COLUMNS)}, batch_date date, batch_no int").parquet(
+        write_table(clean_batches(updates), f"{root}/_batches", partition_by=["batch_no"]))
+    plan = batch_status(cleaned, check_dates=kind == "scd2", after=last_date).orderBy("batch_no").collect()
     for b in plan:
-        if last_no is not None and b.batch_no <= last_no:
-            continue
         if not b.applied:
             reason = (f"{b.duplicate_keys} keys on two different rows" if b.duplicate_keys
                       else "not later than an applied batch")
             spark.createDataFrame([(reason,)], "value string").coalesce(1).write.mode("overwrite").text(
                 f"{root}/rejected={b.batch_no:06d}")
-            last_no = b.batch_no
             continue
         batch = cleaned.where(F.col("batch_no") == b.batch_no).select(*COLUMNS)
         snapshot = spark.read.parquet(last_path) if last_path else None
@@ -162,7 +169,6 @@ def apply_batches(spark: SparkSession, updates: DataFrame, root: str, kind: str
                    else scd2_merge(snapshot, batch, [KEY], ATTRS, b.batch_date, validate=False))
             nxt = nxt.select(*COLUMNS, "version", "effective_date", "end_date", "is_current")
         last_path = write_table(nxt, f"{root}/snapshot={b.batch_no:06d}")
-        last_no = b.batch_no
     return spark.read.parquet(last_path)
 
 
@@ -204,14 +210,12 @@ def clean_customer_dimension(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def dimension_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and surplus copies of the first full load before and after cleaning."""
+    """Write the dimension and report rows and surplus copies of the first full load and of the written table."""
     raw = _updates(spark, data_dir).where(F.col("batch_no") == 0)
-    clean = clean_dimension(_updates(spark, data_dir))
-    # Distinct rows counted after dropDuplicates: NULLs compare equal there.
-    distinct = raw.dropDuplicates().agg(F.count(F.lit(1)).alias("_distinct"))
-    before = raw.agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(distinct).select(
-        "rows_before", (F.col("rows_before") - F.col("_distinct")).alias("copies_before"))
-    after = clean.agg(F.count(F.lit(1)).alias("rows_after"), F.lit(0).cast("long").alias("copies_after"))
+    before, after = (
+        profile_duplicates(table, UPDATES).select(F.col("total_rows").alias(f"rows_{when}"),
+                                                  F.col("surplus_rows").alias(f"copies_{when}"))
+        for when, table in (("before", raw), ("after", clean_customer_dimension(spark, data_dir))))
     return before.crossJoin(after)
 
 

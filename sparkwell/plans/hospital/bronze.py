@@ -18,10 +18,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ...context import RunContext
 from ...functions.hashing import record_hash
-from ...sources.tables import table_path, write_partitioned
+from ...sources.tables import read_csv, read_typed_csv, table_path, write_partitioned
 from .feeds import SOURCE_SYSTEM, Feed
 
 BRONZE_SYSTEM_COLUMNS = ("_record_hash", "_raw_row_number", "_is_duplicate", "_ingestion_timestamp",
@@ -30,21 +31,22 @@ BRONZE_SYSTEM_COLUMNS = ("_record_hash", "_raw_row_number", "_is_duplicate", "_i
 MESSAGE_LIMIT = 500
 
 
-def scan_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def scan_feed(spark: SparkSession, path: str, fmt: str = "parquet", columns: str | None = None) -> DataFrame:
     """Raw feed with each row's file (``_file``), a block of the file (``_block``)
     and the row's index inside that block (``_row``).
 
     Parquet gives the row index inside the file, so the block is the whole
     file.  CSV has no row index: blocks are the file splits (``file_block_start``)
-    and rows are counted in scan order inside each split; CSV columns stay text."""
+    and rows are counted in scan order inside each split.  CSV columns take the
+    types of ``columns`` (``name type, ...``) and stay text without them."""
     if fmt == "parquet":
         return (spark.read.parquet(path)
                 .withColumns({"_file": F.col("_metadata.file_path"), "_block": F.lit(0).cast("long"),
                               "_row": F.col("_metadata.row_index")}))
     if fmt != "csv":
         raise ValueError(f"unsupported feed format {fmt!r}")
-    raw = (spark.read.option("header", True).option("inferSchema", False).csv(path)
-           .withColumns({"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
+    scan = read_typed_csv(spark, path, StructType.fromDDL(columns)) if columns else read_csv(spark, path)
+    raw = (scan.withColumns({"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
                          "_mid": F.monotonically_increasing_id()}))
     # One row per file split: left to adaptive execution to broadcast or shuffle.
     first = raw.groupBy("_file", "_block").agg(F.min("_mid").alias("_first"))
@@ -96,7 +98,7 @@ def ingest_feed(spark: SparkSession, f: Feed, data_dir: str, root: str, run: Run
     target = f"{root}/bronze/{f.name}"
     try:
         path = table_path(data_dir, f.name) if fmt == "parquet" else f"{data_dir.rstrip('/')}/{f.name}.csv"
-        raw = scan_feed(spark, path, fmt)
+        raw = scan_feed(spark, path, fmt, f.columns)
         source_cols = [c for c in raw.columns if not c.startswith("_")]
         bronze = bronze_frame(raw, source_cols, run)
         seen = Observation(f"bronze_{f.name}")

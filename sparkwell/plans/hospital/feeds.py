@@ -12,20 +12,36 @@ from ...sources.tables import table_path
 
 @dataclass(frozen=True)
 class Feed:
-    """A daily extract: its key, the fewest rows of a complete load, and whether it is loaded."""
+    """A daily extract: its key, the fewest rows of a complete load, its column types (for CSV files, which
+    don't state them), and whether it is loaded."""
 
     name: str
     primary_key: str
     min_rows: int
+    columns: str
     active: bool = True
 
 
 FEEDS = (
-    Feed("patient_master", "patient_id", 100),
-    Feed("appointments", "appointment_id", 200),
-    Feed("billing_claims", "claim_id", 200),
-    Feed("lab_results", "lab_id", 100),
-    Feed("medications", "med_id", 100),
+    Feed("patient_master", "patient_id", 100,
+         "patient_id string, first_name string, last_name string, dob date, gender string, ssn string, phone string, "
+         "address string, city string, state string, zip string, insurance_provider string, insurance_id string, "
+         "blood_type string, chronic_conditions string, registration_date date"),
+    Feed("appointments", "appointment_id", 200,
+         "appointment_id string, patient_id string, doctor_id string, doctor_name string, department string, "
+         "appointment_date date, appointment_time string, duration_minutes int, status string, visit_type string, "
+         "patient_satisfaction_score int, admit_date date, discharge_date date, extracted_at timestamp"),
+    Feed("billing_claims", "claim_id", 200,
+         "claim_id string, patient_id string, appointment_id string, charge_code string, charge_amount decimal(12,2), "
+         "insurance_provider string, claim_status string, claim_amount decimal(12,2), payment_amount decimal(12,2), "
+         "billing_date date, payment_date date, department string"),
+    Feed("lab_results", "lab_id", 100,
+         "lab_id string, patient_id string, appointment_id string, test_name string, test_date date, "
+         "result_value double, unit string, reference_range string, abnormal_flag string, ordering_doctor string"),
+    Feed("medications", "med_id", 100,
+         "med_id string, patient_id string, drug_name string, ndc_code string, quantity_dispensed int, "
+         "unit_cost decimal(12,2), dispense_date date, inventory_on_hand int, reorder_level int, "
+         "pharmacy_location string"),
 )
 FEED_NAMES = tuple(f.name for f in FEEDS)
 MAX_NULL_PCT = 0.05

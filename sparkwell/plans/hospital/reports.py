@@ -22,7 +22,8 @@ def latest_versions(appts: DataFrame) -> DataFrame:
 
 def readmissions(appts: DataFrame, days: int = 30) -> DataFrame:
     """Inpatient discharges within ``days`` of the same patient's previous discharge."""
-    d = discharges_with_previous(latest_versions(appts))
+    needed = appts.select("appointment_id", "patient_id", "visit_type", "discharge_date", "extracted_at")
+    d = discharges_with_previous(latest_versions(needed))
     gap = F.datediff("discharge_date", "prev_discharge_date")
     return d.where(gap <= days).select("patient_id", "appointment_id", "discharge_date", "prev_discharge_date",
                                        gap.cast("int").alias("days_since_prev"))

@@ -4,9 +4,8 @@ Tables live under ``<root>/<layer>/<name>``; a rerun overwrites them (each
 step reads only the layer below, never the path it writes).  Every step
 appends one audit row to ``<root>/audit/audit_log``, all with the run's batch
 id.  A step whose input failed is not run and is logged as FAILED.  With
-``quarantine=True`` each Silver table is written partitioned by its flag:
-passed rows in ``silver/<feed>/_dq_passed=true``, quarantined rows in
-``silver/<feed>/_dq_passed=false``, and Gold reads only the passed folder.
+``quarantine=True`` rows that failed a rule go to ``quarantine/<feed>``
+instead of ``silver/<feed>``, so Gold sees only rows that passed.
 """
 
 from __future__ import annotations
@@ -60,21 +59,22 @@ def _fact(name: str, layer: str, started: dt.datetime, notebook: str, status: st
 
 
 def _silver_step(spark: SparkSession, name: str, build, root: str, quarantine: bool) -> dict:
-    """Write one Silver table (and its quarantine) with counts observed on the write."""
+    """Write one Silver table (and its quarantine) with counts observed on the writes."""
     started = _now()
     try:
         df, rows_read = build()
-        seen = Observation(f"silver_{name}")
-        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"),
-                              F.count_if(~F.col("_dq_passed")).alias("rejected"),
-                              F.avg("_dq_score").alias("score"))
-        # With quarantine the flag partitions the table: passed rows land in
-        # _dq_passed=true, failed rows in _dq_passed=false, in one write.
-        write_table(observed, f"{root}/silver/{name}", partition_by=["_dq_passed"] if quarantine else None)
-        m = seen.get
-        rows, rejected = int(m["rows"]), int(m["rejected"])
+        passed = F.col("_dq_passed")
+        tables = {"silver": df.where(passed), "quarantine": df.where(~passed)} if quarantine else {"silver": df}
+        rows, rejected, score = 0, 0, 0.0
+        for layer, part in tables.items():
+            seen = Observation(f"{layer}_{name}")
+            write_table(part.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(~passed).alias("rejected"),
+                                     F.sum("_dq_score").alias("score")), f"{root}/{layer}/{name}")
+            counts = seen.get
+            rows, rejected = rows + int(counts["rows"]), rejected + int(counts["rejected"])
+            score += counts["score"] or 0.0
         return _fact(name, "silver", started, f"silver_{name}", rows_read=rows_read, rows_written=rows,
-                     rows_rejected=rejected, dq_score=m["score"],
+                     rows_rejected=rejected, dq_score=score / rows if rows else None,
                      quarantined=rejected if quarantine else 0)
     except Exception as err:  # one failed step must not hide the others
         return _fact(name, "silver", started, f"silver_{name}", "FAILED",
@@ -129,7 +129,7 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | N
         "patient_master": lambda: silver.silver_patients(bronze("patient_master"), run, salt),
         # Patients on file are all Silver patients, quarantined ones included.
         "appointments": lambda: silver.silver_appointments(
-            bronze("appointments"), read_layer(spark, root, "silver", "patient_master"), run),
+            bronze("appointments"), validated_rows(spark, root, "patient_master", quarantine), run),
         "billing_claims": lambda: silver.silver_billing(bronze("billing_claims"), bronze("appointments"), run),
         "lab_results": lambda: silver.silver_labs(bronze("lab_results"), run),
         "medications": lambda: silver.silver_medications(bronze("medications"), run),
@@ -145,7 +145,7 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | N
         if layer == "silver":
             rows_read = inputs[0]["rows_written"]
             return _silver_step(spark, name, lambda: (builders[name](), rows_read), root, quarantine)
-        return _gold_step(spark, root, run, inputs, quarantine)
+        return _gold_step(spark, root, run, inputs)
 
     with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
         futures: dict = {}
@@ -159,26 +159,21 @@ def daily_run(spark: SparkSession, data_dir: str, root: str, run: RunContext | N
     return spark.read.parquet(f"{root}/audit/audit_log").where(F.col("batch_id") == run.batch_id)
 
 
-def read_silver(spark: SparkSession, root: str, name: str, passed_only: bool = False) -> DataFrame:
-    """A Silver table; ``passed_only`` keeps the rows that passed (partition pruning
-    when the table was written with quarantine)."""
-    df = read_layer(spark, root, "silver", name)
-    if passed_only:
-        # Partition values are read back as text.
-        df = df.withColumn("_dq_passed", F.col("_dq_passed").cast("boolean")).where(F.col("_dq_passed"))
-    return df
-
-
 def quarantined(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Rows of a feed held back by quarantine."""
-    df = read_layer(spark, root, "silver", name)
-    return df.withColumn("_dq_passed", F.col("_dq_passed").cast("boolean")).where(~F.col("_dq_passed"))
+    return read_layer(spark, root, "quarantine", name)
+
 
+def validated_rows(spark: SparkSession, root: str, name: str, quarantine: bool) -> DataFrame:
+    """All validated rows of a feed; ``quarantine`` states whether the run held failed ones back."""
+    rows = read_layer(spark, root, "silver", name)
+    return rows.unionByName(quarantined(spark, root, name)) if quarantine else rows
 
-def _gold_step(spark: SparkSession, root: str, run: RunContext, inputs: list[dict], quarantine: bool) -> dict:
+
+def _gold_step(spark: SparkSession, root: str, run: RunContext, inputs: list[dict]) -> dict:
     started = _now()
     try:
-        appts, bills, meds = (read_silver(spark, root, n, quarantine) for n in GOLD_INPUTS)
+        appts, bills, meds = (read_layer(spark, root, "silver", n) for n in GOLD_INPUTS)
         sources = ",".join(f"silver.{n}" for n in GOLD_INPUTS)
         kpis = write_table(gold.gold_lineage(gold.kpi_summary(appts, bills, meds), run, sources),
                            f"{root}/gold/kpi_summary")
@@ -244,9 +239,10 @@ silver_medications_job = _silver_job("medications")
 
 
 def _gold_job(table: str):
-    def job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    def job(spark: SparkSession, data_dir: str, root: str | None = None, fmt: str = "parquet") -> DataFrame:
         out = _fresh(spark, root)
-        daily_run(spark, data_dir, out, targets=[GOLD])
+        # Every feed lands and is validated, those that no KPI reads too.
+        daily_run(spark, data_dir, out, fmt=fmt, targets=ALL_STEPS if fmt == "csv" else [GOLD])
         df = spark.read.parquet(f"{out}/gold/{table}")
         return df.select(*[c for c in df.columns if c not in gold.GOLD_LINEAGE])
     job.__name__ = f"{table}_job"
@@ -265,9 +261,8 @@ def quarantine_split_job(spark: SparkSession, data_dir: str, root: str | None =
     daily_run(spark, data_dir, out, quarantine=True)
     result = None
     for f in FEEDS:
-        flag = F.col("_dq_passed").cast("boolean")
-        row = read_layer(spark, out, "silver", f.name).agg(
-            F.lit(f.name).alias("source_name"), F.count_if(flag).alias("passed_rows"),
-            F.count_if(~flag).alias("quarantined_rows"))
+        row = validated_rows(spark, out, f.name, quarantine=True).agg(
+            F.lit(f.name).alias("source_name"), F.count_if("_dq_passed").alias("passed_rows"),
+            F.count_if(~F.col("_dq_passed")).alias("quarantined_rows"))
         result = row if result is None else result.unionByName(row)
     return result

@@ -1,5 +1,6 @@
-WITH dept AS (SELECT appointment_id, max(department) AS appt_department FROM appointments
-              WHERE appointment_id IS NOT NULL GROUP BY 1),
+WITH last AS (SELECT *, max(extracted_at) OVER (PARTITION BY appointment_id) AS latest FROM appointments
+              WHERE appointment_id IS NOT NULL),
+dept AS (SELECT appointment_id, max(department) AS appt_department FROM last WHERE extracted_at = latest GROUP BY 1),
 q AS (
   SELECT b.*, d.appt_department,
     concat_ws(',',
@@ -17,5 +18,5 @@ SELECT claim_id, patient_id, appointment_id, charge_code, charge_amount, insuran
        claim_amount, payment_amount, billing_date, payment_date, department,
        reason = '' AND coalesce(claim_amount = charge_amount, true) AS is_billing_accurate,
        claim_status = 'Approved' AS is_claim_approved, appt_department,
-       reason AS _dq_failure_reason, CAST(present * 200 AS DOUBLE) / 1000 AS _dq_score, reason = '' AS _dq_passed
+       reason AS _dq_failure_reason, present / 4 AS _dq_score, reason = '' AS _dq_passed
 FROM q

@@ -12,7 +12,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..context import new_output_dir
@@ -20,7 +20,9 @@ from ..functions.dates import parse_iso_date
 from ..functions.numbers import parse_decimal, parse_number, truncate_to_int
 from ..functions.rules import three_tiers
 from ..functions.text import clean_currency, clean_name, strip_ws
-from ..operators.relational import count_where, keep_first, mark_exists, semi_join
+from ..operators.changes import update_where
+from ..operators.quality import apply_defaults
+from ..operators.relational import count_where, duplicate_keys, keep_first, mark_exists, semi_join
 from ..sources.tables import POSITION, read_positioned, read_table, write_csv, write_table
 
 CUSTOMERS, PRODUCTS, ORDERS, ITEMS = "shop_customers", "shop_products", "shop_orders", "shop_order_items"
@@ -183,10 +185,12 @@ def _rule_rows(table: str, agg_df: DataFrame) -> DataFrame:
         F.lit(table).alias("table_name"), "rule_name", F.col("violations").cast("long"))
 
 
-def _pk_violations(df: DataFrame, key: str) -> DataFrame:
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
-                       .cast("long").alias("pk"))
+def _row_rules(df: DataFrame, key: str, rules: dict[str, Column] | None = None) -> DataFrame:
+    """One row: rows of repeated ids (``pk``) and rows that break each rule, from one pass over the table."""
+    rules = rules or {}
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *[count_where(c).alias(r) for r, c in rules.items()])
+    total = {"pk": F.when(F.col("n") > 1, F.col("n")), **{r: F.col(r) for r in rules}}
+    return per_key.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(r) for r, c in total.items()])
 
 
 def _fk_violations(child: DataFrame, parent: DataFrame, key: str, rule: str) -> DataFrame:
@@ -205,26 +209,21 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_star(spark, data_dir, positioned=False)
     c, p, o, i = raw.customers, raw.products, raw.orders, raw.items
 
-    cust_nulls = c.agg(*[count_where(F.col(x).isNull()).alias(f"not_null_{x}")
-                         for x in ("name", "email", "signup_date", "segment")])
+    needed = {f"not_null_{x}": F.col(x).isNull() for x in ("name", "email", "signup_date", "segment")}
     email_owners = (c.where(F.col("email").isNotNull()).groupBy("email")
                     .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("customer_id").alias("ids")))
     unique_email = email_owners.agg(
         F.coalesce(F.sum(F.when(F.col("ids") > 1, F.col("n"))), F.lit(0)).cast("long").alias("unique_email"))
-    customers = (_pk_violations(c, "customer_id").crossJoin(cust_nulls).crossJoin(unique_email))
+    customers = _row_rules(c, "customer_id", needed).crossJoin(unique_email)
 
-    products = _pk_violations(p, "product_id")
+    products = _row_rules(p, "product_id")
 
-    orders = (_pk_violations(o, "order_id")
-              .crossJoin(o.agg(count_where(F.col("customer_id").isNull()).alias("not_null_customer_id")))
+    orders = (_row_rules(o, "order_id", {"not_null_customer_id": F.col("customer_id").isNull()})
               .crossJoin(_fk_violations(o, c, "customer_id", "fk_customer")))
 
-    item_rules = i.agg(
-        count_where(F.col("quantity").isNull()).alias("not_null_quantity"),
-        count_where(F.col("unit_price").isNull()).alias("not_null_unit_price"),
-        count_where(F.col("quantity") <= 0).alias("check_quantity_positive"),
-        count_where(F.col("unit_price") <= 0).alias("check_unit_price_positive"))
-    items = (_pk_violations(i, "order_item_id").crossJoin(item_rules)
+    item_rules = {"not_null_quantity": F.col("quantity").isNull(), "not_null_unit_price": F.col("unit_price").isNull(),
+                  "check_quantity_positive": F.col("quantity") <= 0, "check_unit_price_positive": F.col("unit_price") <= 0}
+    items = (_row_rules(i, "order_item_id", item_rules)
              .crossJoin(_fk_violations(i, o, "order_id", "fk_order"))
              .crossJoin(_fk_violations(i, p, "product_id", "fk_product")))
 
@@ -309,19 +308,25 @@ def apply_order_batch(products: DataFrame, orders: DataFrame, items: DataFrame,
     """Add orders and items and take the units from ``products.stock_qty``, all or nothing.
 
     Returns ``(products, orders, items, violations)``.  When any rule is
-    broken (unknown customer, repeated order or item id, unknown order or
-    product, quantity or price not above 0, stock below 0) the three tables
-    come back unchanged and ``violations`` lists every broken rule."""
+    broken (unknown customer, repeated order or item id, text that is no order
+    date, unknown order or product, quantity or price not above 0, stock below
+    0) the three tables come back unchanged and ``violations`` lists every
+    broken rule.  Rows sent twice without a difference count once."""
+    new_orders, new_items = new_orders.dropDuplicates(), new_items.dropDuplicates()
     v_orders = validated_append(orders, new_orders, customers)[1].where(~F.col("accepted")).select(
         F.lit("order").alias("entity"), F.col("order_id").cast("string").alias("entity_id"),
         F.col("reason").alias("rule"))
+    v_dates = new_orders.where(parse_iso_date(F.col("order_date")).isNull()).select(
+        F.lit("order").alias("entity"), F.col("order_id").cast("string").alias("entity_id"),
+        F.lit("bad_order_date").alias("rule"))
     batch_order_ids = new_orders.select("order_id").distinct()
     items_known = mark_exists(mark_exists(new_items, batch_order_ids, "order_id", "_order_ok"),
                               products, "product_id", "_product_ok")
-    items_known = mark_exists(items_known, items, "order_item_id", "_dup_item")
+    items_known = mark_exists(items_known, items, "order_item_id", "_stored_item")
+    items_known = mark_exists(items_known, duplicate_keys(new_items, ["order_item_id"]), "order_item_id", "_twice")
     item_rules = {
         "unknown_order": ~F.col("_order_ok"), "unknown_product": ~F.col("_product_ok"),
-        "duplicate_item_id": F.col("_dup_item"),
+        "duplicate_item_id": F.col("_stored_item") | F.col("_twice"),
         "quantity_not_positive": F.coalesce(F.col("quantity") <= 0, F.lit(True)),
         "unit_price_not_positive": F.coalesce(F.col("unit_price") <= 0, F.lit(True)),
     }
@@ -338,16 +343,49 @@ def apply_order_batch(products: DataFrame, orders: DataFrame, items: DataFrame,
         F.lit("product").alias("entity"), F.col("product_id").cast("string").alias("entity_id"),
         F.lit("stock_below_zero").alias("rule"))
     # Reliable checkpoint: the violations are decided once, then returned as found.
-    violations = v_orders.unionByName(v_items).unionByName(v_stock).checkpoint(eager=True)
+    violations = v_orders.unionByName(v_dates).unionByName(v_items).unionByName(v_stock).checkpoint(eager=True)
     if violations.limit(1).count() > 0:
         return products, orders, items, violations
     new_products = stock.withColumn("stock_qty", F.col("_left").cast(products.schema["stock_qty"].dataType)) \
         .select(*products.columns)
-    added = new_orders.dropDuplicates().withColumn("order_date", parse_iso_date(F.col("order_date")))
+    added = new_orders.withColumn("order_date", parse_iso_date(F.col("order_date")))
     return (new_products, orders.unionByName(added.select(*orders.columns)),
             items.unionByName(new_items.select(*items.columns)), violations)
 
 
+def write_order_batch(products: DataFrame, orders: DataFrame, items: DataFrame, customers: DataFrame,
+                      new_orders: DataFrame, new_items: DataFrame, out_dir: str) -> DataFrame:
+    """Apply a batch, write the tables that follow to ``out_dir`` (``products``, ``orders``, ``order_items``)
+    and return its violations.  A batch with violations isn't applied, and nothing is written."""
+    *tables, violations = apply_order_batch(products, orders, items, customers, new_orders, new_items)
+    if tables[1] is not orders:
+        for table, name in zip(tables, ("products", "orders", "order_items")):
+            write_table(table, f"{out_dir}/{name}")
+    return violations
+
+
+def erase_inactive_customers(customers: DataFrame, orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Blank name and email of customers who neither signed up nor ordered from ``start`` to ``end``, both included.
+
+    Any order counts, whatever its status; text that is no real date shows no activity.  ``erased`` marks the
+    rows blanked, so applying the rule to its own result changes nothing."""
+    def active(df: DataFrame, day: str) -> DataFrame:
+        return df.where(parse_iso_date(F.col(day)).between(F.lit(start), F.lit(end))).select("customer_id")
+
+    seen = active(orders, "order_date").unionByName(active(customers, "signup_date"))
+    marked = mark_exists(apply_defaults(customers, {"erased": False}), seen, "customer_id", "_active")
+    blank = F.lit(None).cast("string")
+    return update_where(marked, ~F.col("_active"), {"name": blank, "email": blank, "erased": F.lit(True)}).drop("_active")
+
+
+def erase_inactive_customers_job(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2024, 1, 1),
+                                 end: dt.date = SHOP_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the customer table that follows from the retention rule to a new folder and return it."""
+    raw = raw_star(spark, data_dir, positioned=False)
+    out = out_dir or new_output_dir(spark, "retained_customers")
+    return spark.read.parquet(write_table(erase_inactive_customers(raw.customers, raw.orders, start, end), out))
+
+
 def clean_listings(listings: DataFrame, defaults: dict, price_col: str = "final_price",
                    count_col: str = "ratings_count") -> DataFrame:
     """Fill missing fields with ``defaults`` (by column), parse the price text (quotes, rupee sign and commas

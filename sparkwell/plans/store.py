@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from ..context import new_output_dir
 from ..functions.dates import month_key, parse_mdy_date, year_range
@@ -18,9 +19,16 @@ from ..functions.rules import three_tiers
 from ..operators.profile import profile_describe
 from ..operators.ranking import bucketed_row_number, global_rank
 from ..operators.relational import count_where, duplicate_keys
-from ..sources.tables import read_table, write_table
+from ..sources.tables import read_table, read_typed_csv, write_table
+from .dimension import UPDATES, scd2_replay
 
 LEDGER = "retail_lines"
+#: Column types of the ledger's CSV form, where dates are month/day/year text.
+LEDGER_TYPES = (
+    "row_id bigint, order_id string, order_date string, ship_date string, ship_mode string, customer_id string, "
+    "customer_name string, segment string, country string, city string, state string, postal_code string, "
+    "region string, product_id string, category string, sub_category string, product_name string, "
+    "sales decimal(14,4), quantity int, discount decimal(5,2), profit decimal(14,4)")
 NUMERIC = ("sales", "quantity", "discount", "profit")
 
 
@@ -282,3 +290,38 @@ orders_in_year_job = _job(orders_in_year)
 category_unit_price_stats_job = _job(category_unit_price_stats)
 high_value_customers_job = _job(high_value_customers)
 profile_describe_job = _job(describe_ledger)
+
+
+def import_ledger(spark: SparkSession, path: str, out_dir: str | None = None, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Load the ledger from a CSV file into a typed table and return that table.
+
+    Column names are cleaned, order and ship dates parsed (what is no real date becomes NULL) and
+    empty fields are NULL.  A file whose names clash or aren't the ledger's is refused."""
+    schema = StructType.fromDDL(LEDGER_TYPES)
+    lines = read_typed_csv(spark, path, schema, encoding)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    typed = lines.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts}).withColumns(
+        {c: parse_mdy_date(F.col(c)) for c in ("order_date", "ship_date")})
+    out = out_dir or new_output_dir(spark, "store_ledger")
+    return spark.read.parquet(write_table(typed.select(*schema.names), out))
+
+
+def sales_with_customer_history(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Each ledger line with what the customer history held on its order date.
+
+    ``history`` has one row per customer version, valid from ``effective_date`` up to the day before
+    ``end_date``.  Versions of a customer never overlap, so no line is doubled; lines without a version stay."""
+    dated = lines.select("row_id", "customer_id", parse_mdy_date(F.col("order_date")).alias("order_date"), "sales", "profit")
+    then = history.select(F.col("customer_id").alias("of"), F.col("version").alias("customer_version"), "segment",
+                          "region", "city", "state", "effective_date", "end_date")
+    valid = (F.col("of") == F.col("customer_id")) & (F.col("effective_date") <= F.col("order_date")) & (
+        F.col("end_date").isNull() | (F.col("order_date") < F.col("end_date")))
+    return dated.join(then, valid, "left").select("row_id", "customer_id", "order_date", "customer_version", "segment",
+                                                  "region", "city", "state", "sales", "profit")
+
+
+def sales_with_customer_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ledger enriched from the customer history and return it."""
+    history = scd2_replay(read_table(spark, data_dir, UPDATES))
+    out = out_dir or new_output_dir(spark, "sales_with_history")
+    return spark.read.parquet(write_table(sales_with_customer_history(ledger(spark, data_dir), history), out))

@@ -12,9 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from ..operators.columns import normalized_names
 
 POSITION = "_pos"
+# Quotes inside text are doubled and white space is kept, so text comes back as it was written.
+# NULL is an empty field, empty text a pair of quotes.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Spark reads text that equals its NULL mark as NULL, so the mark is a character that text doesn't hold.
+CSV_READ = CSV_TEXT | {"nullValue": "\0"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,7 +70,7 @@ def read_csv(
 
     Latin-1 files take ``encoding="ISO-8859-1"`` (Spark rejects the alias ``latin1``).
     """
-    reader = spark.read.option("header", True).option("encoding", encoding)
+    reader = spark.read.options(**CSV_READ).option("encoding", encoding)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
@@ -71,6 +78,21 @@ def read_csv(
     return reader.csv(path)
 
 
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
+    """Header CSV with declared types and clean column names; text may hold line breaks.
+
+    Header names are matched to ``schema`` after clean-up (``Sub-Category`` is ``sub_category``), in whatever
+    order the file has them.  Raises ``ValueError`` when two names become the same or the columns aren't those
+    of the schema.  A value that does not fit its type becomes NULL.  A file with line breaks inside text can't
+    be split, so one task reads each file: large feeds should come as many files."""
+    options = CSV_READ | {"encoding": encoding, "multiLine": True, "lineSep": "\n"}
+    names = normalized_names(spark.read.options(**options).csv(path).columns)
+    types = {f.name: f.dataType for f in schema.fields}
+    if set(names) != set(types):
+        raise ValueError(f"{path}: columns {sorted(set(names) ^ set(types))} are missing or not declared")
+    return spark.read.options(**options).schema(StructType([StructField(n, types[n]) for n in names])).csv(path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
     """Write a table and return its path.  ``partition_by`` lays out one folder per value."""
@@ -81,9 +103,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """CSV with a header line, replacing earlier output."""
-    df.write.mode(mode).option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", encoding: str = "UTF-8") -> str:
+    """CSV with a header line, replacing earlier output; times keep their microseconds."""
+    df.write.mode(mode).options(**CSV_TEXT, encoding=encoding, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
     return path
 
 

@@ -65,14 +65,13 @@ def test_quarantine_keeps_failed_rows_apart_and_out_of_gold(spark, sf0001, tmp_p
     audit = {r.source_name: r for r in run.daily_run(spark, sf0001, root, quarantine=True).collect()
              if r.layer == "silver"}
     for feed in ("billing_claims", "medications"):
-        passed = run.read_silver(spark, root, feed, passed_only=True)
+        passed = spark.read.parquet(f"{root}/silver/{feed}")
         held = run.quarantined(spark, root, feed)
         assert held.count() == audit[feed].rows_rejected == audit[feed].rows_quarantined > 0
         assert passed.where(~F.col("_dq_passed")).count() == 0
         assert passed.count() + held.count() == audit[feed].rows_written
-    assert os.path.isdir(os.path.join(root, "silver", "medications", "_dq_passed=false"))
     gold_rows = {r.kpi_name: r.kpi_value for r in spark.read.parquet(f"{root}/gold/kpi_summary").collect()}
-    bills = run.read_silver(spark, root, "billing_claims", passed_only=True)
+    bills = spark.read.parquet(f"{root}/silver/billing_claims")
     accurate = bills.where(F.col("is_billing_accurate")).count()
     assert gold_rows["billing_accuracy_rate"] == round(100 * accurate / bills.count() + 1e-9, 2)
 
