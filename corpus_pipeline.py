@@ -20,7 +20,7 @@ from sparkwell.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the compression classifier rejects."""
-    model = quality.fit_quality(quality.learnable(docs, read_table(spark, data_dir, "labels")))
+    model = quality.fit_quality(docs.where(~quality.held_out()), read_table(spark, data_dir, "labels"))
     return docs.where(quality.quality_score(model, F.col("text")) >= quality.ACCEPT)
 
 

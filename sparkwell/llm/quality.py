@@ -78,19 +78,28 @@ def _sigmoid(x: float) -> float:
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
 
 
-def fit_quality(labelled: DataFrame) -> QualityModel:
-    """Fit to ``text`` and ``quality`` (1 good, 0 bad) of a bounded sample of ``labelled``.
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``quality`` of the ``SAMPLE_PER_CLASS`` documents of each class whose texts hash lowest.
+
+    Only ids and hashes meet the labels, so no text is shuffled; the ids chosen are few enough to broadcast."""
+    hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("hash"))
+    known = hashed.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    bad, good = (known.where(F.col("quality") == q).orderBy("hash", "doc_id").limit(SAMPLE_PER_CLASS) for q in (0, 1))
+    chosen = bad.unionByName(good).select("doc_id", "quality").distinct()
+    return docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "quality")
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit to ``docs`` (doc_id, text) with a ``quality`` (1 good, 0 bad) in ``labels``, by a bounded sample.
 
     The sample is the ``SAMPLE_PER_CLASS`` rows of each class whose texts hash
     lowest, so it doesn't depend on how rows are stored.  Half of it makes the
     dictionaries, the other half fits the curve.  NULL texts and labels are
     left out; with a class missing, every text scores that of the other.
     """
-    known = labelled.where("text is not null and quality in (0, 1)").select("text", "quality")
-    texts: dict[int, list[bytes]] = {}
-    for quality in (0, 1):
-        rows = known.where(F.col("quality") == quality).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_PER_CLASS)
-        texts[quality] = [row.text.encode() for row in rows.select("text").distinct().orderBy("text").collect()]
+    texts: dict[int, list[bytes]] = {0: [], 1: []}
+    for row in sorted(labelled_sample(docs, labels).distinct().collect()):
+        texts[row.quality].append(row.text.encode())
     if not texts[0] or not texts[1]:
         return QualityModel(b"", b"", (30.0 if texts[1] else -30.0 if texts[0] else 0.0, 0.0, 0.0))
     good, bad = (_dictionary(texts[quality][::2]) for quality in (1, 0))
@@ -117,18 +126,14 @@ def quality_score(model: QualityModel, text: Column) -> Column:
     return text_function(model.scorer, "double", pa.float64())(text)
 
 
-def learnable(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents but for the fifth that is held out by the hash of the id."""
-    return docs.where(~held_out()).join(labels.select("doc_id", "quality"), "doc_id")
-
-
 def held_out(key: str = "doc_id") -> Column:
+    """Whether a document is of the fifth, by the hash of its id, that the model never learns from."""
     return F.crc32(F.col(key).cast("string")) % 5 == 0
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels that aren't held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = fit_quality(learnable(docs, read_table(spark, data_dir, "labels")))
+    model = fit_quality(docs.where(~held_out()), read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))

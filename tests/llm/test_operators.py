@@ -214,7 +214,8 @@ def test_main_text_keeps_the_article_only():
 
 def test_quality_on_held_out_texts(spark):
     rows = [(words(i, 60), 1) for i in range(300)] + [(words(i, 60).replace(" ", "### $$$"), 0) for i in range(300)] + [(None, 1), ("", 0)]
-    model = quality.fit_quality(spark.createDataFrame(rows, "text string, quality int"))
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, quality int")
+    model = quality.fit_quality(labelled.select("doc_id", "text"), labelled.select("doc_id", "quality"))
     new = [(words(i, 50), 1) for i in range(400, 440)] + [(words(i, 50).replace(" ", "### $$$"), 0) for i in range(400, 440)]
     scores = spark.createDataFrame(new, "text string, quality int").select(quality.quality_score(model, F.col("text")), "quality").collect()
     assert np.mean([(score >= 0.5) == bool(label) for score, label in scores]) > 0.95
@@ -266,6 +267,6 @@ def test_empty_tables(spark, rank_path):
     bench = spark.createDataFrame([], "item_id long, text string")
     one = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     assert one.select(F.size(decontaminate.leaks(one, bench)("text"))).first()[0] == 0
-    model = quality.fit_quality(spark.createDataFrame([], "text string, quality int"))
+    model = quality.fit_quality(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, quality int"))
     assert 0 <= one.select(quality.quality_score(model, F.col("text"))).first()[0] <= 1
     assert isinstance(model.scorer()(["x"]), pa.Array)
