@@ -2,9 +2,10 @@
 
 A streaming parser turns a page into lines, one per block element, each with
 its text and the number of tags around it.  Article text has many characters
-per tag; menus and link lists have few.  The ratios are smoothed along each region
-of neighbouring lines with a Gaussian and cut at a threshold; a region that
-reaches it is kept whole, short paragraphs included.  Elements that are
+per tag; menus and link lists have few.  The logarithms of the ratios, up to that
+of ordinary prose, are smoothed along the page with a Gaussian and cut half way to
+prose, so long paragraphs can't outweigh others.  A region of neighbouring lines
+that reaches this is kept whole, short paragraphs included.  Elements that are
 never article text (menus, forms, scripts, adverts, comments) split regions and
 are left out; where a page marks its article, regions outside it are too.
 """
@@ -13,7 +14,6 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,9 @@ NOT_ARTICLE = frozenset(
 )
 WORD = re.compile(r"[a-z]+")
 SMOOTHING = 1.0
+#: Characters per tag from which text counts as prose, and the level that a region must reach.
+PROSE = 100
+THRESHOLD = np.log1p(PROSE) / 2
 
 
 class _Lines(HTMLParser):
@@ -63,7 +66,7 @@ class _Lines(HTMLParser):
         self.text = []
 
     def handle_starttag(self, tag, attrs):
-        self.tags += 1
+        self._count_tag()
         if tag in BLOCKS:
             self.end_line()
         elif tag == "br":
@@ -81,6 +84,10 @@ class _Lines(HTMLParser):
             self.region += 1
         self.open.append((tag, out or drop, inside))
 
+    def _count_tag(self) -> None:
+        """Tags in what is left out say nothing about the text after it."""
+        self.tags += not self.open[-1][1]
+
     def _end_open(self, tag) -> None:
         """Close elements that ``tag`` ends without an end tag, with all that is open in them."""
         at = len(self.open) - 1
@@ -100,7 +107,7 @@ class _Lines(HTMLParser):
         return bool(named) and not NOT_ARTICLE.isdisjoint(WORD.findall(named.lower()))
 
     def handle_endtag(self, tag):
-        self.tags += 1
+        self._count_tag()
         if tag in BLOCKS:
             self.end_line()
         for at in range(len(self.open) - 1, 0, -1):
@@ -118,10 +125,11 @@ class _Lines(HTMLParser):
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
-    """Gaussian smoothing along a region; beyond its ends the ratio is zero."""
+    """Gaussian smoothing; lines near an end are averaged over the neighbours that they have."""
     reach = max(1, round(3 * sigma))
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
-    return np.convolve(np.pad(ratios, reach), weights / weights.sum(), mode="valid")
+    total, there = (np.convolve(np.pad(row, reach), weights, mode="valid") for row in (ratios, np.ones(len(ratios))))
+    return total / there
 
 
 def main_text(html: str) -> str:
@@ -136,11 +144,9 @@ def main_text(html: str) -> str:
     if any(article for *_, article in lines):
         keep = {region for _, _, region, article in lines if article}
     else:
-        regions = {region: list(own) for region, own in groupby(lines, key=lambda line: line[2])}
-        ratios = {region: smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in own])) for region, own in regions.items()}
-        every = np.concatenate(list(ratios.values()))
-        threshold = min(every.std(), every.max())
-        keep = {region for region, own in ratios.items() if own.max() >= threshold}
+        levels = smoothed(np.log1p([min(PROSE, len(text) / max(1, tags)) for text, tags, *_ in lines]))
+        threshold = min(THRESHOLD, levels.max())
+        keep = {region for (_, _, region, _), level in zip(lines, levels) if level >= threshold}
     return "\n\n".join(text for text, _, region, _ in lines if region in keep)
 
 

@@ -212,6 +212,17 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text("") == main_text.main_text("<p>") == main_text.main_text("<script>x") == ""
 
 
+def test_main_text_goes_on_after_adverts_and_long_paragraphs():
+    paragraphs = [words(seed, 100)[:500].strip() for seed in range(6)]
+    body = [f"<p>{text}</p>" for text in paragraphs]
+    advert = '<div class="ad"><a>Buy</a></div>'
+    assert main_text.main_text("".join(body[:5]) + advert + body[5]) == "\n\n".join(paragraphs)
+    long = words(7, 20_000)
+    assert main_text.main_text(f"<p>{long}</p>{advert}{body[0]}{advert}{body[1]}") == "\n\n".join([long, *paragraphs[:2]])
+    menu = "<nav>" + "<li><a>Link</a></li>" * 200 + "</nav>"
+    assert main_text.main_text(body[0] + menu + body[1]) == "\n\n".join(paragraphs[:2])
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(words(i, 60), 1) for i in range(300)] + [(words(i, 60).replace(" ", "### $$$"), 0) for i in range(300)] + [(None, 1), ("", 0)]
     labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, quality int")
