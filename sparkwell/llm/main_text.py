@@ -5,15 +5,17 @@ its text and the number of tags around it.  Article text has many characters
 per tag; menus and link lists have few.  The logarithms of the ratios, up to that
 of ordinary prose, are smoothed along the page with a Gaussian and cut half way to
 prose, so long paragraphs can't outweigh others.  A region of neighbouring lines
-that reaches this is kept whole, short paragraphs included.  Elements that are
-never article text (menus, forms, scripts, adverts, comments) split regions and
-are left out; where a page marks its article, regions outside it are too.
+that reaches this is kept whole, short paragraphs included.  Where a page marks an
+article, that adds to the level of the text in it.  Text in links doesn't count, and
+lists of links are regions of their own.  Elements that are never article text
+(menus, forms, scripts, adverts, comments) split regions and are left out.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -44,26 +46,34 @@ SMOOTHING = 1.0
 #: Characters per tag from which text counts as prose, and the level that a region must reach.
 PROSE = 100
 THRESHOLD = np.log1p(PROSE) / 2
+#: What an article's mark adds to the level of text in it: enough for short paragraphs that stand alone.
+ARTICLE = THRESHOLD
+#: Neighbouring lines of nothing but links that make a list.
+LIST_LINES = 3
 
 
 class _Lines(HTMLParser):
-    """Collects ``lines``: text, tags, region and whether the page marks it as its article."""
+    """Collects ``lines``: text, its length outside links, tags, region and whether the page marks it as its article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int, int, bool]] = []
         self.text: list[str] = []
+        self.unlinked: list[str] = []
         self.tags = 0
         self.region = 0
-        #: Open elements: tag, whether inside something left out, whether inside an article.
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]
+        #: Open elements: tag, whether inside something left out, inside an article, inside a link.
+        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.region, self.open[-1][2]))
+            unlinked = " ".join("".join(self.unlinked).split())
+            # Signs between links don't make them text.
+            length = len(unlinked) if unlinked == text or any(map(str.isalnum, unlinked)) else 0
+            self.lines.append((text, length, self.tags, self.region, self.open[-1][2]))
             self.tags = 0
-        self.text = []
+        self.text, self.unlinked = [], []
 
     def handle_starttag(self, tag, attrs):
         self._count_tag()
@@ -71,10 +81,11 @@ class _Lines(HTMLParser):
             self.end_line()
         elif tag == "br":
             self.text.append(" ")
+            self.unlinked.append(" ")
         self._end_open(tag)
         if tag in VOID:
             return
-        _, out, article = self.open[-1]
+        _, out, article, link = self.open[-1]
         inside = article or tag in ("article", "main") or ("role", "main") in attrs
         drop = tag in NOT_TEXT or tag == "header" and not article or self._marked(tag, attrs)
         if drop and not out:
@@ -82,7 +93,9 @@ class _Lines(HTMLParser):
             self.region += 1
         elif inside and not article:
             self.region += 1
-        self.open.append((tag, out or drop, inside))
+        # A block in a link is a card or follows a link that was never closed: its text counts.
+        link = tag not in BLOCKS and (link or tag == "a" and any(name == "href" for name, _ in attrs))
+        self.open.append((tag, out or drop, inside, link))
 
     def _count_tag(self) -> None:
         """Tags in what is left out say nothing about the text after it."""
@@ -112,7 +125,7 @@ class _Lines(HTMLParser):
             self.end_line()
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
-                _, out, article = self.open[at - 1]
+                _, out, article, _ = self.open[at - 1]
                 if self.open[at][1] != out or self.open[at][2] != article:
                     self.end_line()
                     self.region += 1
@@ -122,6 +135,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if not self.open[-1][1]:
             self.text.append(data)
+            if not self.open[-1][3]:
+                self.unlinked.append(data)
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
@@ -132,6 +147,15 @@ def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
     return total / there
 
 
+def _regions(lines: list[tuple[str, int, int, int, bool]]) -> list[tuple[int, int]]:
+    """Region of each line; a list of links in one is a region of its own."""
+    found: list[tuple[int, int]] = []
+    for (region, linked), own in groupby(lines, key=lambda line: (line[3], not line[1])):
+        n = len(list(own))
+        found += [(region, len(found) + 1 if linked and n >= LIST_LINES else 0)] * n
+    return found
+
+
 def main_text(html: str) -> str:
     """Blocks of the page's article joined by blank lines; empty if there are none."""
     parser = _Lines()
@@ -141,13 +165,16 @@ def main_text(html: str) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    if any(article for *_, article in lines):
-        keep = {region for _, _, region, article in lines if article}
-    else:
-        levels = smoothed(np.log1p([min(PROSE, len(text) / max(1, tags)) for text, tags, *_ in lines]))
-        threshold = min(THRESHOLD, levels.max())
-        keep = {region for (_, _, region, _), level in zip(lines, levels) if level >= threshold}
-    return "\n\n".join(text for text, _, region, _ in lines if region in keep)
+    levels = np.concatenate([
+        smoothed(np.log1p([min(PROSE, length / max(1, tags)) for _, length, tags, *_ in own])) + ARTICLE * article
+        for article, own in ((article, list(own)) for article, own in groupby(lines, key=lambda line: line[4]))
+    ])
+    regions = _regions(lines)
+    best: dict[tuple[int, int], float] = {}
+    for (_, length, *_), region, level in zip(lines, regions, levels):
+        best[region] = max(best.get(region, 0.0), level if length else 0.0)
+    threshold = min(THRESHOLD, max(best.values()))
+    return "\n\n".join(text for (text, *_), region in zip(lines, regions) if best[region] >= threshold)
 
 
 def main_text_function():

@@ -223,6 +223,16 @@ def test_main_text_goes_on_after_adverts_and_long_paragraphs():
     assert main_text.main_text(body[0] + menu + body[1]) == "\n\n".join(paragraphs[:2])
 
 
+def test_article_marks_add_to_the_ratio_only():
+    story, more = words(1, 80), words(2, 80)
+    cards = "".join(f'<article><h3><a href="/{i}">Card {i}</a></h3></article>' for i in range(4))
+    assert main_text.main_text(f"<div><p>{story}</p><p>{more}</p></div>{cards}") == f"{story}\n\n{more}"
+    links = "".join(f'<li><a href="/{i}">More {i}</a></li>' for i in range(5))
+    page = f'<article><h1><a href="/">Title</a></h1><p>{story}</p><ul>{links}</ul><p>{more}</p><p>Short.</p></article>'
+    assert main_text.main_text(page) == f"Title\n\n{story}\n\n{more}\n\nShort."
+    assert main_text.main_text(f"<ul>{links}</ul>").startswith("More 0")
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(words(i, 60), 1) for i in range(300)] + [(words(i, 60).replace(" ", "### $$$"), 0) for i in range(300)] + [(None, 1), ("", 0)]
     labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, quality int")
