@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from sparkwell.llm.texts import text_function
 from sparkwell.sources.tables import read_table
 
-#: Labelled texts of each class that the model is fitted to, and the bytes taken of each.
+#: Different labelled texts of each class that the model is fitted to.
 SAMPLE_PER_CLASS = 1500
-SAMPLE_BYTES = 4000
 DICTIONARY_BYTES = 110 * 1024
 PART_BYTES = 200
 LEVEL = 3
@@ -53,7 +52,7 @@ def _parts(raw: bytes) -> list[bytes]:
 
 def _dictionary(texts: list[bytes]) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train one."""
-    parts = [part for raw in texts for part in _parts(raw[:SAMPLE_BYTES])]
+    parts = [part for raw in texts for part in _parts(raw)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
     except zstandard.ZstdError:
@@ -79,21 +78,22 @@ def _sigmoid(x: float) -> float:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``quality`` of the ``SAMPLE_PER_CLASS`` documents of each class whose texts hash lowest.
+    """``text`` and ``quality`` of the ``SAMPLE_PER_CLASS`` different texts of each class that hash lowest.
 
-    Only ids and hashes meet the labels, so no text is shuffled; the ids chosen are few enough to broadcast."""
-    hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("hash"))
-    known = hashed.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-    bad, good = (known.where(F.col("quality") == q).orderBy("hash", "doc_id").limit(SAMPLE_PER_CLASS) for q in (0, 1))
-    chosen = bad.unionByName(good).select("doc_id", "quality").distinct()
-    return docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "quality")
+    Of copies one document is taken.  Only ids and hashes meet the labels, so no text is shuffled; the ids
+    chosen are few enough to broadcast."""
+    hashed = docs.where("text is not null").withColumn("hash", F.xxhash64("text"))
+    known = hashed.select("doc_id", "hash").join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    once = known.groupBy("hash", "quality").agg(F.min("doc_id").alias("doc_id"))
+    bad, good = (once.where(F.col("quality") == q).orderBy("hash").limit(SAMPLE_PER_CLASS) for q in (0, 1))
+    return hashed.join(F.broadcast(bad.unionByName(good)), ["doc_id", "hash"]).select("text", "quality")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit to ``docs`` (doc_id, text) with a ``quality`` (1 good, 0 bad) in ``labels``, by a bounded sample.
 
-    The sample is the ``SAMPLE_PER_CLASS`` rows of each class whose texts hash
-    lowest, so it doesn't depend on how rows are stored.  Half of it makes the
+    The sample is the ``SAMPLE_PER_CLASS`` texts of each class that hash lowest,
+    so it depends neither on how rows are stored nor on copies.  Half of it makes the
     dictionaries, the other half fits the curve.  NULL texts and labels are
     left out; with a class missing, every text scores that of the other.
     """

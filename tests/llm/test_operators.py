@@ -244,6 +244,18 @@ def test_quality_on_held_out_texts(spark):
     assert all(0 <= row[0] <= 1 for row in odd.select(quality.quality_score(model, F.col("text"))).collect())
 
 
+def test_quality_learns_from_different_texts_and_from_all_of_each(spark):
+    texts = spark.createDataFrame([(i, words(i, 20), i % 2) for i in range(40)], "i long, text string, quality int")
+    copies = texts.join(spark.range(400).withColumnRenamed("id", "copy")).withColumn("doc_id", F.expr("i * 400 + copy"))
+    sample = quality.labelled_sample(copies.select("doc_id", "text"), copies.select("doc_id", "quality")).collect()
+    assert sorted(map(tuple, sample)) == sorted((words(i, 20), i % 2) for i in range(40))
+    start = words(1, 2000)
+    tails = [(words(i, 60), 1) for i in range(100, 160)] + [(words(i, 60).replace(" ", "### $$$"), 0) for i in range(100, 160)]
+    long = spark.createDataFrame([(i, f"{start} {tail}", label) for i, (tail, label) in enumerate(tails)], "doc_id long, text string, quality int")
+    model = quality.fit_quality(long.select("doc_id", "text"), long.select("doc_id", "quality"))
+    assert b"### $$$" in model.bad and b"### $$$" not in model.good
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
