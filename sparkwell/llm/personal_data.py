@@ -206,10 +206,10 @@ class SpanField:
 
 
 def fit_span_field(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> SpanField:
-    """Learn from the sure spans of ``sample`` texts that have digits, those whose texts hash lowest."""
+    """Learn from the sure spans of ``sample`` different texts that have digits, those that hash lowest."""
     rows = docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") < 4000)).select("text", F.xxhash64("text").alias("hash"))
     # Tasks compare hashes; only the chosen texts reach the driver, copies once.
-    last = rows.select("hash").orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    last = rows.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
     texts = sorted(row.text for row in rows.where(F.col("hash") <= F.lit(last).cast("bigint")).select("text").distinct().collect())
     field = SpanField()
     for _ in range(ROUNDS):

@@ -291,6 +291,16 @@ def test_the_field_finds_spans_that_patterns_miss_and_all_are_masked(spark):
     assert [row[0] for row in found] == ["mail [EMAIL] and [ACCOUNT] key \"[SECRET]\" in 12 parts", None, ""]
 
 
+def test_copies_take_no_place_in_the_field_sample(spark):
+    # Made-up account numbers for the test.
+    rng = random.Random(8)
+    accounts = [f"{words(i, 5)} {''.join(rng.choices('123456789', k=14))} {words(i + 1, 5)}" for i in range(60)]
+    copied = [f"{words(i, 5)} {i} {words(i + 1, 5)}" for i in range(60)]
+    once = spark.createDataFrame([(text,) for text in accounts + copied], "text string")
+    copies = spark.createDataFrame([(text,) for text in accounts + copied * 150], "text string")
+    assert personal_data.fit_span_field(copies, 120).weights == personal_data.fit_span_field(once, 120).weights
+
+
 def test_empty_tables(spark, rank_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(none).count() == 0
