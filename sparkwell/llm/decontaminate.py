@@ -50,6 +50,16 @@ def _shingles(words: list[int], size: int = SHINGLE_WORDS) -> list[tuple[int, ..
     return list(zip(*(words[at:] for at in range(size))))
 
 
+def _shared(words: list[int], passage: list[int], size: int) -> tuple[float, np.ndarray]:
+    """Share of the shingles of ``words`` that a passage has, and which words lie in one of them."""
+    there = set(_shingles(passage, size))
+    shared = [shingle in there for shingle in _shingles(words, size)]
+    covered = np.zeros(len(words), bool)
+    for at in np.flatnonzero(shared):
+        covered[at : at + size] = True
+    return sum(shared) / len(shared), covered
+
+
 class BenchmarkIndex:
     """Postings of test items with the largest score of each block of postings."""
 
@@ -79,9 +89,14 @@ class BenchmarkIndex:
 
     @staticmethod
     def _answer_words(text: str) -> int:
-        """Words in the last sentence, an item's answer; a single sentence is a question only."""
+        """Words in the last sentence, an item's answer.
+
+        A single sentence is a question only, and a last one shorter than a shingle is part of the question:
+        one changed word could leave nothing of it.
+        """
         cut = SENTENCE_END.split(text.strip())
-        return len(WORD.findall(cut[-1])) if len(cut) > 1 else 0
+        words = len(WORD.findall(cut[-1])) if len(cut) > 1 else 0
+        return words if words >= SHINGLE_WORDS else 0
 
     def search(self, words: set[int], block: int, threshold: float = RETRIEVE) -> list[tuple[int, float]]:
         """Items of a block that score at least ``threshold`` against a passage's words, by WAND."""
@@ -144,17 +159,16 @@ class BenchmarkIndex:
                 yield int(some[at]), int(some[at]) + width, block
 
     def _overlap(self, item: int, passage: list[int]) -> dict | None:
-        """Shares of the question's and the answer's words that lie in shared shingles; None if too few are shared."""
+        """Shares of the question's words in shared shingles and of the answer's in shared pairs; None if too few are shared."""
         words, cut = self.words[item], self.question_words[item]
-        size = min(SHINGLE_WORDS, len(words))
-        there = set(_shingles(passage, size))
-        shared = [shingle in there for shingle in _shingles(words, size)]
-        covered = np.zeros(len(words), bool)
-        for at in np.flatnonzero(shared):
-            covered[at : at + size] = True
-        question = float(covered[:cut].mean()) if cut else 1.0
-        answer = float(covered[cut:].mean()) if cut < len(words) else question
-        if sum(shared) < OVERLAP * len(shared) or min(question, answer) < PART_OVERLAP:
+        shared, covered = _shared(words, passage, min(SHINGLE_WORDS, len(words)))
+        if shared < OVERLAP:
+            return None
+        question = answer = float(covered[:cut].mean()) if cut else 1.0
+        if cut < len(words):
+            # Around a changed word, whole shingles would miss most of a short answer.
+            answer = float(_shared(words, passage, 2)[1][cut:].mean())
+        if min(question, answer) < PART_OVERLAP:
             return None
         return {"question_overlap": question, "answer_overlap": answer}
 
@@ -171,8 +185,8 @@ def benchmark_index(items: DataFrame) -> BenchmarkIndex:
 def leaks(docs: DataFrame, items: DataFrame):
     """Column function: text to the benchmark items that it holds (``FOUND``); none for NULL and empty texts.
 
-    An item counts as held where one passage has at least ``OVERLAP`` of its five-word shingles and they
-    cover at least ``PART_OVERLAP`` of the question and of the answer.
+    An item counts as held where one passage has at least ``OVERLAP`` of its five-word shingles, and at least
+    ``PART_OVERLAP`` of the question's words and of the answer's lie in what is shared.
     """
     index = docs.sparkSession.sparkContext.broadcast(benchmark_index(items))
 

@@ -147,6 +147,18 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     assert {tuple(row) for row in found} == {(i, i) for i in range(30)} | {(1000, 4)}
 
 
+def test_one_changed_word_in_a_short_answer_hides_no_item():
+    answers = {1: "blue", 2: "north of the old harbour", 3: "they left before the winter came"}
+    index = decontaminate.BenchmarkIndex([(i, f"{words(i, 40)}. {answer}.") for i, answer in answers.items()])
+
+    def found(item: int, answer: str) -> list[int]:
+        return [row["item_id"] for row in index.find(f"{words(50, 30)} {words(item, 40)}. {answer}. {words(51, 30)}")]
+
+    assert found(1, "blue") == found(1, "green") == [1]
+    assert found(2, answers[2]) == found(2, "north of an old harbour") == [2]
+    assert found(3, answers[3]) == [3] and found(3, "nobody knows") == []
+
+
 def test_block_search_equals_scoring_every_item():
     items = [(i, words(i, 20)) for i in range(50)]
     index = decontaminate.BenchmarkIndex(items)
