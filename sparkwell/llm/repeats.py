@@ -165,11 +165,14 @@ def _repeated(bucket: pa.Table) -> pa.Table:
     }, REPEATED)
 
 
-def _pairs_in(first: np.ndarray, second: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Where the pairs of ``first`` and ``second`` occur among those of ``a`` and ``b``, which are sorted."""
+def _pairs_in(first: np.ndarray, second: np.ndarray, a: np.ndarray, b: np.ndarray, alike: int) -> np.ndarray:
+    """Where the pairs of ``first`` and ``second`` occur among those of ``a`` and ``b``.
+
+    These are sorted and hold no value of ``a`` more than ``alike`` times.
+    """
     at = np.searchsorted(a, first)
     found = np.zeros(len(first), bool)
-    for step in range(max(end - start for start, end in borders(a))):
+    for step in range(alike):
         here = np.minimum(at + step, len(a) - 1)
         found |= (a[here] == first) & (b[here] == second)
     return found
@@ -180,6 +183,7 @@ def _without_repeats(parcel: pa.Table, repeated: pa.Table, passage: int, columns
     a, b = _known(repeated, "first"), _known(repeated, "second")
     order = np.lexsort((b, a))
     a, b = a[order], b[order]
+    alike = int(np.unique(a, return_counts=True)[1].max(initial=0))
     rows: dict[str, list] = {"n_words": [], "spans": [], "kept": []}
     for text in texts(parcel):
         words = text.split()
@@ -187,7 +191,7 @@ def _without_repeats(parcel: pa.Table, repeated: pa.Table, passage: int, columns
         if len(a) and len(words) >= passage:
             hashes = word_hashes(words)
             first, second = (window_digests(hashes, passage, factor) for factor in FACTORS)
-            at = np.flatnonzero(_pairs_in(first, second, a, b))
+            at = np.flatnonzero(_pairs_in(first, second, a, b, alike))
             if len(at):
                 cuts = np.flatnonzero(np.diff(at) > passage) + 1
                 spans = [{"start": int(run[0]), "end": int(run[-1]) + passage} for run in np.split(at, cuts)]
