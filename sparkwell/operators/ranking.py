@@ -12,6 +12,8 @@ by a hot key puts that key's rows in one task.  These operators avoid both:
   per value after a partial aggregation) and join the ranks back.
 * ``global_ntile`` cuts the row numbers into k tiles, the first ``n mod k``
   tiles one row longer, as SQL's NTILE does.
+* ``ntile_by_borders`` gives tiles for several sort orders without sorting: it
+  selects the last row of every tile and compares each row with those.
 * ``running_total`` / ``bucketed_row_number`` split each key's rows into
   buckets that follow the sort order (e.g. days), run the window per
   (key, bucket), and add the totals of the key's earlier buckets.
@@ -114,6 +116,63 @@ def global_ntile(df: DataFrame, order: Sequence[Column], k: int, out: str = "nti
     return numbered.withColumn(out, tile.cast("int")).drop("_rn", "_total")
 
 
+#: Relative rank error of the sketches that bracket a tile's last row.
+SKETCH_ERROR = 1e-4
+
+
+def _select_ranks(rows: DataFrame, ranks: dict[int, int], sizes: dict[int, int]) -> dict[int, tuple]:
+    """For each list of ``rows`` (list, value) the value at its rank, counted from 1, and how many rows are smaller.
+
+    A sketch brackets each value; rows below the bracket are counted, and only the values inside it are put in order.
+    A bracket that misses its rank, which the counts show, is widened."""
+    spark, found, slack = rows.sparkSession, {}, 2 * SKETCH_ERROR
+    value_type = rows.schema["value"].dataType.simpleString()
+    while len(found) < len(ranks):
+        share = {name: (max(0.0, (ranks[name] - 1) / sizes[name] - slack), min(1.0, ranks[name] / sizes[name] + slack))
+                 for name in ranks if name not in found}
+        ends = [F.percentile_approx(F.when(F.col("list") == name, F.col("value")), list(pair), round(1 / SKETCH_ERROR)).alias(str(name))
+                for name, pair in share.items()]
+        sketch = rows.agg(*ends).first()
+        brackets = spark.createDataFrame(
+            [(name, None if lo == 0.0 else sketch[str(name)][0], None if hi == 1.0 else sketch[str(name)][1], ranks[name])
+             for name, (lo, hi) in share.items()], f"list int, low {value_type}, high {value_type}, wanted bigint")
+        # One row per tile border, so the broadcast is bounded; what lies below a bracket is one NULL row.
+        inside = rows.join(F.broadcast(brackets), "list").where(F.col("high").isNull() | (F.col("value") <= F.col("high")))
+        counts = inside.groupBy("list", "wanted", F.when(F.col("low").isNull() | (F.col("value") >= F.col("low")), F.col("value")).alias("at")) \
+            .agg(F.count(F.lit(1)).alias("n"))
+        upto = F.sum("n").over(Window.partitionBy("list").orderBy(F.col("at").asc_nulls_first()))
+        held = counts.withColumn("upto", upto).where("at is not null and upto >= wanted and upto - n < wanted").collect()
+        found |= {row["list"]: (row["at"], row["upto"] - row["n"]) for row in held}
+        slack *= 10
+    return found
+
+
+def ntile_by_borders(df: DataFrame, scores: dict[str, Column], tie: str, k: int) -> DataFrame:
+    """Add SQL's NTILE(k) under each name in ``scores``, in ascending order of its expression, then of ``tie``.
+
+    Expressions must be numbers and not NULL, ``tie`` a unique integer.  Only counts are shuffled, never rows;
+    ``df`` is read several times, so save it first if it is costly."""
+    n = df.count()
+    ends = [min(n, tile * (n // k) + min(tile, n % k)) for tile in range(1, k)]
+    borders = [(name, end) for name in scores for end in ends if 0 < end < n]
+    tiles = {name: F.lit(1) for name in scores}
+    if borders:
+        def listed(values: list[Column]) -> DataFrame:
+            return df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("list"), v.alias("value")) for i, v in enumerate(values)])))
+
+        ranks = {i: end for i, (_, end) in enumerate(borders)}
+        at = _select_ranks(listed([scores[name] for name, _ in borders]), ranks, dict.fromkeys(ranks, n))
+        tied = [F.when(scores[name] == F.lit(at[i][0]), F.col(tie)) for i, (name, _) in enumerate(borders)]
+        ties = listed(tied).where("value is not null")
+        sizes = {row["list"]: row["count"] for row in ties.groupBy("list").count().collect()}
+        last = _select_ranks(ties, {i: ranks[i] - at[i][1] for i in ranks}, sizes)
+        for i, (name, _) in enumerate(borders):
+            value = F.lit(at[i][0])
+            after = (scores[name] > value) | ((scores[name] == value) & (F.col(tie) > last[i][0]))
+            tiles[name] = tiles[name] + after.cast("int")
+    return df.withColumns(tiles)
+
+
 def running_total(df: DataFrame, key: str, bucket: Column, order: Sequence[Column], value: str,
                   out: str) -> DataFrame:
     """Per-key running sum of ``value`` in ``order``; ``bucket`` must not decrease along it.

@@ -8,8 +8,9 @@ of landing whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..sources.tables import POSITION
@@ -78,3 +79,21 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "copies
 def count_where(cond: Column) -> Column:
     """Aggregate: rows where ``cond`` is true (NULL does not count)."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
+
+
+def rows_at_maximum(df: DataFrame, key: str, value: str, most_groups: int = 200) -> DataFrame:
+    """Rows whose ``value`` is the greatest of their ``key``; ties kept, a NULL key is a group like any other.
+
+    The maxima are found first.  Up to ``most_groups`` of them become a filter on the input, which reaches the
+    scan, so Parquet skips row groups that hold no maximum and no row is shuffled.  More groups are joined."""
+    maxima = df.groupBy(F.col(key).alias("_k")).agg(F.max(value).alias("_max")).where(F.col("_max").isNotNull())
+    found = maxima.limit(most_groups + 1).collect()
+    if len(found) > most_groups:
+        return df.join(maxima, df[key].eqNullSafe(maxima["_k"]) & (df[value] == maxima["_max"])).drop("_k", "_max")
+    types = df.schema
+
+    def is_best(row: Row) -> Column:
+        same = F.col(key).isNull() if row["_k"] is None else F.col(key) == F.lit(row["_k"]).cast(types[key].dataType)
+        return same & (F.col(value) == F.lit(row["_max"]).cast(types[value].dataType))
+
+    return df.where(reduce(Column.__or__, map(is_best, found), F.lit(False)))

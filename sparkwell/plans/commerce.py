@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_key
 from ..functions.numbers import half_up_ratio, pct, round_half_up
-from ..operators.ranking import global_ntile, running_total
+from ..operators.ranking import ntile_by_borders, running_total
 from .shop import SHOP_AS_OF, Star, cleaned_star
 
 COUNTED_STATUSES = ("completed", "shipped")
@@ -220,20 +220,16 @@ def rfm_scores(star: Star, tiles: int = 4, scoring: str = "best_high") -> DataFr
     Each score sorts customers worst to best (recency descending, frequency
     and spend ascending; ties by customer id) and cuts the list into tiles;
     ``scoring="descending"`` reverses the frequency and spend sorts.
-    Tiles are computed over all customers with distributed row numbers."""
+    Tiles are cut over all customers without sorting them."""
     base = _customer_rfm_base(star).crossJoin(F.broadcast(_anchor(star))).select(
         "customer_id", F.datediff("anchor", "last_date").alias("recency_days"), "frequency",
         F.round("revenue", 2).alias("monetary"))
-    # Three sorts read this table; checkpoint it once (to the shared folder) so
-    # the cleaning and joins above run once, not once per sort and sample.
+    # Selecting the tile borders reads this table several times; checkpoint it once (to the shared
+    # folder) so the cleaning and joins above run once.
     base = base.checkpoint(eager=True)
-    asc = scoring == "best_high"
-    fo = F.col("frequency").asc() if asc else F.col("frequency").desc()
-    mo = F.col("monetary").asc() if asc else F.col("monetary").desc()
-    cid = F.col("customer_id").asc()
-    scored = global_ntile(base, [F.col("recency_days").desc(), cid], tiles, "r_score")
-    scored = global_ntile(scored, [fo, cid], tiles, "f_score")
-    scored = global_ntile(scored, [mo, cid], tiles, "m_score")
+    sign = 1 if scoring == "best_high" else -1
+    wide = {"r_score": -F.col("recency_days"), "f_score": sign * F.col("frequency"), "m_score": sign * F.col("monetary")}
+    scored = ntile_by_borders(base, {name: c.cast("decimal(38,2)") for name, c in wide.items()}, "customer_id", tiles)
     return scored.select(
         "customer_id", F.col("recency_days").cast("int"), "frequency",
         F.col("monetary").cast("double"), "r_score", "f_score", "m_score",

@@ -74,7 +74,8 @@ def clean_products(raw: DataFrame, copies_share_ids: bool = False) -> DataFrame:
     df = df.withColumn("category", clean_name(F.col("category")))
     # Compare before rounding: a price of 0.004 is above 0.
     df = df.where(parse_decimal(strip_ws(F.col("price")), 38, 18) > 0)
-    return df.withColumn("price", parse_decimal(strip_ws(F.col("price")), 12, 2)).drop(POSITION)
+    # As many whole digits as the check above takes.
+    return df.withColumn("price", parse_decimal(strip_ws(F.col("price")), 22, 2)).drop(POSITION)
 
 
 def clean_orders(raw: DataFrame, customers: DataFrame, as_of: dt.date = SHOP_AS_OF,

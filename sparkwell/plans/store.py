@@ -18,7 +18,7 @@ from ..functions.numbers import half_up_mean, round_half_up
 from ..functions.rules import three_tiers
 from ..operators.profile import profile_describe
 from ..operators.ranking import bucketed_row_number, global_rank
-from ..operators.relational import count_where, duplicate_keys
+from ..operators.relational import count_where, duplicate_keys, rows_at_maximum
 from ..sources.tables import read_table, read_typed_csv, write_table
 from .dimension import UPDATES, scd2_replay
 
@@ -59,10 +59,7 @@ def groups_above_average(lines: DataFrame, key: str = "product_id") -> DataFrame
 
 def rows_at_group_max(lines: DataFrame, key: str = "category") -> DataFrame:
     """Lines whose sales equal their group's maximum; ties kept."""
-    maxima = lines.groupBy(F.col(key).alias("_k")).agg(F.max("sales").alias("_max"))
-    return (lines.join(maxima, lines[key].eqNullSafe(maxima["_k"]))
-            .where(F.col("sales") == F.col("_max"))
-            .select(key, "row_id", "sales"))
+    return rows_at_maximum(lines, key, "sales").select(key, "row_id", "sales")
 
 
 def _k_with_ties(lines: DataFrame, k: int, highest: bool) -> DataFrame:

@@ -14,7 +14,7 @@ from sparkwell.functions.rules import threshold_status, three_tiers
 from sparkwell.functions.text import clean_name
 from sparkwell.operators import ranking
 from sparkwell.operators.profile import exact_quantiles
-from sparkwell.operators.relational import keep_first, keep_latest, mark_exists
+from sparkwell.operators.relational import keep_first, keep_latest, mark_exists, rows_at_maximum
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,46 @@ def test_global_ntile_equals_window(tied, k):
     assert _as_dict(got, "id", "t") == _as_dict(want, "id", "t")
 
 
+@pytest.mark.parametrize("k", [1, 4, 7, 40])
+def test_tiles_by_borders_equal_windows(tied, k):
+    rows = tied.withColumns({"same": F.lit(3), "wide": F.col("id") * 7 % 1000})
+    got = ranking.ntile_by_borders(rows, {"a": F.col("v"), "b": -F.col("wide"), "c": F.col("same")}, "id", k)
+    orders = {"a": ["v", "id"], "b": [F.desc("wide"), "id"], "c": ["id"]}
+    for name, order in orders.items():
+        assert _as_dict(got, "id", name) == _as_dict(rows.withColumn(name, F.ntile(k).over(Window.orderBy(*order))), "id", name)
+
+
+def test_tiles_by_borders_on_few_rows(tied):
+    few = tied.where("id < 3")
+    assert _as_dict(ranking.ntile_by_borders(few, {"t": F.col("id")}, "id", 5), "id", "t") == {0: 1, 1: 2, 2: 3}
+    assert ranking.ntile_by_borders(tied.where("false"), {"t": F.col("id")}, "id", 5).collect() == []
+
+
+def test_ranks_are_found_when_the_first_bracket_misses(tied, monkeypatch):
+    monkeypatch.setattr(ranking, "SKETCH_ERROR", 0.1)
+    got = ranking.ntile_by_borders(tied, {"t": F.col("id") * F.col("id")}, "id", 9)
+    assert _as_dict(got, "id", "t") == _as_dict(tied.withColumn("t", F.ntile(9).over(Window.orderBy("id"))), "id", "t")
+
+
+@pytest.mark.parametrize("most_groups", [200, 5])
+def test_rows_at_maximum_keep_ties_and_null_keys(spark, most_groups):
+    rows = [(i, None if i % 7 == 0 else f"k{i % 7}", None if i % 5 == 0 else i % 50) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, key string, value int")
+    best = {}
+    for _, key, value in rows:
+        best[key] = max(best.get(key, -1), -1 if value is None else value)
+    got = rows_at_maximum(df, "key", "value", most_groups)
+    assert got.columns == df.columns
+    assert sorted(r.id for r in got.collect()) == [i for i, key, value in rows if value is not None and value == best[key]]
+
+
+def test_maximum_filter_reaches_the_scan(spark, out_dir):
+    path = f"{out_dir}/values"
+    spark.range(5000).selectExpr("id", "id % 3 as key", "cast(id as decimal(14,4)) as value").write.parquet(path)
+    plan = rows_at_maximum(spark.read.parquet(path), "key", "value")._jdf.queryExecution().toString()
+    assert "EqualTo(value,4999.0000)" in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("descending", [True, False])
 def test_global_rank_and_dense_rank_equal_window(tied, descending):
     o = F.col("v").desc() if descending else F.col("v").asc()
