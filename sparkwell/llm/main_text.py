@@ -14,6 +14,7 @@ lists of links are regions of their own.  Elements that are never article text
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from itertools import groupby
 
@@ -41,6 +42,8 @@ NOT_ARTICLE = frozenset(
     "disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended "
     "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that make such a name say how a page is laid out, as in ``with-sidebar`` or ``comments-open``.
+LAYOUT = frozenset("closed disabled enabled has hide is no not on off open show with without".split())
 WORD = re.compile(r"[a-z]+")
 SMOOTHING = 1.0
 #: Characters per tag from which text counts as prose, and the level that a region must reach.
@@ -64,6 +67,13 @@ class _Lines(HTMLParser):
         self.region = 0
         #: Open elements: tag, whether inside something left out, inside an article, inside a link.
         self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        #: Places of the open block elements in it, and how often each tag is open.
+        self.open_blocks: list[int] = []
+        self.open_tags: Counter[str] = Counter()
+
+    def parse_marked_section(self, i, report=1):
+        """Skip any ``<![...``; browsers take it for a comment."""
+        return self.parse_bogus_comment(i)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -95,6 +105,9 @@ class _Lines(HTMLParser):
             self.region += 1
         # A block in a link is a card or follows a link that was never closed: its text counts.
         link = tag not in BLOCKS and (link or tag == "a" and any(name == "href" for name, _ in attrs))
+        if tag in BLOCKS:
+            self.open_blocks.append(len(self.open))
+        self.open_tags[tag] += 1
         self.open.append((tag, out or drop, inside, link))
 
     def _count_tag(self) -> None:
@@ -103,33 +116,36 @@ class _Lines(HTMLParser):
 
     def _end_open(self, tag) -> None:
         """Close elements that ``tag`` ends without an end tag, with all that is open in them."""
-        at = len(self.open) - 1
-        while at:
-            name = self.open[at][0]
-            if tag in ENDS_BEFORE.get(name, ()):
-                del self.open[at:]
-            elif name in BLOCKS:
-                break
-            at -= 1
+        while self.open_blocks and tag in ENDS_BEFORE.get(self.open[self.open_blocks[-1]][0], ()):
+            self._close(self.open_blocks[-1])
+
+    def _close(self, at: int) -> None:
+        """Close the open element at this place and all in it."""
+        self.open_tags.subtract(element[0] for element in self.open[at:])
+        del self.open[at:]
+        while self.open_blocks and self.open_blocks[-1] >= at:
+            self.open_blocks.pop()
 
     @staticmethod
     def _marked(tag, attrs) -> bool:
         if tag in ("html", "body", "article", "main"):
             return False
-        named = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        return bool(named) and not NOT_ARTICLE.isdisjoint(WORD.findall(named.lower()))
+        names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value).lower().split()
+        return any(not NOT_ARTICLE.isdisjoint(found) and LAYOUT.isdisjoint(found) for found in map(WORD.findall, names))
 
     def handle_endtag(self, tag):
         self._count_tag()
         if tag in BLOCKS:
             self.end_line()
+        if not self.open_tags[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 _, out, article, _ = self.open[at - 1]
                 if self.open[at][1] != out or self.open[at][2] != article:
                     self.end_line()
                     self.region += 1
-                del self.open[at:]
+                self._close(at)
                 break
 
     def handle_data(self, data):
@@ -157,7 +173,10 @@ def _regions(lines: list[tuple[str, int, int, int, bool]]) -> list[tuple[int, in
 
 
 def main_text(html: str) -> str:
-    """Blocks of the page's article joined by blank lines; empty if there are none."""
+    """Blocks of the page's article joined by blank lines; empty if there are none.
+
+    Malformed markup never fails: unknown declarations are skipped, unclosed elements end with the page.
+    """
     parser = _Lines()
     parser.feed(html)
     parser.close()
