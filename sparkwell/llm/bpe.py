@@ -30,7 +30,11 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 NO_PAIR = np.int64(2**62)
 TREE_CELLS = 2**19
-REMEMBERED_PARTS = 300_000
+#: Memory for the ids of parts seen before, and the longest part that is kept there.
+REMEMBERED_BYTES = 80_000_000
+LONGEST_REMEMBERED = 64
+#: What a remembered part takes besides its characters and ids.
+ENTRY_BYTES = 220
 
 
 class Vocabulary:
@@ -49,6 +53,7 @@ class Vocabulary:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.size = size
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     @cached_property
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
@@ -72,14 +77,23 @@ class Vocabulary:
         """Token ids of each text."""
         split = [self._cut(text) for text in texts]
         new = set().union(*split) - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED_PARTS:
-            self.known.clear()
-            new = set().union(*split)
         self._learn(list(new))
         ids = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        self._forget(new)
         ends = np.cumsum([0] + [len(x) // 4 for x in ids])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
+    def _forget(self, new: set[str]) -> None:
+        """Drop new parts that are long, and everything once it takes too much memory."""
+        for part in new:
+            if len(part) > LONGEST_REMEMBERED:
+                del self.known[part]
+            else:
+                self.known_bytes += len(part) + len(self.known[part]) + ENTRY_BYTES
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known.clear()
+            self.known_bytes = 0
+
     @staticmethod
     def _cut(text: str) -> list[str]:
         """Parts of a text that no piece crosses, as keys of ``known``.
@@ -87,11 +101,9 @@ class Vocabulary:
         A space before a character that is not white space always starts a
         piece, so plain splitting finds most borders; such parts go without
         their leading space.  A text's first part has none and is marked by
-        one.  Where white space follows a space, the whole text is one part.
+        one.  White space before such a space ends the part before it.
         """
-        if SPACE_RUN.search(text):
-            return [" " + text]
-        first, *rest = text.split(" ")
+        first, *rest = BEFORE_WORD.split(text) if SPACE_RUN.search(text) else text.split(" ")
         return [" " + first, *rest]
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -182,6 +194,7 @@ class Vocabulary:
 
 SPLIT = regex.compile(SPLIT_PATTERN)
 SPACE_RUN = re.compile(r" \s")
+BEFORE_WORD = regex.compile(r" (?=\S)")
 
 
 @lru_cache(maxsize=2)

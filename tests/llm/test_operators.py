@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -235,6 +236,44 @@ def test_main_text_goes_on_after_adverts_and_long_paragraphs():
     assert main_text.main_text(body[0] + menu + body[1]) == "\n\n".join(paragraphs[:2])
 
 
+@pytest.mark.parametrize("name", ["content with-sidebar", "post comments-open", "no-ads", "has-comments wide"])
+def test_main_text_stays_in_wrappers_named_for_the_layout(name):
+    story = f"{words(1, 80)}\n\n{words(2, 80)}"
+    inside = "".join(f"<p>{text}</p>" for text in story.split("\n\n"))
+    assert main_text.main_text(f'<div class="{name}">{inside}<div class="comments-list"><p>{words(3, 80)}</p></div></div>') == story
+
+
+@pytest.mark.parametrize("broken", ["<![foo[ bar", "<![foo[ bar>", "<![CDATA[ x", "<!ELEMENT br EMPTY>", "<!", "<!-", "</", "<p a='", "<![if !IE]>", "&#xFFFFFFFF;"])
+def test_main_text_survives_malformed_markup(broken):
+    story = words(1, 80)
+    assert main_text.main_text(f"<p>{story}</p>{broken}").startswith(story)
+    assert isinstance(main_text.main_text(f"<p>a</p>{broken}<p>{story}</p>{broken}{broken}"), str)
+
+
+@pytest.mark.parametrize("tags", ["<b>", "<i></b>", "<p><b>", "<div>", "<li><a href=x>"])
+def test_main_text_takes_unclosed_tags_in_linear_time(tags):
+    def seconds(count: int) -> float:
+        start = time.process_time()
+        assert main_text.main_text(tags * count + "<p>" + words(1, 80)).endswith(words(1, 80))
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(60_000) < 40 * max(seconds(6_000), 0.02)
+
+
+def test_encoder_memory_is_bounded_and_ids_stay_right(rank_path, monkeypatch):
+    with open(rank_path, "rb") as file:
+        lines = file.read()
+    own, limit = bpe.Vocabulary(lines), 40_000
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", limit)
+    public = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=own.ranks, special_tokens={})
+    rng = random.Random(4)
+    for _ in range(30):
+        texts = ["".join(rng.choices(("ab", "  ", " ", "\n", "\t ", "é", " x", "'s", "\u3000", "\x1c", "\x85", "7", "y" * 90), k=60)) for _ in range(20)]
+        assert own.encode(texts).to_pylist() == [public.encode_ordinary(text) for text in texts]
+        assert own.known_bytes <= limit and all(len(part) <= bpe.LONGEST_REMEMBERED for part in own.known)
+
+
 def test_article_marks_add_to_the_ratio_only():
     story, more = words(1, 80), words(2, 80)
     cards = "".join(f'<article><h3><a href="/{i}">Card {i}</a></h3></article>' for i in range(4))
