@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,13 +54,35 @@ def _count_words(parcel: pa.Table) -> pa.Table:
     })
 
 
+def _frequent_words(bucket: pa.Table, min_count: int) -> pa.Table:
+    """The bucket's frequent words with their groups: for each parcel and language those that it has, and once all.
+
+    Rows without a parcel hold all; those with a total, how many words of the language the bucket has.
+    """
+    both = pc.binary_join_element_wise(bucket["lang"], bucket["word"], " ").combine_chunks().dictionary_encode()
+    codes = both.indices.to_numpy().astype(np.int64)
+    counts = np.zeros(len(both.dictionary), np.int64)
+    np.add.at(counts, codes, bucket["count"].to_numpy())
+    groups = (bucket["bucket"][0].as_py() << 32) + codes
+    rows = pa.table({"parcel": bucket["parcel"], "lang": bucket["lang"], "words": bucket["word"], "groups": groups, "counts": counts[codes]})
+    _, once = np.unique(codes, return_index=True)
+    vocabulary = rows.take(once).set_column(0, "parcel", pa.nulls(len(once), pa.int32()))
+    frequent = pa.concat_tables([rows, vocabulary]).filter(pc.field("counts") >= min_count)
+    # One thread keeps the lists of a row in the same order.
+    lists = [(name, "list") for name in ("words", "groups", "counts")]
+    found = frequent.group_by(["parcel", "lang"], use_threads=False).aggregate(lists)
+    found = found.rename_columns([name.removesuffix("_list") for name in found.column_names])
+    totals = vocabulary.group_by("lang").aggregate([("counts", "sum")]).rename_columns(["lang", "total"])
+    return pa.concat_tables([found, totals], promote_options="default").select(["parcel", "lang", "words", "groups", "counts", "total"])
+
+
 def _word_places(parcel: pa.Table, known: pa.Table) -> pa.Table:
     """The relation of single words: at every place the word's group, or -1 for a rare word or a gap."""
     if not len(parcel):
         return pa.table({name: [] for name in PLACES.names}, PLACES)
     groups: dict[str, dict[bytes, int]] = {}
-    for lang, word, group in zip(known["lang"].to_pylist(), known["word"].cast(pa.binary()).to_pylist(), known["group"].to_pylist()):
-        groups.setdefault(lang, {})[word] = group
+    for lang, words, names in zip(known["lang"].to_pylist(), known["words"], known["groups"]):
+        groups.setdefault(lang, {}).update(zip(words.values.cast(pa.binary()).to_pylist(), names.values.to_pylist()))
     places = [np.array([], np.int64)]
     for lang, text in zip(parcel["lang"].to_pylist(), texts(parcel)):
         if lang in groups:
@@ -194,11 +217,16 @@ def frequent_phrases(
     named = docs.select("doc_id", "text", F.coalesce("lang", F.lit(NO_LANG)).alias("lang"))
     dealt, parcels = deal(named, ["lang"], parcel_chars)
     by_parcel = dealt.groupBy("parcel")
-    seen = saved(by_parcel.applyInArrow(_count_words, "parcel int, lang string, word string, count bigint"), "seen")
-    totals = seen.groupBy("lang").agg(F.sum("count").alias("total"))
-    counted = seen.groupBy("lang", "word").agg(F.sum("count").alias("n")).where(F.col("n") >= min_count)
-    words = saved(counted.withColumn("group", F.monotonically_increasing_id()), "words")
-    known = seen.join(words, ["lang", "word"]).select("parcel", "lang", "word", "group")
+    seen = by_parcel.applyInArrow(_count_words, "parcel int, lang string, word string, count bigint")
+    answers = saved(
+        seen.withColumn("bucket", F.pmod(F.xxhash64("lang", "word"), F.lit(parcels)).cast("int")).groupBy("bucket").applyInArrow(
+            lambda bucket: _frequent_words(bucket, min_count),
+            "parcel int, lang string, words array<string>, groups array<bigint>, counts array<bigint>, total bigint",
+        ), "words",
+    )
+    totals = answers.where("total is not null").groupBy("lang").agg(F.sum("total").alias("total"))
+    words = answers.where("parcel is null").select("lang", F.inline(F.arrays_zip("words", "groups", "counts"))).toDF("lang", "word", "group", "n")
+    known = answers.where("parcel is not null").select("parcel", "lang", "words", "groups")
     places_type = "parcel int, items binary, at binary, groups binary"
     places = saved(by_parcel.cogroup(known.groupBy("parcel")).applyInArrow(_word_places, places_type), "places1")
 
