@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audit, commerce, dimension, shop, shop_run, store
+from .plans import audit, column_types, commerce, dimension, shop, shop_run, store
 from .plans.hospital import care, reports, run
 from .sources import files
 
@@ -43,7 +43,7 @@ def catalogue() -> dict[str, Job]:
         "no_show_by_department": run.no_show_by_department_job,
         "stay_by_department": run.stay_by_department_job,
     }
-    for module in (commerce, shop, store, dimension, audit, reports, care, run):
+    for module in (column_types, commerce, shop, store, dimension, audit, reports, care, run):
         for name in dir(module):
             if name.endswith("_job") and not name.startswith("_") and name[:-4] not in jobs:
                 jobs[name[:-4]] = getattr(module, name)

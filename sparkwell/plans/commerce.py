@@ -236,6 +236,26 @@ def rfm_scores(star: Star, tiles: int = 4, scoring: str = "best_high") -> DataFr
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_total_score"))
 
 
+def customer_30_day_spend(star: Star, days: int = 30) -> DataFrame:
+    """Each order with its customer's orders and spend in the ``days`` up to it, and the spend in all so far.
+
+    Orders of one day count for each other.  They are summed per day first, so the window over a customer's
+    days holds no more rows than the calendar, however many orders the customer has."""
+    lines = star.items.where(F.col("quantity") >= 1)
+    values = lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("order_value"))
+    orders = counted_orders(star).select("order_id", "customer_id", "order_date").join(values, "order_id")
+    by_day = orders.groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_value").cast("decimal(38,2)").alias("spend"))
+    upto = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
+    recent, ever = upto.rangeBetween(1 - days, 0), upto.rangeBetween(Window.unboundedPreceding, 0)
+    history = by_day.select(
+        "customer_id", "order_date", F.sum("orders").over(recent).alias("orders_30d"),
+        F.sum("spend").over(recent).cast("decimal(38,2)").alias("spend_30d"),
+        F.sum("spend").over(ever).cast("decimal(38,2)").alias("spend_to_date"))
+    return orders.join(history, ["customer_id", "order_date"]).select(
+        "order_id", "customer_id", "order_date", "order_value", "orders_30d", "spend_30d", "spend_to_date")
+
+
 def sold_lines(star: Star) -> DataFrame:
     """Lines of counted orders with at least one whole unit, with their order's date."""
     orders = counted_orders(star).select("order_id", "order_date")
@@ -340,6 +360,7 @@ churn_status_job = _job(churn_status)
 customer_segments_job = _job(customer_segments)
 rfm_scores_job = _job(rfm_scores)
 frequently_bought_together_job = _job(frequently_bought_together)
+customer_30_day_spend_job = _job(customer_30_day_spend)
 
 
 def product_last_sale_job(spark: SparkSession, data_dir: str, as_of: dt.date = SHOP_AS_OF) -> DataFrame:
@@ -368,4 +389,5 @@ SQL_CHECKED_REPORTS = (
     "top_products_by_revenue", "aov_by_segment", "customer_ltv_rank", "monthly_revenue_trend",
     "monthly_growth", "customer_running_spend", "cohort_sizes", "cohort_retention", "churn_status",
     "customer_segments", "rfm_scores", "product_last_sale", "frequently_bought_together",
+    "customer_30_day_spend",
 )
