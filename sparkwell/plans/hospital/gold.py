@@ -20,8 +20,7 @@ from ...functions.rules import threshold_status, within_status
 from ...operators.ranking import previous_in_key
 
 KPI_COLUMNS = ("kpi_name", "kpi_value", "unit", "target_threshold", "threshold_status")
-GOLD_LINEAGE = ("_gold_load_timestamp", "_gold_batch_id", "_kpi_period", "_kpi_version",
-                "_silver_source_tables", "_department_id", "_report_as_of_date", "_is_restatement")
+GOLD_LINEAGE = ("_loaded_at", "_load_batch", "_read_from", "_as_of")
 READMIT_DAYS = 30
 
 
@@ -118,14 +117,7 @@ def stay_by_department(appts: DataFrame) -> DataFrame:
         half_up_ratio(F.sum("length_of_stay_days"), F.count("length_of_stay_days")).alias("avg_length_of_stay_days"))
 
 
-def gold_lineage(df: DataFrame, run: RunContext, sources: str, period: str = "DAILY") -> DataFrame:
-    return df.withColumns({
-        "_gold_load_timestamp": F.lit(run.started_at).cast("timestamp"),
-        "_gold_batch_id": F.lit(run.batch_id),
-        "_kpi_period": F.lit(period),
-        "_kpi_version": F.lit(1),
-        "_silver_source_tables": F.lit(sources),
-        "_department_id": F.col("department") if "department" in df.columns else F.lit(None).cast("string"),
-        "_report_as_of_date": F.lit(run.as_of),
-        "_is_restatement": F.lit(False),
-    })
+def gold_lineage(df: DataFrame, run: RunContext, sources: str) -> DataFrame:
+    """When, by which run, from which tables and for which day the figures were made."""
+    return df.withColumns({"_loaded_at": F.lit(run.started_at).cast("timestamp"), "_load_batch": F.lit(run.batch_id),
+                           "_read_from": F.lit(sources), "_as_of": F.lit(run.as_of)})
