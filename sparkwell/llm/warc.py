@@ -152,7 +152,9 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                         offset += len(member)
                 yield pa.RecordBatch.from_pylist(rows, _schema(INDEX))
 
-    return archives.repartition("archive").mapInArrow(rewrite, INDEX)
+    # The names are few bytes, so adaptive execution would put all archives into one task without a stated number.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.repartition(tasks, "archive").mapInArrow(rewrite, INDEX)
 
 
 def _schema(fields: str) -> pa.Schema:
