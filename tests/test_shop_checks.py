@@ -34,4 +34,11 @@ def test_clean_star_counts_and_no_orphans(spark, sf001, out_dir):
     assert i.join(o, "order_id", "left_anti").count() == 0
     assert i.join(p, "product_id", "left_anti").count() == 0
     assert dict(i.dtypes)["quantity"] == "int" and dict(o.dtypes)["order_date"] == "date"
-    assert dict(p.dtypes)["price"] == "decimal(12,2)"
+    assert dict(p.dtypes)["price"] == "decimal(22,2)"
+
+
+def test_high_prices_are_kept(spark):
+    rows = [(1, "pen", "Toys", "10000000000"), (2, "cup", "Toys", "99999999999999999999.99"), (3, "hat", "Toys", "0")]
+    raw = spark.createDataFrame(rows, "product_id long, product_name string, category string, price string")
+    kept = {row.product_id: str(row.price) for row in shop.clean_products(raw, copies_share_ids=True).collect()}
+    assert kept == {1: "10000000000.00", 2: "99999999999999999999.99"}
