@@ -13,10 +13,15 @@ def as_text(df: DataFrame, name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def record_hash(df: DataFrame, cols: list[str] | None = None) -> Column:
-    """SHA-256 hex of the columns as text joined by ``||``, NULL taken as empty text."""
+def record_text(df: DataFrame, cols: list[str] | None = None) -> Column:
+    """The columns as text joined by ``||``, NULL taken as empty text."""
     names = cols if cols is not None else [c for c in df.columns if not c.startswith("_")]
-    return F.sha2(F.concat_ws("||", *[as_text(df, n) for n in names]), 256)
+    return F.concat_ws("||", *[as_text(df, n) for n in names])
+
+
+def record_hash(df: DataFrame, cols: list[str] | None = None) -> Column:
+    """SHA-256 hex of ``record_text``."""
+    return F.sha2(record_text(df, cols), 256)
 
 
 def sha256_hex(c: Column, salt: str | None = None) -> Column:

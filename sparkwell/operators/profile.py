@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .copies import count_rows
 from .ranking import running_sum_global
 
 
@@ -30,14 +31,10 @@ def profile_nulls(df: DataFrame, total_name: str = "*total*") -> DataFrame:
 def profile_duplicates(df: DataFrame, table_name: str) -> DataFrame:
     """Total rows, distinct rows (NULLs compare equal) and surplus copies.
 
-    Grouping by every column pre-aggregates copies map-side, so a row repeated
-    a billion times costs one partial-aggregate entry per task."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(
-        F.lit(table_name).alias("table_name"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-    ).withColumn("surplus_rows", F.col("total_rows") - F.col("distinct_rows"))
+    Rows meet by fingerprint; only those whose fingerprint repeats are compared in full."""
+    return count_rows(df).select(
+        F.lit(table_name).alias("table_name"), F.col("total_rows").cast("long"), F.col("distinct_rows").cast("long"),
+        (F.col("total_rows") - F.col("distinct_rows")).cast("long").alias("surplus_rows"))
 
 
 def grouped_exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:

@@ -6,9 +6,10 @@
   blocks, a block being a Parquet file or a CSV file split.  The per-block
   counts table has one row per block.
 * ``_is_duplicate``: the row's hash occurs more than once; every copy is flagged.
-  Counts per hash are an aggregation joined back on the hash, so a group of
-  copies holding a third of the feed is reduced map-side and its join is
-  split by adaptive execution instead of landing in one window task.
+  Rows are screened by a short fingerprint first, so hashes are computed,
+  shuffled and counted only for rows that may have a copy.  Counts are an
+  aggregation joined back on the hash, so a group of copies holding a third of
+  the feed is reduced map-side and its join is split by adaptive execution.
 * Seven lineage columns fixed once per run.
 """
 
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ...context import RunContext
-from ...functions.hashing import record_hash
-from ...sources.tables import read_csv, read_typed_csv, table_path, write_partitioned
+from ...functions.hashing import record_hash, record_text
+from ...operators.copies import repeated_values
+from ...sources.split_csv import read_split_csv
+from ...sources.tables import read_csv, table_path, write_partitioned
 from .feeds import SOURCE_SYSTEM, Feed
 
 BRONZE_SYSTEM_COLUMNS = ("_record_hash", "_raw_row_number", "_is_duplicate", "_ingestion_timestamp",
@@ -37,7 +40,7 @@ def scan_feed(spark: SparkSession, path: str, fmt: str = "parquet", columns: str
 
     Parquet gives the row index inside the file, so the block is the whole
     file.  CSV has no row index: blocks are the file splits (``file_block_start``)
-    and rows are counted in scan order inside each split.  CSV columns take the
+    and rows are counted in stored order inside each split.  CSV columns take the
     types of ``columns`` (``name type, ...``) and stay text without them."""
     if fmt == "parquet":
         return (spark.read.parquet(path)
@@ -45,8 +48,9 @@ def scan_feed(spark: SparkSession, path: str, fmt: str = "parquet", columns: str
                               "_row": F.col("_metadata.row_index")}))
     if fmt != "csv":
         raise ValueError(f"unsupported feed format {fmt!r}")
-    scan = read_typed_csv(spark, path, StructType.fromDDL(columns)) if columns else read_csv(spark, path)
-    raw = (scan.withColumns({"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
+    if columns:
+        return read_split_csv(spark, path, StructType.fromDDL(columns), positions=True)
+    raw = (read_csv(spark, path).withColumns({"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
                          "_mid": F.monotonically_increasing_id()}))
     # One row per file split: left to adaptive execution to broadcast or shuffle.
     first = raw.groupBy("_file", "_block").agg(F.min("_mid").alias("_first"))
@@ -68,8 +72,8 @@ def bronze_frame(raw: DataFrame, source_cols: list[str], run: RunContext) -> Dat
     """Bronze rows for a scanned feed (``scan_feed``)."""
     hashed = raw.withColumn("_record_hash", record_hash(raw, source_cols))
     numbered = source_row_numbers(hashed)
-    # Few hashes repeat, so only those are joined back.
-    copies = hashed.groupBy("_record_hash").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    text = record_text(raw, source_cols)
+    copies = repeated_values(raw, F.sha2(text, 256), F.xxhash64(text), "_record_hash")
     flagged = numbered.join(copies, "_record_hash", "left").withColumn("_is_duplicate", F.col("_copies").isNotNull())
     lineage = {
         "_ingestion_timestamp": F.lit(run.started_at).cast("timestamp"),

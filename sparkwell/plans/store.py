@@ -19,7 +19,8 @@ from ..functions.rules import three_tiers
 from ..operators.profile import profile_describe
 from ..operators.ranking import bucketed_row_number, global_rank
 from ..operators.relational import count_where, duplicate_keys, rows_at_maximum
-from ..sources.tables import read_table, read_typed_csv, write_table
+from ..sources.split_csv import read_split_csv
+from ..sources.tables import read_table, write_table
 from .dimension import UPDATES, scd2_replay
 
 LEDGER = "retail_lines"
@@ -295,7 +296,7 @@ def import_ledger(spark: SparkSession, path: str, out_dir: str | None = None, en
     Column names are cleaned, order and ship dates parsed (what is no real date becomes NULL) and
     empty fields are NULL.  A file whose names clash or aren't the ledger's is refused."""
     schema = StructType.fromDDL(LEDGER_TYPES)
-    lines = read_typed_csv(spark, path, schema, encoding)
+    lines = read_split_csv(spark, path, schema, encoding)
     texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
     typed = lines.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts}).withColumns(
         {c: parse_mdy_date(F.col(c)) for c in ("order_date", "ship_date")})
