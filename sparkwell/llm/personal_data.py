@@ -3,9 +3,11 @@
 The patterns find what has the exact form of an e-mail or IP address, a card or
 a phone number.  The field scores whole candidate spans by their shape, length
 and surroundings and chooses borders and kinds together by dynamic programming
-over spans of bounded length.  It learns from sure spans of a sample of texts
-and then finds look-alikes that the patterns miss, such as account numbers that
-are no valid card, and secret keys.  Pattern spans always stay as they are.
+over spans of bounded length.  It learns from sure spans of a sample of texts,
+in half of its turns from nothing but what names a span, as in ``token =``.  So
+it finds look-alikes that the patterns miss, such as account numbers that are no
+valid card, and also keys and numbers of other forms that carry a known name.
+Pattern spans always stay as they are.
 """
 
 from __future__ import annotations
@@ -13,7 +15,10 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import defaultdict
+from array import array
+from bisect import bisect_right
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -44,9 +49,17 @@ ATOM = re.compile(r"[^\W_]+|[^\s]")
 HEX = re.compile(r"(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F]{24,}")
 LONG_NUMBER = re.compile(r"(?<![0-9])[0-9]{12,19}(?![0-9])")
 MOST_ATOMS = 16
+#: A name right before a span, as in ``token: "``.
+NAME = re.compile(r"([^\W\d_]{2,20})[^\S\n]?[:=#][^\S\n]?[\"']?\Z")
+NAME_CHARS = 26
 
+#: The field learns from at most this many different texts and passages of them.
 SAMPLE_TEXTS = 250
-ROUNDS = 3
+SAMPLE_PASSAGES = 2000
+PASSAGE_CHARS = 300
+#: Dates, times, years and amounts, taught as nobody's data.
+EVERYDAY = ("on 2024-01-05 at 12:30", "since 31.12.1999", "from 10/11/2023 to 12/11/2023", "about 1,250,000 of 3.14159", "in 2019-2020")
+ROUNDS = 20
 STEP = 0.3
 
 
@@ -104,19 +117,39 @@ def _shape(atom: str) -> str:
     return "a" if atom.isalnum() else atom
 
 
-def _features(text: str, atoms: list[tuple[int, int, str]], first: int, last: int) -> list[str]:
-    """Features of a whole candidate span."""
-    shapes = [shape for _, _, shape in atoms[first : last + 1]]
+Atom = tuple[int, int, str, bool, bool, str]
+#: What a candidate span is scored by: its atoms' shapes, whether text is joined to it on either side, its name.
+Look = tuple[tuple[str, ...], bool, bool, str]
+
+
+def atoms(text: str, start: int, end: int) -> Iterator[Atom]:
+    """Start, end and shape of every atom, whether others are joined to it before and after, and what names it."""
+    for found in ATOM.finditer(text, start, end):
+        first, last = found.span()
+        before, after, next_one = text[first - 1 : first] if first else "", text[last : last + 1], text[last + 1 : last + 2]
+        name = NAME.search(text[max(0, first - NAME_CHARS) : first])
+        yield (first, last, _shape(found[0]), before.isalnum() or before in ("@", ".", "+", "-", "/"),
+               after.isalnum() or after == "@" or after in (".", "-", "/") and next_one.isalnum(), name[1].lower() if name else "")
+
+
+def looks(recent: deque[Atom] | list[Atom]) -> Iterator[tuple[int, Look]]:
+    """The candidate spans that end with the last of the ``recent`` atoms, shortest first, with their lengths."""
+    shapes: tuple[str, ...] = ()
+    for atom in reversed(recent):
+        shapes = (atom[2], *shapes)
+        yield len(shapes), (shapes, atom[3], recent[-1][4], atom[5])
+
+
+@lru_cache(maxsize=50_000)
+def _features(look: Look, by_name: bool = False) -> tuple[str, ...]:
+    """Features of a whole candidate span; with ``by_name`` only the name and borders of those that have a name."""
+    shapes, joined_before, joined_after, name = look
+    if by_name and name:
+        return (f"name {name}, joined {joined_before or joined_after}, ends in a sign {not shapes[-1].isalnum()}",)
     digits = sum(int(shape[1:]) for shape in shapes if shape[0] == "9" and len(shape) > 1)
-    start, end = atoms[first][0], atoms[last][1]
-    before, after = text[start - 1 : start], text[end : end + 1]
     signs = "".join(shape for shape in shapes if len(shape) == 1 and not shape.isalnum())
-    return [
-        "any", f"digits {min(digits, 20)}", f"signs {signs[:12]}", f"first {shapes[0][:1]}", f"last {shapes[-1][:1]}",
-        f"atoms {len(shapes)}", f"@ {shapes.count('@')}", f"key {'key' in shapes}",
-        f"joined before {before.isalnum() or before in ('@', '.', '+', '-') and before != ''}",
-        f"joined after {after.isalnum() or after == '@'}",
-    ]
+    return ("any", f"joined before {joined_before}", f"joined after {joined_after}", f"digits {min(digits, 20)}", f"short {digits < 8}", f"signs {signs[:12]}", f"first {shapes[0][:1]}",
+            f"last {shapes[-1][:1]}", f"atoms {len(shapes)}", f"@ {shapes.count('@')}", f"key {'key' in shapes}")
 
 
 def _add(total: float, more: float) -> float:
@@ -130,91 +163,132 @@ class SpanField:
     def __init__(self):
         self.weights: dict[tuple[str, str], float] = defaultdict(float)
 
-    def _candidates(self, text: str, start: int, end: int):
-        """Atoms of a stretch, and for each last atom the spans that end there with their features."""
-        atoms = [(m.start(), m.end(), _shape(m[0])) for m in ATOM.finditer(text, start, end)]
-        spans = [
-            [(first, _features(text, atoms, first, last)) for first in range(max(0, last - MOST_ATOMS + 1), last + 1)]
-            for last in range(len(atoms))
-        ]
-        return atoms, spans
+    def scores(self, look: Look, by_name: bool = False) -> tuple[float, ...]:
+        """A candidate's score as each of ``KINDS``."""
+        get, features = self.weights.get, _features(look, by_name)
+        return tuple(sum(get((kind, feature), 0.0) for feature in features) for kind in KINDS)
 
-    def _score(self, kind: str, features: list[str]) -> float:
-        get = self.weights.get
-        return sum(get((kind, feature), 0.0) for feature in features)
-
-    def learn(self, text: str, sure: list[Span]) -> None:
+    def learn(self, passage: str, sure: list[Span], by_name: bool = False) -> None:
         """A step up the likelihood of each stretch's sure spans, by sums over all segmentations."""
-        for stretch in STRETCH.finditer(text):
-            if stretch.end() - stretch.start() > 300:
-                continue
-            atoms, spans = self._candidates(text, *stretch.span())
-            n = len(atoms)
-            scores = [[[self._score(kind, features) for kind in KINDS] for _, features in ends] for ends in spans]
+        for stretch in STRETCH.finditer(passage):
+            parts = list(atoms(passage, *stretch.span()))
+            n = len(parts)
+            spans = [[(last + 1 - length, look, self.scores(look, by_name))
+                      for length, look in looks(parts[max(0, last + 1 - MOST_ATOMS) : last + 1])] for last in range(n)]
             ahead, behind = [0.0] + [-math.inf] * n, [-math.inf] * n + [0.0]
             for last in range(n):
                 total = ahead[last]
-                for (first, _), kinds in zip(spans[last], scores[last]):
+                for first, _, kinds in spans[last]:
                     for score in kinds:
                         total = _add(total, ahead[first] + score)
                 ahead[last + 1] = total
             for last in range(n - 1, -1, -1):
                 behind[last] = _add(behind[last], behind[last + 1])
-                for (first, _), kinds in zip(spans[last], scores[last]):
+                for first, _, kinds in spans[last]:
                     for score in kinds:
                         behind[first] = _add(behind[first], behind[last + 1] + score)
             for last in range(n):
-                for (first, features), kinds in zip(spans[last], scores[last]):
+                for first, look, kinds in spans[last]:
                     for kind, score in zip(KINDS, kinds):
                         chance = math.exp(min(0.0, ahead[first] + score + behind[last + 1] - ahead[n]))
-                        step = STEP * (((kind, atoms[first][0], atoms[last][1]) in sure) - chance)
+                        step = STEP * (((kind, parts[first][0], parts[last][1]) in sure) - chance)
                         if abs(step) > 1e-4:
-                            for feature in features:
+                            for feature in _features(look, by_name):
                                 self.weights[kind, feature] += step
 
-    def best(self, text: str, start: int, end: int, taken: list[Span]) -> list[Span]:
-        """The best segmentation of a stretch into spans that leave ``taken`` ones alone."""
-        atoms, spans = self._candidates(text, start, end)
-        best: list[tuple[float, int, str | None]] = [(0.0, 0, None)]
-        for last in range(len(atoms)):
-            choice = (best[last][0], last, None)
-            for first, features in spans[last]:
-                if not _overlaps(taken, atoms[first][0], atoms[last][1]):
-                    for kind in KINDS:
-                        score = best[first][0] + self._score(kind, features)
-                        if score > choice[0]:
-                            choice = (score, first, kind)
-            best.append(choice)
-        found, last = [], len(atoms)
-        while last:
-            _, first, kind = best[last]
-            if kind:
-                found.append((kind, atoms[first][0], atoms[last - 1][1]))
-            last = first
-        return found
-
-    def more_spans(self, text: str, base: list[Span]) -> list[Span]:
-        """Spans that the field adds; what looks like a base kind but failed its pattern counts as an account."""
-        if not DIGIT_OR_AT.search(text):
-            return []
-        added = []
-        for stretch in STRETCH.finditer(text):
-            taken = [span for span in base if span[1] < stretch.end() and stretch.start() < span[2]]
-            for kind, start, end in self.best(text, *stretch.span(), taken):
-                added.append((kind if kind in MORE_KINDS else "account", start, end))
-        return added
-
-
-def fit_span_field(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> SpanField:
-    """Learn from the sure spans of ``sample`` different texts that have digits, those that hash lowest."""
-    rows = docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") < 4000)).select("text", F.xxhash64("text").alias("hash"))
-    # Tasks compare hashes; only the chosen texts reach the driver, copies once.
+    def best_scores(self, look: Look) -> tuple[float, ...]:
+        """The higher of what a candidate's form and its name speak for."""
+        return tuple(map(max, self.scores(look), self.scores(look, by_name=True)))
+
+    def finder(self) -> Callable[[str, list[Span]], list[Span]]:
+        """A function from a text and its pattern spans to the spans that the field adds.
+
+        What looks like a base kind but failed its pattern counts as an account."""
+        scores = lru_cache(maxsize=50_000)(self.best_scores)
+
+        def more_spans(text: str, base: list[Span]) -> list[Span]:
+            if not DIGIT_OR_AT.search(text):
+                return []
+            taken = joined_ranges(base)
+            return [(kind if kind in MORE_KINDS else "account", start, end)
+                    for stretch in STRETCH.finditer(text) for kind, start, end in best_spans(text, *stretch.span(), taken, scores)]
+
+        return more_spans
+
+
+def joined_ranges(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of what the spans cover, in order and without overlaps."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end in sorted(span[1:] for span in spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def best_spans(text: str, start: int, end: int, taken: tuple[list[int], list[int]],
+               scores: Callable[[Look], tuple[float, ...]]) -> list[Span]:
+    """The best segmentation of a stretch into spans that leave the ``taken`` ranges alone.
+
+    Only the last ``MOST_ATOMS`` atoms are held with their candidates; of all earlier ones, a few numbers each."""
+    recent: deque[Atom] = deque(maxlen=MOST_ATOMS)
+    totals = deque([0.0], maxlen=MOST_ATOMS + 1)
+    starts, ends, lengths, kinds = array("q"), array("q"), array("b"), array("b")
+    for atom in atoms(text, start, end):
+        at = bisect_right(taken[0], atom[1] - 1) - 1
+        if at >= 0 and taken[1][at] > atom[0]:
+            recent.clear()
+        else:
+            recent.append(atom)
+        total, length, kind = totals[-1], 1, -1
+        for size, look in looks(recent):
+            for number, score in enumerate(scores(look)):
+                if totals[-size] + score > total:
+                    total, length, kind = totals[-size] + score, size, number
+        totals.append(total)
+        for column, value in zip((starts, ends, lengths, kinds), (atom[0], atom[1], length, kind)):
+            column.append(value)
+    found, last = [], len(starts)
+    while last:
+        first = last - lengths[last - 1]
+        if kinds[last - 1] >= 0:
+            found.append((KINDS[kinds[last - 1]], starts[first], ends[last - 1]))
+        last = first
+    return found
+
+
+def passages(text: str) -> list[str]:
+    """Every stretch of a text with what stands before it; long ones up to the last space in ``PASSAGE_CHARS``."""
+    found = []
+    for stretch in STRETCH.finditer(text):
+        start, end = stretch.span()
+        if end - start > PASSAGE_CHARS:
+            space = text.rfind(" ", start, start + PASSAGE_CHARS)
+            end = space if space > 0 else start + PASSAGE_CHARS
+        lead = DIGIT_OR_AT.split(text[max(0, start - NAME_CHARS) : start])[-1]
+        found.append(lead + text[start:end])
+    return found
+
+
+def fit_span_field(docs: DataFrame, sample: int = SAMPLE_TEXTS, most_passages: int = SAMPLE_PASSAGES) -> SpanField:
+    """Learn from passages with digits or @ of ``sample`` different texts, those that hash lowest.
+
+    Texts of any length take part; ``most_passages`` bounds what reaches the driver."""
+    rows = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("hash"))
+    # Tasks compare hashes and cut the chosen texts into passages.
     last = rows.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
-    texts = sorted(row.text for row in rows.where(F.col("hash") <= F.lit(last).cast("bigint")).select("text").distinct().collect())
+    cut = text_function(lambda: lambda texts: pa.array(list(map(passages, texts)), pa.list_(pa.string())), "array<string>", pa.list_(pa.string()))
+    chosen = rows.where(F.col("hash") <= F.lit(last).cast("bigint")).select(F.explode(cut("text")).alias("passage")).distinct()
+    lessons = [row.passage for row in chosen.orderBy(F.xxhash64("passage"), "passage").limit(most_passages).collect()]
     field = SpanField()
-    for _ in range(ROUNDS):
-        for text in texts:
-            field.learn(text, sure_spans(text))
+    for turn in range(ROUNDS):
+        for passage in lessons:
+            field.learn(passage, sure_spans(passage), by_name=turn % 2 == 0)
+        for passage in EVERYDAY if lessons else ():
+            field.learn(passage, [])
     field.weights = {key: weight for key, weight in field.weights.items() if abs(weight) > 1e-3}
     return field
 
@@ -226,13 +300,18 @@ SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), (
 def personal_spans(field: SpanField):
     """Column function: text to its spans (``SPANS``) by kind, then start, in characters; none for NULL and empty texts."""
 
-    def find(text: str) -> list[dict]:
-        base = base_spans(text)
-        spans = [(*span, True) for span in base] + [(*span, False) for span in field.more_spans(text, base)]
-        spans.sort(key=lambda span: (KINDS.index(span[0]), span[1]))
-        return [dict(zip(("kind", "start", "end", "base"), span)) for span in spans]
+    def setup():
+        more_spans = field.finder()
+
+        def find(text: str) -> list[dict]:
+            base = base_spans(text)
+            spans = [(*span, True) for span in base] + [(*span, False) for span in more_spans(text, base)]
+            spans.sort(key=lambda span: (KINDS.index(span[0]), span[1]))
+            return [dict(zip(("kind", "start", "end", "base"), span)) for span in spans]
+
+        return lambda texts: pa.array(list(map(find, texts)), SPANS_TYPE)
 
-    return text_function(lambda: lambda texts: pa.array(list(map(find, texts)), SPANS_TYPE), SPANS, SPANS_TYPE)
+    return text_function(setup, SPANS, SPANS_TYPE)
 
 
 def masked(text: Column, spans: Column) -> Column:
