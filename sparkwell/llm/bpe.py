@@ -5,7 +5,8 @@ own.  The leaves of a piece's segment tree are its byte positions; a leaf
 holds the rank of the pair that starts there, so the root names the leftmost
 pair of minimum rank.  A merge changes three leaves (the merged pair, its
 right half, the live neighbour on the left) and their ancestors only.  The
-trees of many pieces are kept in one array and merged side by side.
+trees of many pieces are kept in one array and merged side by side.  The tree
+of a short piece is a root right above its leaves.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 NO_PAIR = np.int64(2**62)
 TREE_CELLS = 2**19
+#: Up to this many bytes the smallest leaf is found faster than the ancestors of a leaf are kept.
+SHORT_PIECE = 32
 #: Memory for the ids of parts seen before, and the longest part that is kept there.
 REMEMBERED_BYTES = 80_000_000
 LONGEST_REMEMBERED = 64
@@ -54,6 +57,7 @@ class Vocabulary:
         self.size = size
         self.known: dict[str, bytes] = {}
         self.known_bytes = 0
+        self.known_before: dict[str, bytes] = {}
 
     @cached_property
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +71,11 @@ class Vocabulary:
         )
         return np.array([p for p, _ in pairs] + [NO_PAIR]), np.array([r for _, r in pairs] + [NO_PAIR])
 
+    @cached_property
+    def byte_pairs(self) -> np.ndarray:
+        """The rank of every pair of bytes, at 256 times the first plus the second."""
+        return self.pair_rank(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256))
+
     def pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs, ranks = self.pairs
         pair = left * self.size + right
@@ -77,21 +86,24 @@ class Vocabulary:
         """Token ids of each text."""
         split = [self._cut(text) for text in texts]
         new = set().union(*split) - self.known.keys()
-        self._learn(list(new))
+        self.known.update((part, self.known_before[part]) for part in new & self.known_before.keys())
+        self._learn(list(new - self.known.keys()))
         ids = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
         self._forget(new)
         ends = np.cumsum([0] + [len(x) // 4 for x in ids])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     def _forget(self, new: set[str]) -> None:
-        """Drop new parts that are long, and everything once it takes too much memory."""
-        for part in new:
-            if len(part) > LONGEST_REMEMBERED:
-                del self.known[part]
-            else:
-                self.known_bytes += len(part) + len(self.known[part]) + ENTRY_BYTES
-        if self.known_bytes > REMEMBERED_BYTES:
-            self.known.clear()
+        """Drop new parts that are long, and once half the memory is full those not met since it last was."""
+        for part in [part for part in new if len(part) > LONGEST_REMEMBERED]:
+            del self.known[part]
+            new.remove(part)
+        added = sum(map(len, new)) + sum(map(len, map(self.known.__getitem__, new))) + ENTRY_BYTES * len(new)
+        self.known_bytes += added
+        if self.known_bytes > REMEMBERED_BYTES // 2:
+            # One call's parts may take more than that by themselves.
+            self.known_before = self.known if self.known_bytes <= REMEMBERED_BYTES else {}
+            self.known = {}
             self.known_bytes = 0
 
     @staticmethod
@@ -118,61 +130,62 @@ class Vocabulary:
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets, pa.py_buffer(self.bytes[source])])
 
     def _learn(self, parts: list[str]) -> None:
-        cut = [SPLIT.findall(part[1:] if part[:1] == " " else " " + part) for part in parts]
-        ids: dict[str, bytes] = {}
-        by_width: dict[int, list[tuple[str, bytes]]] = {}
-        for piece in set().union(*cut):
-            raw = piece.encode()
-            if raw in self.ranks:
-                ids[piece] = np.int32(self.ranks[raw]).tobytes()
-            else:
-                by_width.setdefault(1 << (len(raw) - 1).bit_length(), []).append((piece, raw))
-        for width, group in by_width.items():
+        # Letters only: with its leading space such a part is one piece.
+        words = [part for part in parts if part.isascii() and part.isalpha()]
+        self.known.update(zip(words, self._piece_ids([b" " + word.encode() for word in words])))
+        others = [part for part in parts if not (part.isascii() and part.isalpha())]
+        cut = [SPLIT.findall(part[1:] if part[:1] == " " else " " + part) for part in others]
+        pieces = list(set().union(*cut))
+        ids = dict(zip(pieces, self._piece_ids([piece.encode() for piece in pieces])))
+        self.known.update((part, b"".join(map(ids.__getitem__, cuts))) for part, cuts in zip(others, cut))
+
+    def _piece_ids(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece as 32-bit numbers in a row.  A piece that is a token has that token's id alone."""
+        ids = [b""] * len(pieces)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        width = 2
+        while (lengths > width // 2).any() or width == 2:
+            group = np.flatnonzero((lengths <= width) & ((lengths > width // 2) | (width == 2))).tolist()
             step = max(1, TREE_CELLS // width)
             for start in range(0, len(group), step):
                 block = group[start : start + step]
-                merged, counts = self._merge([raw for _, raw in block], width)
+                merged, counts = self._merge([pieces[i] for i in block], width)
                 ends = (np.cumsum(counts) * 4).tolist()
                 blob = merged.astype(np.int32).tobytes()
-                ids.update((piece, blob[start:end]) for (piece, _), start, end in zip(block, [0, *ends], ends))
-        self.known.update((part, b"".join(map(ids.__getitem__, pieces))) for part, pieces in zip(parts, cut))
+                for i, begin, end in zip(block, [0, *ends], ends):
+                    ids[i] = blob[begin:end]
+            width *= 2
+        for i, piece in enumerate(pieces):
+            if piece in self.ranks:
+                ids[i] = np.int32(self.ranks[piece]).tobytes()
+        return ids
 
     def _merge(self, pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
         """Merge pieces of at most ``width`` bytes; the ids of all pieces in a row, and how many each has."""
         n = len(pieces)
         length = np.fromiter(map(len, pieces), np.int64, n)
-        raw = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), np.uint8).reshape(n, width)
+        raw = np.array(pieces, f"S{width}").view(np.uint8).reshape(n, width)
         position = np.arange(width)
         live = position < length[:, None]
         ids = self.byte_ids[raw]
         before = np.tile(position - 1, (n, 1))
         after = np.tile(position + 1, (n, 1))
-        tree = np.full((n, 2 * width), NO_PAIR)
-        rank = self.pair_rank(ids[:, :-1], ids[:, 1:])
-        tree[:, width:-1] = np.where((rank < NO_PAIR) & live[:, 1:], rank * width + position[:-1], NO_PAIR)
-        level = width // 2
-        while level:
-            children = tree[:, 2 * level : 4 * level]
-            tree[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
-            level //= 2
-
-        cells = tree.reshape(-1)
-
-        def put(rows: np.ndarray, leaf: np.ndarray, value: np.ndarray) -> None:
-            root = rows * (2 * width)
-            node = leaf + width
-            cells[root + node] = value
-            for _ in range(width.bit_length() - 1):
-                node = node >> 1
-                cells[root + node] = np.minimum(cells[root + 2 * node], cells[root + 2 * node + 1])
+        rank = self.byte_pairs[raw[:, :-1].astype(np.int64) * 256 + raw[:, 1:]]
+        leaves = np.full((n, width), NO_PAIR)
+        leaves[:, :-1] = np.where((rank < NO_PAIR) & live[:, 1:], rank * width + position[:-1], NO_PAIR)
+        put, roots = _short_trees(leaves) if width <= SHORT_PIECE else _trees(leaves)
 
         def pair_key(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             found = self.pair_rank(ids[rows, left], ids[rows, right])
             return np.where(found < NO_PAIR, found * width + left, NO_PAIR)
 
-        rows = np.flatnonzero(tree[:, 1] < NO_PAIR)
-        while rows.size:
-            best = tree[rows, 1]
+        rows = np.arange(n)
+        while True:
+            best = roots(rows)
+            going = best < NO_PAIR
+            rows, best = rows[going], best[going]
+            if not rows.size:
+                return ids[live], live.sum(1)
             at = best % width
             gone = after[rows, at]
             then = after[rows, gone]
@@ -188,8 +201,38 @@ class Vocabulary:
             left = before[rows, at]
             has = left >= 0
             put(rows[has], left[has], pair_key(rows[has], left[has], at[has]))
-            rows = rows[tree[rows, 1] < NO_PAIR]
-        return ids[live], live.sum(1)
+
+
+def _trees(leaves: np.ndarray):
+    """One segment tree a row: a function that sets a leaf of some rows, and one that gives their roots."""
+    n, width = leaves.shape
+    tree = np.concatenate([np.full_like(leaves, NO_PAIR), leaves], axis=1)
+    level = width // 2
+    while level:
+        children = tree[:, 2 * level : 4 * level]
+        tree[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
+        level //= 2
+    cells = tree.reshape(-1)
+
+    def put(rows: np.ndarray, leaf: np.ndarray, value: np.ndarray) -> None:
+        root = rows * (2 * width)
+        node = leaf + width
+        cells[root + node] = value
+        for _ in range(width.bit_length() - 1):
+            node = node >> 1
+            cells[root + node] = np.minimum(cells[root + 2 * node], cells[root + 2 * node + 1])
+
+    return put, lambda rows: tree[rows, 1]
+
+
+def _short_trees(leaves: np.ndarray):
+    """The same for short rows, whose roots are found from the leaves when asked for."""
+    by_place = np.ascontiguousarray(leaves.T)
+
+    def put(rows: np.ndarray, leaf: np.ndarray, value: np.ndarray) -> None:
+        by_place[leaf, rows] = value
+
+    return put, lambda rows: by_place.min(0)[rows]
 
 
 SPLIT = regex.compile(SPLIT_PATTERN)

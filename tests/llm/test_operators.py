@@ -274,6 +274,17 @@ def test_encoder_memory_is_bounded_and_ids_stay_right(rank_path, monkeypatch):
         assert own.known_bytes <= limit and all(len(part) <= bpe.LONGEST_REMEMBERED for part in own.known)
 
 
+def test_encoder_learns_a_common_word_once(rank_path, monkeypatch):
+    with open(rank_path, "rb") as file:
+        own = bpe.Vocabulary(file.read())
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 40_000)
+    learned, learn = [], own._learn
+    monkeypatch.setattr(own, "_learn", lambda parts: (learned.extend(parts), learn(parts)))
+    for call in range(60):
+        own.encode([f"begin commonplace {' '.join(f'rare{call}x{i}' for i in range(20))}"])
+    assert len(learned) > 1200 and learned.count("commonplace") == 1
+
+
 def test_article_marks_add_to_the_ratio_only():
     story, more = words(1, 80), words(2, 80)
     cards = "".join(f'<article><h3><a href="/{i}">Card {i}</a></h3></article>' for i in range(4))
