@@ -6,10 +6,9 @@
   blocks, a block being a Parquet file or a CSV file split.  The per-block
   counts table has one row per block.
 * ``_is_duplicate``: the row's hash occurs more than once; every copy is flagged.
-  Rows are screened by a short fingerprint first, so hashes are computed,
-  shuffled and counted only for rows that may have a copy.  Counts are an
-  aggregation joined back on the hash, so a group of copies holding a third of
-  the feed is reduced map-side and its join is split by adaptive execution.
+  Rows are screened by a short fingerprint first, so hashes are shuffled and
+  counted only for rows that may have a copy.  The repeated fingerprints are
+  sent to the rows, which stay where they were read.
 * Seven lineage columns fixed once per run.
 """
 
@@ -23,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from ...context import RunContext
 from ...functions.hashing import record_hash, record_text
-from ...operators.copies import repeated_values
+from ...operators.copies import mark_repeated
 from ...sources.tables import read_csv, read_typed_csv, table_path, write_partitioned
 from .feeds import SOURCE_SYSTEM, Feed
 
@@ -50,9 +49,9 @@ def scan_feed(spark: SparkSession, path: str, fmt: str = "parquet", columns: str
     scan = read_typed_csv(spark, path, StructType.fromDDL(columns)) if columns else read_csv(spark, path)
     raw = (scan.withColumns({"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
                          "_mid": F.monotonically_increasing_id()}))
-    # One row per file split: left to adaptive execution to broadcast or shuffle.
+    # One row per file split, so the feed need not be shuffled for it.
     first = raw.groupBy("_file", "_block").agg(F.min("_mid").alias("_first"))
-    return raw.join(first, ["_file", "_block"]).withColumn(
+    return raw.join(F.broadcast(first), ["_file", "_block"]).withColumn(
         "_row", F.col("_mid") - F.col("_first")).drop("_mid", "_first")
 
 
@@ -61,7 +60,7 @@ def source_row_numbers(df: DataFrame) -> DataFrame:
     counts = df.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_file", "_block", F.coalesce(F.sum("_n").over(
         Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    return (df.join(offsets, ["_file", "_block"])
+    return (df.join(F.broadcast(offsets), ["_file", "_block"])
             .withColumn("_raw_row_number", (F.col("_offset") + F.col("_row") + 1).cast("long"))
             .drop("_offset"))
 
@@ -69,10 +68,8 @@ def source_row_numbers(df: DataFrame) -> DataFrame:
 def bronze_frame(raw: DataFrame, source_cols: list[str], run: RunContext) -> DataFrame:
     """Bronze rows for a scanned feed (``scan_feed``)."""
     hashed = raw.withColumn("_record_hash", record_hash(raw, source_cols))
-    numbered = source_row_numbers(hashed)
-    text = record_text(raw, source_cols)
-    copies = repeated_values(raw, F.sha2(text, 256), F.xxhash64(text), "_record_hash")
-    flagged = numbered.join(copies, "_record_hash", "left").withColumn("_is_duplicate", F.col("_copies").isNotNull())
+    flagged = source_row_numbers(mark_repeated(hashed, "_record_hash", F.xxhash64(record_text(raw, source_cols)),
+                                               "_is_duplicate"))
     lineage = {
         "_ingestion_timestamp": F.lit(run.started_at).cast("timestamp"),
         "_source_file_name": F.element_at(F.split(F.col("_file"), "/"), -1),
