@@ -50,25 +50,34 @@ def latest_values(df: DataFrame, key: str, order: str, columns: Sequence[str]) -
                                  for c in columns])
 
 
+def _keys(keys: DataFrame, many: bool) -> DataFrame:
+    """Keys to join; ``many`` of them are sorted in parts, not held whole in the memory of every executor.
+
+    Stored keys are packed so tightly that their table looks small enough for that."""
+    return keys.hint("merge") if many else keys
+
+
 def mark_exists(df: DataFrame, parent: DataFrame, on: str, out: str,
-                parent_key: str | None = None) -> DataFrame:
+                parent_key: str | None = None, many: bool = False) -> DataFrame:
     """Add boolean ``out``: the row's key is among the parent's keys.
 
     Left join to the parent's distinct keys carrying a marker column, so the
-    flag comes from the parent side; a NULL key is never on file.
+    flag comes from the parent side; a NULL key is never on file.  ``many``
+    states that the parent's keys grow with the data.
     """
     pk = parent_key or on
     marker = (parent.select(F.col(pk).alias("_mk_key")).where(F.col("_mk_key").isNotNull())
               .distinct().withColumn("_mk", F.lit(True)))
-    joined = df.join(marker, df[on] == marker["_mk_key"], "left")
+    joined = df.join(_keys(marker, many), df[on] == marker["_mk_key"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_mk"), F.lit(False))).drop("_mk", "_mk_key")
 
 
-def semi_join(child: DataFrame, parent: DataFrame, on: str, parent_key: str | None = None) -> DataFrame:
-    """Keep child rows whose key exists in the parent (a NULL key never does)."""
+def semi_join(child: DataFrame, parent: DataFrame, on: str, parent_key: str | None = None,
+              many: bool = False) -> DataFrame:
+    """Keep child rows whose key exists in the parent (a NULL key never does); ``many`` as in ``mark_exists``."""
     pk = parent_key or on
     keys = parent.select(F.col(pk).alias(on))
-    return child.join(keys, on, "left_semi")
+    return child.join(_keys(keys, many), on, "left_semi")
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "copies") -> DataFrame:

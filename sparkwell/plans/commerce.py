@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_key
 from ..functions.numbers import half_up_ratio, pct, round_half_up
 from ..operators.ranking import ntile_by_borders, running_total
+from ..operators.relational import semi_join
 from .shop import SHOP_AS_OF, Star, cleaned_star
 
 COUNTED_STATUSES = ("completed", "shipped")
@@ -36,7 +37,7 @@ def order_values(star: Star, statuses=COUNTED_STATUSES) -> DataFrame:
 
 def product_sales(star: Star, statuses=COUNTED_STATUSES) -> DataFrame:
     """Per product with a counted line: units and exact revenue."""
-    lines = star.items.join(counted_orders(star, statuses).select("order_id"), "order_id", "left_semi")
+    lines = semi_join(star.items, counted_orders(star, statuses), "order_id", many=True)
     return lines.groupBy("product_id").agg(
         F.sum("quantity").cast("long").alias("total_quantity_sold"),
         F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"))

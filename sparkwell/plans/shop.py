@@ -97,7 +97,7 @@ def clean_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame,
     df = df.where(q.isNotNull() & (q > 0)
                   & F.col("unit_price").isNotNull() & (F.col("unit_price") > 0))
     df = df.withColumn("quantity", truncate_to_int(q)).drop(POSITION)
-    df = semi_join(df, orders, "order_id")
+    df = semi_join(df, orders, "order_id", many=True)
     return semi_join(df, products, "product_id")
 
 
