@@ -294,7 +294,7 @@ def validated_append(target: DataFrame, batch: DataFrame, customers: DataFrame)
     distinct batch row)."""
     b = batch.dropDuplicates()
     b = mark_exists(b, customers, "customer_id", "_known")
-    b = mark_exists(b, target, "order_id", "_in_target")
+    b = mark_exists(b, target, "order_id", "_in_target", many=True)
     repeats = b.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
     b = b.join(repeats, "order_id")
     reason = (F.when(F.col("customer_id").isNull() | ~F.col("_known"), F.lit("unknown_customer"))
@@ -321,9 +321,9 @@ def apply_order_batch(products: DataFrame, orders: DataFrame, items: DataFrame,
         F.lit("order").alias("entity"), F.col("order_id").cast("string").alias("entity_id"),
         F.lit("bad_order_date").alias("rule"))
     batch_order_ids = new_orders.select("order_id").distinct()
-    items_known = mark_exists(mark_exists(new_items, batch_order_ids, "order_id", "_order_ok"),
+    items_known = mark_exists(mark_exists(new_items, batch_order_ids, "order_id", "_order_ok", many=True),
                               products, "product_id", "_product_ok")
-    items_known = mark_exists(items_known, items, "order_item_id", "_stored_item")
+    items_known = mark_exists(items_known, items, "order_item_id", "_stored_item", many=True)
     items_known = mark_exists(items_known, duplicate_keys(new_items, ["order_item_id"]), "order_item_id", "_twice")
     item_rules = {
         "unknown_order": ~F.col("_order_ok"), "unknown_product": ~F.col("_product_ok"),

@@ -192,3 +192,12 @@ def test_threshold_status_at_bounds(spark):
     df2 = spark.createDataFrame([(98.0,), (88.2,), (88.21,), (98.01,)], "v double")
     higher = [r[0] for r in df2.select(threshold_status(F.col("v"), 98, "higher")).collect()]
     assert higher == ["AMBER", "RED", "AMBER", "GREEN"]
+
+
+def test_many_parent_keys_are_not_held_whole_by_every_task(spark, capsys):
+    child, parent = spark.range(6).withColumnRenamed("id", "k"), spark.range(3, 9).withColumnRenamed("id", "k")
+    marked = mark_exists(child, parent, "k", "known", many=True)
+    assert {tuple(r) for r in marked.collect()} == {(k, k >= 3) for k in range(6)}
+    capsys.readouterr()
+    marked.explain()
+    assert "Broadcast" not in capsys.readouterr().out
