@@ -61,10 +61,15 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 def _first_per_id(raw: DataFrame, key: str, copies_share_ids: bool) -> DataFrame:
     """First stored row per id.  When the feed guarantees that rows sharing an
-    id are exact copies, any copy is the first, and a hash aggregation (no
-    ordering, no position column) replaces the ordered one."""
+    id are exact copies, any copy is the first, so no position is compared.
+
+    Few rows are copies, so they are dealt out by id before copies are dropped:
+    looking for them in each part of the file first would hold nearly all of
+    its rows in one task's memory.  A stated number of parts keeps Spark from
+    joining small ones to large ones."""
     if copies_share_ids:
-        return raw.drop(POSITION).dropDuplicates([key])
+        parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return raw.drop(POSITION).repartition(parts, key).dropDuplicates([key])
     return keep_first(raw, [key])
 
 

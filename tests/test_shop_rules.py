@@ -104,3 +104,14 @@ def test_first_stored_row_wins_when_ids_are_not_copies(spark, tmp_path):
     from sparkwell.sources.tables import with_position
     raw = with_position(spark.read.parquet(path))
     assert [str(r.price) for r in shop.clean_products(raw, copies_share_ids=False).collect()] == ["5.00"]
+
+
+def test_copies_are_dropped_after_rows_are_dealt_out_by_id(spark, out_dir, capsys):
+    rows = [(1, 5), (1, 5), (2, 6), (3, 7)]
+    spark.createDataFrame(rows, "order_item_id int, quantity int").write.parquet(f"{out_dir}/items")
+    first = shop._first_per_id(spark.read.parquet(f"{out_dir}/items"), "order_item_id", copies_share_ids=True)
+    first.explain()
+    plan = capsys.readouterr().out
+    # The plan lists the last step first: no task gathers ids before the exchange.
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert sorted(first.collect()) == [(1, 5), (2, 6), (3, 7)]
