@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from ...context import RunContext
 from ...functions.hashing import record_hash, record_text
 from ...operators.copies import mark_repeated
-from ...sources.tables import read_csv, read_typed_csv, table_path, write_partitioned
+from ...sources.tables import read_csv, read_typed_csv, table_path, write_partition
 from .feeds import SOURCE_SYSTEM, Feed
 
 BRONZE_SYSTEM_COLUMNS = ("_record_hash", "_raw_row_number", "_is_duplicate", "_ingestion_timestamp",
@@ -101,10 +101,10 @@ def ingest_feed(spark: SparkSession, f: Feed, data_dir: str, root: str, run: Run
         source_cols = [c for c in raw.columns if not c.startswith("_")]
         bronze = bronze_frame(raw, source_cols, run)
         seen = Observation(f"bronze_{f.name}")
-        observed = bronze.observe(seen, F.count(F.lit(1)).alias("rows"),
-                                  F.count_if("_is_duplicate").alias("dups"))
+        observed = bronze.drop("_ingestion_date").observe(seen, F.count(F.lit(1)).alias("rows"),
+                                                          F.count_if("_is_duplicate").alias("dups"))
         # Replace only this run's day: earlier loads stay as history.
-        write_partitioned(observed, target, ["_ingestion_date"], dynamic=True)
+        write_partition(observed, target, "_ingestion_date", run.started_at.date())
         metrics = seen.get
         rows, dups = int(metrics["rows"]), int(metrics["dups"])
         status, error = load_status(rows, f.min_rows), None

@@ -126,6 +126,14 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], dynamic: bool = F
     return path
 
 
+def write_partition(df: DataFrame, path: str, column: str, value: object, fmt: str = "parquet") -> str:
+    """Overwrite one partition of a table laid out by ``column`` with ``df``, its rows of ``value`` without that column.
+
+    They go straight to the partition's folder.  Spark would first sort rows that it has to deal out to folders."""
+    df.write.format(fmt).mode("overwrite").save(f"{path}/{column}={value}")
+    return path
+
+
 def create_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """Register an external table over ``path`` in the session catalog (replacing a

@@ -29,6 +29,15 @@ def test_missing_feed_fails_alone_and_small_feed_is_partial(spark, sf0001, tmp_p
     assert spark.read.parquet(str(tmp_path / "lake" / "silver" / "lab_results")).count() > 0
 
 
+def test_feed_without_rows_lands_as_an_empty_table(spark, sf0001, tmp_path):
+    feed = spark.read.parquet(os.path.join(sf0001, "medications.parquet"))
+    feed.limit(0).write.parquet(str(tmp_path / "medications.parquet"))
+    audit = run.daily_run(spark, str(tmp_path), str(tmp_path / "lake"), targets=[("bronze", "medications")])
+    assert [(r.rows_read, r.status) for r in audit.collect()] == [(0, "PARTIAL")]
+    landed = spark.read.parquet(str(tmp_path / "lake" / "bronze" / "medications"))
+    assert landed.count() == 0 and set(feed.columns) < set(landed.columns)
+
+
 def test_rerun_overwrites_the_run_tables(spark, sf0001, tmp_path):
     root = str(tmp_path / "lake")
     run.daily_run(spark, sf0001, root, targets=[("silver", "lab_results")])

@@ -9,7 +9,7 @@ from sparkwell.operators.quality import (allowed_values, apply_defaults, dq_summ
 from sparkwell.plans.hospital.bronze import load_status
 from sparkwell.plans.hospital.silver import lab_flags, mask_pii
 from sparkwell.sources import files
-from sparkwell.sources.tables import create_table, query_views, read_csv, write_csv, write_partitioned
+from sparkwell.sources.tables import create_table, query_views, read_csv, write_csv, write_partition, write_partitioned
 
 
 def test_csv_round_trip_with_schema_and_latin1(spark, out_dir):
@@ -31,6 +31,13 @@ def test_dynamic_partition_overwrite_keeps_other_days(spark, out_dir):
     assert sorted(r.v for r in spark.read.parquet(f"{out_dir}/t").collect()) == [1, 3]
 
 
+def test_one_partition_is_replaced_and_may_be_empty(spark, out_dir):
+    for day, values in ((1, [1, 2]), (2, [3]), (1, [4]), (3, [])):
+        write_partition(spark.createDataFrame([(v,) for v in values], "v int"), f"{out_dir}/t", "d", dt.date(2024, 1, day))
+    rows = spark.read.parquet(f"{out_dir}/t")
+    assert sorted(rows.collect()) == [(3, dt.date(2024, 1, 2)), (4, dt.date(2024, 1, 1))]
+
+
 def test_views_with_parameters_and_external_table(spark, out_dir):
     df = spark.range(10).withColumnRenamed("id", "x")
     got = query_views(spark, "SELECT x FROM nums WHERE x >= :lo ORDER BY x LIMIT :n", {"nums": df}, {"lo": 3, "n": 2})
