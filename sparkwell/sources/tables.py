@@ -10,7 +10,7 @@ global sort, so "keep the first copy" can be decided per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -93,10 +93,16 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType, encoding:
     return spark.read.options(**options).schema(StructType([StructField(n, types[n]) for n in names])).csv(path)
 
 
+def _writer(df: DataFrame, fmt: str) -> DataFrameWriter:
+    """Parquet is packed with Zstandard: Spark's usual Snappy leaves hashes, which are hex text, at full size."""
+    writer = df.write.format(fmt)
+    return writer.option("compression", "zstd") if fmt == "parquet" else writer
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
     """Write a table and return its path.  ``partition_by`` lays out one folder per value."""
-    writer = df.write.format(fmt).mode(mode)
+    writer = _writer(df, fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -130,7 +136,7 @@ def write_partition(df: DataFrame, path: str, column: str, value: object, fmt: s
     """Overwrite one partition of a table laid out by ``column`` with ``df``, its rows of ``value`` without that column.
 
     They go straight to the partition's folder.  Spark would first sort rows that it has to deal out to folders."""
-    df.write.format(fmt).mode("overwrite").save(f"{path}/{column}={value}")
+    _writer(df, fmt).mode("overwrite").save(f"{path}/{column}={value}")
     return path
 
 

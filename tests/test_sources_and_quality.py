@@ -9,7 +9,8 @@ from sparkwell.operators.quality import (allowed_values, apply_defaults, dq_summ
 from sparkwell.plans.hospital.bronze import load_status
 from sparkwell.plans.hospital.silver import lab_flags, mask_pii
 from sparkwell.sources import files
-from sparkwell.sources.tables import create_table, query_views, read_csv, write_csv, write_partition, write_partitioned
+from sparkwell.sources.tables import (create_table, query_views, read_csv, write_csv, write_partition,
+                                      write_partitioned, write_table)
 
 
 def test_csv_round_trip_with_schema_and_latin1(spark, out_dir):
@@ -38,6 +39,15 @@ def test_one_partition_is_replaced_and_may_be_empty(spark, out_dir):
     assert sorted(rows.collect()) == [(3, dt.date(2024, 1, 2)), (4, dt.date(2024, 1, 1))]
 
 
+def test_stored_hashes_take_little_more_than_their_bits(spark, out_dir):
+    hashes = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("h")).coalesce(1)
+    write_table(hashes, f"{out_dir}/table")
+    write_partition(hashes, f"{out_dir}/days", "d", dt.date(2024, 1, 1))
+    for folder in (f"{out_dir}/table", f"{out_dir}/days/d=2024-01-01"):
+        stored = sum(f.stat().st_size for f in os.scandir(folder) if f.name.endswith(".parquet"))
+        assert stored < 20_000 * 45  # 32 bytes each hold all of a hash, its text has 64
+
+
 def test_views_with_parameters_and_external_table(spark, out_dir):
     df = spark.range(10).withColumnRenamed("id", "x")
     got = query_views(spark, "SELECT x FROM nums WHERE x >= :lo ORDER BY x LIMIT :n", {"nums": df}, {"lo": 3, "n": 2})
