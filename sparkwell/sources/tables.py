@@ -109,9 +109,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", encoding: str = "UTF-8") -> str:
-    """CSV with a header line, replacing earlier output; times keep their microseconds."""
-    df.write.mode(mode).options(**CSV_TEXT, encoding=encoding, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", encoding: str = "UTF-8", compression: str = "none") -> str:
+    """CSV with a header line, replacing earlier output; times keep their microseconds.
+
+    ``compression`` (``gzip``, ...) packs each file; ``read_csv`` and ``read_typed_csv`` unpack it."""
+    df.write.mode(mode).options(**CSV_TEXT, encoding=encoding, compression=compression,
+                                timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
     return path
 
 

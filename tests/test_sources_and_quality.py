@@ -9,7 +9,7 @@ from sparkwell.operators.quality import (allowed_values, apply_defaults, dq_summ
 from sparkwell.plans.hospital.bronze import load_status
 from sparkwell.plans.hospital.silver import lab_flags, mask_pii
 from sparkwell.sources import files
-from sparkwell.sources.tables import (create_table, query_views, read_csv, write_csv, write_partition,
+from sparkwell.sources.tables import (create_table, query_views, read_csv, read_typed_csv, write_csv, write_partition,
                                       write_partitioned, write_table)
 
 
@@ -24,6 +24,17 @@ def test_csv_round_trip_with_schema_and_latin1(spark, out_dir):
     assert read_csv(spark, path, encoding="ISO-8859-1", infer=True).collect()[0].name == "José"
 
 
+def test_packed_csv_is_smaller_and_reads_back_the_same(spark, out_dir):
+    rows = [(i, text) for i in range(500) for text in ("a, \"b\"\nc ", "", None)]
+    df = spark.createDataFrame(rows, "id int, name string").coalesce(1)
+    sizes = []
+    for packing in ("none", "gzip"):
+        path = write_csv(df, f"{out_dir}/{packing}", compression=packing)
+        assert sorted(read_typed_csv(spark, path, df.schema).collect(), key=str) == sorted(df.collect(), key=str)
+        sizes.append(sum(f.stat().st_size for f in os.scandir(path) if f.name.startswith("part-")))
+    assert sizes[1] < sizes[0] / 2
+
+
 def test_dynamic_partition_overwrite_keeps_other_days(spark, out_dir):
     day1 = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 2))], "v int, d date")
     write_partitioned(day1, f"{out_dir}/t", ["d"])
